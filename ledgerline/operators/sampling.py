@@ -45,9 +45,13 @@ def _flag_smallest(df: DataFrame, identity: str, seed: int, k_of_n, approx_prob:
     if len(ties) > MAX_TIES:
         raise ValueError("too many rows share one hash; the identity column is not unique")
     chosen = sorted(ties, key=lambda x: tuple(x))[: k - below]
+    names = df.schema[identity].dataType.fieldNames()
     tie_cond = F.lit(False)
     for key in chosen:
-        tie_cond = tie_cond | (F.col(identity) == F.struct(*[F.lit(x) for x in key]))
+        same = F.lit(True)
+        for name, x in zip(names, key):
+            same = same & (F.col(identity)[name] == F.lit(x))
+        tie_cond = tie_cond | same
     picked = (F.col("_h") < F.lit(t)) | ((F.col("_h") == F.lit(t)) & tie_cond)
     return hashed.withColumn(flag, picked).drop("_h")
 
