@@ -11,7 +11,10 @@ _KIND_OF_TYPE = {
     "FLOAT": "number", "DOUBLE": "number", "DECIMAL": "number",
     "STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "OBJECT": "object", "ARRAY": "array",
 }
-_KIND_MAP = F.create_map(*[F.lit(x) for kv in _KIND_OF_TYPE.items() for x in kv])
+
+
+def _kind_map() -> Column:
+    return F.create_map(*[F.lit(x) for kv in _KIND_OF_TYPE.items() for x in kv])
 
 
 def json_kind(v: Column) -> Column:
@@ -21,7 +24,7 @@ def json_kind(v: Column) -> Column:
     """
     base = F.regexp_extract(F.schema_of_variant(v), r"^[A-Z]+", 0)
     return F.when(v.isNull(), F.lit("absent")).otherwise(
-        F.coalesce(F.try_element_at(_KIND_MAP, base), F.lit("other")))
+        F.coalesce(F.try_element_at(_kind_map(), base), F.lit("other")))
 
 
 def as_object(v: Column) -> Column:
