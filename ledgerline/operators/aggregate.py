@@ -8,6 +8,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def sort_aggregated(df: DataFrame, *order) -> DataFrame:
+    """Sort an aggregated result whose size is bounded by its key cardinalities.
+
+    Collapsing to one partition first lets the sort run without a range
+    partitioning pass (an extra sampling job); use only on aggregated or
+    otherwise bounded results, never on row-level tables.
+    """
+    return df.coalesce(1).orderBy(*order)
+
+
 def summary_order(keys: Sequence[str]) -> list[Column]:
     """Total descending, then keys ascending with NULLs last."""
     return [F.col("total").desc_nulls_last()] + [F.col(k).asc_nulls_last() for k in keys]

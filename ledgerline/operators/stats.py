@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.probability import chi_square_upper_p, student_t_two_sided_p
-from ledgerline.operators.aggregate import crosstab_long
+from ledgerline.operators.aggregate import crosstab_long, sort_aggregated
 from ledgerline.operators.quantiles import exact_percentiles
 
 ALPHA = 0.05
@@ -122,16 +122,38 @@ def histogram(df: DataFrame, value: str = "amount", bins: int = 50) -> DataFrame
             .select("bin", (F.lit(lo) + (F.col("bin") - 1) * F.lit(w)).alias("bin_start"),
                     (F.lit(lo) + F.col("bin") * F.lit(w)).alias("bin_end"),
                     F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count"))
-            .orderBy("bin"))
+            .transform(lambda d: sort_aggregated(d, "bin")))
+
+
+def _kde_partials(grid: list, h: float):
+    import numpy as np
+    import pandas as pd
+
+    g = np.asarray(grid, dtype="float64")
+
+    def run(batches):
+        acc = np.zeros(len(g))
+        for pdf in batches:
+            x = pdf["v"].to_numpy(dtype="float64")
+            c = pdf["c"].to_numpy(dtype="float64")
+            for start in range(0, len(x), 4096):
+                xs, cs = x[start:start + 4096], c[start:start + 4096]
+                z = (g[None, :] - xs[:, None]) / h
+                acc += (cs[:, None] * np.exp(-0.5 * z * z)).sum(axis=0)
+        yield pd.DataFrame({"k": np.arange(len(g), dtype="int32"), "s": acc})
+    return run
 
 
 def kde(df: DataFrame, value: str = "amount", points: int = 200, bins: int = 50) -> DataFrame:
     """Gaussian kernel density on an evenly spaced grid, bandwidth s * n^(-1/5).
 
-    Repeated values collapse first; the ``points`` density sums are then one
-    wide aggregate over the distinct values, so no row is ever paired with
-    the grid.
+    Repeated values collapse first (one aggregation); each partition then
+    adds its values' kernels on the grid with NumPy and emits one partial
+    sum per grid point, and the partials are summed by grid point. No row is
+    ever paired with the grid as Spark rows.
     """
+    from ledgerline.workers import ship_package
+
     v = F.col(value)
     present = df.where(v.isNotNull() & ~F.isnan(v)).select(v.cast("double").alias("v"))
     st = present.agg(F.count(F.lit(1)).alias("n"), F.stddev_samp("v").alias("s"),
@@ -142,15 +164,15 @@ def kde(df: DataFrame, value: str = "amount", points: int = 200, bins: int = 50)
     s, lo, hi = float(st["s"]), float(st["lo"]), float(st["hi"])
     h = s * n ** (-0.2)
     grid = [lo + k * (hi - lo) / (points - 1) for k in range(points)]
-    distinct = present.groupBy("v").agg(F.count(F.lit(1)).alias("c"))
-    sums = distinct.agg(*[
-        F.sum(F.col("c") * F.exp(-F.pow((F.lit(g) - F.col("v")) / F.lit(h), 2) / 2.0)).alias(f"k{k}")
-        for k, g in enumerate(grid)])
+    ship_package()
+    distinct = present.groupBy("v").agg(F.count(F.lit(1)).cast("double").alias("c"))
+    partial = distinct.mapInPandas(_kde_partials(grid, h), "k int, s double")
+    sums = partial.groupBy("k").agg(F.sum("s").alias("s"))
     norm = 1.0 / (n * h * math.sqrt(2.0 * math.pi))
     scale = n * (hi - lo) / bins
-    entries = F.array(*[F.struct(F.lit(k).alias("k"), F.lit(g).alias("x"),
-                                 (F.col(f"k{k}") * F.lit(norm)).alias("density")) for k, g in enumerate(grid)])
-    return sums.select(F.inline(entries)).withColumn("scaled", F.col("density") * F.lit(scale))
+    xs = F.element_at(F.array(*[F.lit(g) for g in grid]), F.col("k") + 1)
+    return sort_aggregated(sums.select("k", xs.alias("x"), (F.col("s") * F.lit(norm)).alias("density"))
+                           .withColumn("scaled", F.col("density") * F.lit(scale)), "k")
 
 
 def box_stats(df: DataFrame, group_col: str, value: str = "amount", factor: float = 1.5) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.operators.aggregate import most_common, top_by
+from ledgerline.operators.aggregate import most_common, sort_aggregated, top_by
 from ledgerline.session import fresh_dir
 from ledgerline.sources.feed import accepted_records, records_as_csv_text, scan_feed_records, validate_feed
 from ledgerline.sources.sinks import write_csv, write_json
@@ -52,7 +52,7 @@ def feed_records_over(spark: SparkSession, base_dir: str, threshold: float = THR
 
 def feed_region_high_value_totals(spark: SparkSession, base_dir: str, threshold: float = THRESHOLD) -> DataFrame:
     r = _accepted(spark, base_dir).where(F.col("amount") >= F.lit(threshold))
-    return r.groupBy("region").agg(F.sum("amount").cast("double").alias("total")).orderBy("region")
+    return sort_aggregated(r.groupBy("region").agg(F.sum("amount").cast("double").alias("total")), "region")
 
 
 def feed_region_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -72,13 +72,13 @@ def feed_category_amount_lists(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def feed_month_category_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     r = _accepted(spark, base_dir)
-    return (r.groupBy("month", "category").agg(F.sum("amount").cast("double").alias("total"))
-            .orderBy("month", "category"))
+    return sort_aggregated(r.groupBy("month", "category").agg(F.sum("amount").cast("double").alias("total")),
+                           "month", "category")
 
 
 def feed_distinct_regions(spark: SparkSession, base_dir: str, threshold: float = THRESHOLD) -> DataFrame:
     r = _accepted(spark, base_dir).where(F.col("amount") >= F.lit(threshold))
-    return r.select("region").distinct().orderBy("region")
+    return sort_aggregated(r.select("region").distinct(), "region")
 
 
 def feed_top_records(spark: SparkSession, base_dir: str, limit: int = TOP_LIMIT) -> DataFrame:

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from ledgerline.tables import literal_frame
 
 from ledgerline.functions.dates import month_label, parse_order_day
-from ledgerline.operators.aggregate import crosstab_long, group_summary, range_group_summary, summary_order
+from ledgerline.operators.aggregate import (crosstab_long, group_summary, range_group_summary, sort_aggregated,
+                                            summary_order)
 from ledgerline.operators.outliers import Fences, fences_frame, iqr_audit, iqr_fences, iqr_filter
 from ledgerline.operators.profile import column_profile, duplicate_count, negative_zero_counts, numeric_describe
 from ledgerline.operators.quantiles import approx_percentiles
@@ -119,7 +120,7 @@ def orders_approx_quartiles(spark: SparkSession, base_dir: str) -> DataFrame:
 # -- grouped summaries ----------------------------------------------------
 
 def summary_from_clean(clean: DataFrame) -> DataFrame:
-    return group_summary(clean, GROUP_KEYS, "amount").orderBy(*summary_order(GROUP_KEYS))
+    return sort_aggregated(group_summary(clean, GROUP_KEYS, "amount"), *summary_order(GROUP_KEYS))
 
 
 def clean_group_summary_core(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -175,7 +176,7 @@ def orders_range_group_summary(spark: SparkSession, base_dir: str, lo: float | N
         f = iqr_fences(raw, "amount")
         lo = f.lower if lo is None else lo
         hi = f.upper if hi is None else hi
-    return range_group_summary(raw, GROUP_KEYS, lo, hi).orderBy(*summary_order(GROUP_KEYS))
+    return sort_aggregated(range_group_summary(raw, GROUP_KEYS, lo, hi), *summary_order(GROUP_KEYS))
 
 
 def group_summary_reconcile(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -203,7 +204,7 @@ def region_category_series(spark: SparkSession, base_dir: str) -> DataFrame:
     from ledgerline.sources.sinks import write_json
     clean = clean_orders(spark, base_dir).clean
     s = group_summary(clean.where(F.col("region").isNotNull() & F.col("category").isNotNull()),
-                      GROUP_KEYS, "amount").orderBy("region", "category").persist()
+                      GROUP_KEYS, "amount").transform(lambda d: sort_aggregated(d, "region", "category")).persist()
     if s.isEmpty():
         raise ValueError("no groups left for the chart")
     write_json(s, fresh_dir(spark, "region_category_series"))
@@ -221,13 +222,13 @@ def clean_with_month(clean: DataFrame) -> DataFrame:
 
 def orders_monthly_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     c = clean_with_month(clean_orders(spark, base_dir).clean)
-    return (c.groupBy("month").agg(F.sum("amount").alias("total"), F.count(F.lit(1)).alias("rows"))
-            .orderBy("month"))
+    return sort_aggregated(c.groupBy("month").agg(F.sum("amount").alias("total"), F.count(F.lit(1)).alias("rows")),
+                           "month")
 
 
 def monthly_region_clean_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     c = clean_with_month(clean_orders(spark, base_dir).clean)
-    return group_summary(c, ["month", "region"], "amount").orderBy("month", F.col("region").asc_nulls_last())
+    return sort_aggregated(group_summary(c, ["month", "region"], "amount"), "month", F.col("region").asc_nulls_last())
 
 
 def orders_seeded_sample(spark: SparkSession, base_dir: str, n: int = 50_000, seed: int = 42) -> DataFrame:
