@@ -235,3 +235,26 @@ def orders_seeded_sample(spark: SparkSession, base_dir: str, n: int = 50_000, se
     """Reproducible sample of clean rows keyed by physical row identity."""
     clean = clean_orders(spark, base_dir, with_row_key=True).clean
     return seeded_sample(clean, "_row_key", n, seed).select(*ORDER_COLUMNS)
+
+
+CONCENTRATION_TOP = 10
+
+
+def orders_customer_concentration(spark: SparkSession, base_dir: str, top: int = CONCENTRATION_TOP) -> DataFrame:
+    """The largest customers by row count, with their share of all rows and of the present amount.
+
+    Per-customer counts are one partial/final aggregation (a customer with a
+    large share of rows is combined map-side), and the top customers come
+    from a TakeOrderedAndProject; the overall totals are one more aggregate.
+    NULL customer ids form their own group.
+    """
+    from ledgerline.operators.aggregate import top_by
+    raw = read_orders(spark, base_dir)
+    amount = F.when(~F.isnan("amount"), F.col("amount"))
+    per = raw.groupBy("customer_id").agg(F.count(F.lit(1)).alias("rows"), F.sum(amount).alias("amount_total"))
+    tot = raw.agg(F.count(F.lit(1)).alias("r"), F.sum(amount).alias("a")).first()
+    ranked = top_by(per, [F.col("rows").desc(), F.col("customer_id").asc_nulls_last()], top, "rank")
+    return ranked.select(
+        F.col("rank").cast("int").alias("rank"), "customer_id", "rows", "amount_total",
+        (F.col("rows") / F.lit(float(tot["r"]))).alias("row_share"),
+        (F.col("amount_total") / F.lit(float(tot["a"] or 0.0) or None)).alias("amount_share"))

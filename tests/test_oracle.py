@@ -66,3 +66,19 @@ def test_job_matches_sql(spark, duck, data_dir, name, job, statement, keys):
         for h, w in zip(have, want):
             for c in cols:
                 assert _same(h[c], w[c]), (name, c, h, w)
+
+
+CONCENTRATION_SQL = """
+WITH per AS (SELECT customer_id, count(*) AS rows,
+                    sum(CASE WHEN isnan(amount) THEN NULL ELSE amount END) AS amount_total
+             FROM retail_orders GROUP BY customer_id)
+SELECT customer_id, rows FROM per ORDER BY rows DESC, customer_id ASC NULLS LAST LIMIT 10
+"""
+
+
+def test_customer_concentration(spark, duck, data_dir):
+    got = orders.orders_customer_concentration(spark, os.path.join(data_dir, "sf0.01")).collect()
+    want = duck.execute(CONCENTRATION_SQL).fetchall()
+    assert [(r["customer_id"], r["rows"]) for r in got] == [tuple(w) for w in want]
+    assert [r["rank"] for r in got] == list(range(1, 11))
+    assert 0 < got[0]["row_share"] <= 1
