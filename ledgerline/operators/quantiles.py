@@ -35,6 +35,9 @@ DEFAULT_ACCURACY = 100_000
 _WIDTHS = (3.0, 30.0, 300.0, 3000.0, 30000.0)
 # Upper bound on the number of groups whose brackets are planned on the driver.
 MAX_GROUPS = 100_000
+# When the tightest bracket provably holds at most this many values, they are
+# gathered in the counting scan itself and the third scan is skipped.
+FAST_SLICE_LIMIT = 50_000
 
 
 @dataclass(frozen=True)
@@ -146,8 +149,28 @@ def order_statistics(
     for k in range(nt * nw):
         count_cols.append(F.count_if(F.col("_v") < F.col("_A")[k]).alias(f"_lt{k}"))
         count_cols.append(F.count_if(F.col("_v") <= F.col("_B")[k]).alias(f"_le{k}"))
+    # The tightest bracket spans at most ~8 n / accuracy ranks (sketch guarantee),
+    # so its inner values can be gathered right away when that bound is small.
+    fast = max(row["_n"] for row in stat_rows) * 10 * _WIDTHS[0] * eps / 3 <= FAST_SLICE_LIMIT
+    if fast:
+        v = F.col("_v")
+        for ti in range(nt):
+            k = ti * nw
+            a, b = F.col("_A")[k], F.col("_B")[k]
+            count_cols.append(F.count_if(v == a).alias(f"_ea{ti}"))
+            count_cols.append(F.count_if(v == b).alias(f"_eb{ti}"))
+            count_cols.append(F.collect_list(F.when((v > a) & (v < b), v)).alias(f"_in{ti}"))
     counts = {c["_gi"]: c for c in with_cands.groupBy("_gi").agg(*count_cols).collect()}
 
+    if fast:
+        done = _walk_fast(stat_rows, counts, ranks, lows, highs, nt, nw)
+        if done is not None:
+            types = dict(df.dtypes)
+            schema = ", ".join([f"{c} {types[c]}" for c in group_cols] + ["n bigint"]
+                               + [f"{t.name} double" for t in targets])
+            return literal_frame(spark, [(*gkeys[gi], int(stat_rows[gi]["_n"]), *done[gi])
+                                         for gi in range(len(stat_rows))], schema)
+
     ca, cb, plan_rows = [], [], []
     for gi in range(len(stat_rows)):
         ga, gb = [], []
@@ -195,6 +218,39 @@ def order_statistics(
                       *[F.col(t.name) for t in targets])
 
 
+def _walk_fast(stat_rows, counts, ranks, lows, highs, nt, nw):
+    """Values at the target ranks from the gathered tightest brackets, or None when
+    any bracket fails its exact-count check (then the third scan is used)."""
+    out = []
+    for gi in range(len(stat_rows)):
+        c = counts[gi]
+        vals = []
+        for ti in range(nt):
+            r, r2, frac = ranks[gi][ti]
+            k = ti * nw
+            lt, le = c[f"_lt{k}"], c[f"_le{k}"]
+            if not (lt <= r and le >= r2 + 1):
+                return None
+            a, b = lows[gi][k], highs[gi][k]
+            seq = [(a, c[f"_ea{ti}"])] + [(x, 1) for x in sorted(c[f"_in{ti}"])]
+            if b != a:
+                seq.append((b, c[f"_eb{ti}"]))
+            cum, x1, x2 = lt, None, None
+            for x, cnt in seq:
+                cum += cnt
+                if x1 is None and cum > r:
+                    x1 = x
+                if cum > r2:
+                    x2 = x
+                    break
+            if x1 is None or x2 is None:
+                return None
+            x1, x2 = float(x1), float(x2)
+            vals.append(x1 if frac == 0 else x1 + (x2 - x1) * frac)
+        out.append(vals)
+    return out
+
+
 def exact_percentiles(df: DataFrame, value: str, probs: dict[str, float],
                       group_cols: Sequence[str] = (), accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
     """Percentiles by linear interpolation at p * (n - 1), per group."""

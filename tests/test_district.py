@@ -4,6 +4,7 @@ HEADER = ",".join(["기준_년분기_코드", *SELECTED_COLUMNS])
 
 
 def _file(encoding, name="똠길"):
+    """A made-up district file for the test, with a syllable outside EUC-KR by default."""
     lines = [HEADER, f"20241,{name},역세권,SV1,\"한식, 분식\",100,52,48,10,20,30",
              f"20241, {name} ,역세권,SV1,한식,-,5,5,1,2,", f"20241,{name},관광권,SV2,카페,2e13,0,0,0,0,0",
              f"20241,{name},관광권,SV2,카페,7,1,1,1,1,1"]

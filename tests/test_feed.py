@@ -10,6 +10,7 @@ def rec(region="A", amount=1000, month="2025-01", category="x", **extra):
     return d
 
 
+# made-up feed files for the test, one per validation outcome
 DOCS = [
     (1, json.dumps([rec(), rec("B", 1500, category="y")])),
     (2, json.dumps({"Sales": [rec(amount=2.5)], "sales": "ignored"})),
