@@ -3,8 +3,8 @@
 Jobs that write files (Parquet round trips, saved models, streaming
 checkpoints, quarantine tables) put them under the shared folder named by the
 session's ``spark.checkpoint.dir``, which on a cluster must be a path every
-executor can reach. Only when the session has none (a laptop or a test) does
-the library create a local temporary folder and register it.
+executor can reach. Only a local session without that setting (a laptop or a
+test) gets a temporary folder; a cluster session without it fails at once.
 """
 
 from __future__ import annotations
@@ -16,22 +16,15 @@ from pyspark.sql import SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """Return the session's shared checkpoint folder, creating a local one if unset."""
+    """The session's shared checkpoint folder; a temporary one for local sessions only."""
     sc = spark.sparkContext
-    base = sc.getConf().get("spark.checkpoint.dir", None)
-    if not base:
-        try:
-            base = spark.conf.get("spark.checkpoint.dir")
-        except Exception:
-            base = None
-    if not base:
-        current = sc.getCheckpointDir()
-        if current:
-            return current.rstrip("/")
-        base = tempfile.mkdtemp(prefix="ledgerline-")
-        sc.setCheckpointDir(base)
-        return sc.getCheckpointDir().rstrip("/")
-    return base.rstrip("/")
+    base = sc.getConf().get("spark.checkpoint.dir") or spark.conf.get("spark.checkpoint.dir", "") or sc.getCheckpointDir()
+    if base:
+        return base.rstrip("/")
+    if sc.master != "local" and not sc.master.startswith("local["):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerline-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
