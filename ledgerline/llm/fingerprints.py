@@ -1,7 +1,7 @@
 """Document fingerprints by one-permutation MinHash.
 
 Each shingle hash falls into one of BINS bins by its top bits and every bin keeps
-its smallest hash; an empty bin borrows from a full one picked by a hash sequence of
+its smallest hash; an empty bin borrows from the first full one in a random order of
 its own (optimal densification). Only BITS low-order bits of each bin are stored, and
 the likeness of two fingerprints is corrected for bins that agree by chance.
 """
@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
@@ -23,6 +24,13 @@ BINS = 1 << BINS_LOG2
 BITS = 4
 
 
+@lru_cache(maxsize=1)
+def lending_order() -> np.ndarray:
+    """For each bin (row) the random rank of every other as a lender; the full bin of lowest rank lends."""
+    pairs = np.arange(BINS * BINS, dtype=np.uint64).reshape(BINS, BINS)
+    return mix64(pairs + np.uint64(1)).argsort(axis=1).argsort(axis=1).astype(np.uint16)
+
+
 def fingerprint(text: str | None) -> np.ndarray:
     """The BINS values, of BITS bits each, of a text; all zero for a text without words."""
     hashes = shingle_set(text)
@@ -33,20 +41,16 @@ def fingerprint(text: str | None) -> np.ndarray:
     values, filled = np.zeros(BINS, np.uint64), np.zeros(BINS, bool)
     values[bins[full]] = hashes[full]
     filled[bins[full]] = True
-    empty, attempt = np.flatnonzero(~filled), 0
-    while len(empty):
-        attempt += 1
-        donor = (mix64(empty.astype(np.uint64) + np.uint64(attempt << 32)) >> np.uint64(64 - BINS_LOG2)).astype(np.int64)
-        found = filled[donor]
-        values[empty[found]] = values[donor[found]]
-        empty = empty[~found]
+    empty, full = np.flatnonzero(~filled), np.flatnonzero(filled)
+    donor = full[lending_order()[np.ix_(empty, full)].argmin(axis=1)]
+    values[empty] = values[donor]
     own = values + np.arange(BINS, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)  # bins that borrowed one hash differ
     return (mix64(own) & np.uint64((1 << BITS) - 1)).astype(np.uint8)
 
 
-def packed(values: np.ndarray) -> str:
-    """A fingerprint as hexadecimal text, one digit a bin."""
-    return ((values[::2] << 4) | values[1::2]).tobytes().hex()
+def packed(values: np.ndarray) -> bytes:
+    """A fingerprint as bytes, two bins in each."""
+    return ((values[::2] << 4) | values[1::2]).tobytes()
 
 
 def likeness(a: np.ndarray, b: np.ndarray) -> float:
@@ -61,7 +65,7 @@ def spliced(text: str, following: str) -> str:
     return text[:len(text) - half] + following[:half]
 
 
-COLUMNS = ("doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
+COLUMNS = ("doc_id long, n_chars long, edited_sha256 binary, fingerprint binary, edited_fingerprint binary, "
            "near_edited double, near_next double")
 
 
@@ -69,18 +73,18 @@ def _described(doc_id: int, text: str, own: np.ndarray, following: str, next_own
     """The values of COLUMNS for one document."""
     edited = spliced(text, following)
     changed = fingerprint(edited)
-    return (doc_id, len(text), hashlib.sha256(edited.encode("utf-8", "surrogatepass")).hexdigest(), packed(own),
+    return (doc_id, len(text), hashlib.sha256(edited.encode("utf-8", "surrogatepass")).digest(), packed(own),
             packed(changed), likeness(own, changed), likeness(own, next_own))
 
 
 def fingerprint_texts(df: DataFrame, column: str = "text") -> DataFrame:
-    """Add ``fingerprint`` to every row of ``df``; a null text counts as empty."""
+    """Add ``fingerprint`` (bytes) to every row of ``df``; a null text counts as empty."""
     def add(batches: Iterator[dict]) -> Iterator[dict]:
         for batch in batches:
             yield batch | {"fingerprint": [packed(fingerprint(t)) for t in batch[column]]}
 
     df = df.drop("fingerprint")
-    return map_batches(df, add, ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema) + ", fingerprint string")
+    return map_batches(df, add, ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema) + ", fingerprint binary")
 
 
 def fingerprint_stability(df: DataFrame) -> DataFrame:
@@ -116,5 +120,6 @@ def fingerprint_stability(df: DataFrame) -> DataFrame:
     in_order = Window.orderBy("doc_id", "open")
     edges = walked.filter(F.col("edge").isNotNull()).select("doc_id", "edge", "open")
     after = edges.withColumn("following", F.coalesce(F.lead("edge").over(in_order), F.first("edge").over(in_order)))
-    return (walked.filter("not open").drop("edge", "open")
-            .unionByName(map_batches(after.filter("open").drop("open"), close, COLUMNS)))
+    described = (walked.filter("not open").drop("edge", "open")
+                 .unionByName(map_batches(after.filter("open").drop("open"), close, COLUMNS)))
+    return described.withColumns({c: F.lower(F.hex(c)) for c, kind in described.dtypes if kind == "binary"})

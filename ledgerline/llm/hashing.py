@@ -73,4 +73,10 @@ def shingle_set(text: str | None, n: int = SHINGLE_WORDS) -> np.ndarray:
     """Sorted distinct hashes of a text's ``n``-word shingles; a shorter text is one shingle,
     a text without words has none."""
     words = word_hashes(text)[0]
-    return np.unique(gram_hashes(words, min(n, len(words)))) if len(words) else words
+    return distinct(gram_hashes(words, min(n, len(words)))) if len(words) else words
+
+
+def distinct(x: np.ndarray) -> np.ndarray:
+    """Sorted distinct values."""
+    x = np.sort(x)
+    return x[np.append(True, x[1:] != x[:-1])] if len(x) else x
