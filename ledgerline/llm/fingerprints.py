@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
@@ -24,11 +23,15 @@ BINS = 1 << BINS_LOG2
 BITS = 4
 
 
-@lru_cache(maxsize=1)
-def lending_order() -> np.ndarray:
-    """For each bin (row) the random rank of every other as a lender; the full bin of lowest rank lends."""
-    pairs = np.arange(BINS * BINS, dtype=np.uint64).reshape(BINS, BINS)
-    return mix64(pairs + np.uint64(1)).argsort(axis=1).argsort(axis=1).astype(np.uint16)
+_lenders: list[np.ndarray] = []
+
+
+def lenders() -> np.ndarray:
+    """For each bin (row) all bins in a random order; the first full one lends. Made once a process."""
+    if not _lenders:
+        pairs = np.arange(BINS * BINS, dtype=np.uint64).reshape(BINS, BINS)
+        _lenders.append(mix64(pairs + np.uint64(1)).argsort(axis=1))
+    return _lenders[0]
 
 
 def fingerprint(text: str | None) -> np.ndarray:
@@ -41,9 +44,14 @@ def fingerprint(text: str | None) -> np.ndarray:
     values, filled = np.zeros(BINS, np.uint64), np.zeros(BINS, bool)
     values[bins[full]] = hashes[full]
     filled[bins[full]] = True
-    empty, full = np.flatnonzero(~filled), np.flatnonzero(filled)
-    donor = full[lending_order()[np.ix_(empty, full)].argmin(axis=1)]
-    values[empty] = values[donor]
+    empty, known = np.flatnonzero(~filled), 0
+    while len(empty):  # look at 16 lenders of each empty bin at a time
+        some = lenders()[empty, known:known + 16]
+        is_full = filled[some]
+        first = is_full.argmax(axis=1)
+        found = is_full[np.arange(len(empty)), first]
+        values[empty[found]] = values[some[found, first[found]]]
+        empty, known = empty[~found], known + 16
     own = values + np.arange(BINS, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)  # bins that borrowed one hash differ
     return (mix64(own) & np.uint64((1 << BITS) - 1)).astype(np.uint8)
 
