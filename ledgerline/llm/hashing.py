@@ -26,6 +26,8 @@ def _byte_values() -> np.ndarray:
 
 BYTE_VALUES = _byte_values()
 IS_SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
+#: All ASCII but letters and digits.
+IS_PUNCTUATION = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _powers = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
 
 
@@ -37,24 +39,34 @@ def _power(kind: str, n: int) -> np.ndarray:
     return _powers[kind][:n]
 
 
-def word_hashes(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(hash, start byte, end byte) of each word of ``text`` and the text's bytes.
-
-    Words are runs without space, tab, line feed, vertical tab, form feed or
-    carriage return; A-Z count as a-z. A word's hash is a polynomial in random byte
-    values, read off one running sum over the whole text.
-    """
+def words_of(text: str | None, breaks: np.ndarray = IS_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(UTF-8 bytes of ``text``, start, end of each word). Words are runs without the bytes
+    marked in ``breaks``: space, tab, line feed, vertical tab, form feed and carriage return by default."""
     data = np.frombuffer((text or "").encode("utf-8", "surrogatepass"), np.uint8)
     inside = np.zeros(len(data) + 2, np.int8)
-    inside[1:-1] = ~IS_SPACE[data]
+    inside[1:-1] = ~breaks[data]
     change = np.diff(inside)
-    start, end = np.flatnonzero(change == 1), np.flatnonzero(change == -1)
-    if not len(start):
-        return np.zeros(0, np.uint64), start, end, data
+    return data, np.flatnonzero(change == 1), np.flatnonzero(change == -1)
+
+
+def running_hash(data: np.ndarray) -> np.ndarray:
+    """A running sum from which ``span_hashes`` reads the hash of any stretch of bytes."""
     total = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(BYTE_VALUES[data] * _power("up", len(data)), out=total[1:])
-    hashes = (total[end] - total[start]) * _power("down", len(data))[start]
-    return mix64(hashes + (end - start).astype(np.uint64) * _STEP), start, end, data
+    return total
+
+
+def span_hashes(total: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A polynomial hash of each stretch start..end; equal bytes, with A-Z as a-z, hash alike."""
+    if not len(start):
+        return np.zeros(0, np.uint64)
+    return mix64((total[end] - total[start]) * _power("down", len(total))[start] + (end - start).astype(np.uint64) * _STEP)
+
+
+def word_hashes(text: str | None) -> np.ndarray:
+    """The hash of each word of ``text``."""
+    data, start, end = words_of(text)
+    return span_hashes(running_hash(data), start, end)
 
 
 def gram_hashes(words: np.ndarray, n: int) -> np.ndarray:
@@ -72,7 +84,7 @@ def gram_hashes(words: np.ndarray, n: int) -> np.ndarray:
 def shingle_set(text: str | None, n: int = SHINGLE_WORDS) -> np.ndarray:
     """Sorted distinct hashes of a text's ``n``-word shingles; a shorter text is one shingle,
     a text without words has none."""
-    words = word_hashes(text)[0]
+    words = word_hashes(text)
     return distinct(gram_hashes(words, min(n, len(words)))) if len(words) else words
 
 

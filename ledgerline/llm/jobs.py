@@ -7,12 +7,25 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import fingerprints, mixing, packing, sharding
+from ledgerline.llm import fingerprints, mixing, near_duplicates, packing, quality, sharding
 from ledgerline.tables import read_table
 
 SHARDS = 16
 
 
+def clean_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The documents that a classifier fitted to the graded ones selects, with their expected grade (0 to 2)
+    and the probability of the top grade."""
+    chosen = quality.select_clean(read_table(spark, base_dir, "documents").select("doc_id", "text"),
+                                  read_table(spark, base_dir, "labels"))
+    return chosen.select("doc_id", "expected_grade", "tail_probability", F.lit(True).alias("kept"))
+
+
+def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The group of near copies that each document belongs to, and the one document of it to keep."""
+    return near_duplicates.near_duplicate_groups(read_table(spark, base_dir, "documents"))
+
+
 def mixed_sources(spark: SparkSession, base_dir: str) -> DataFrame:
     """Words that a mix of all sources, weighted 1, 2, 3 in turn, takes from each document."""
     return (mixing.mix_sources(read_table(spark, base_dir, "documents"))
