@@ -6,8 +6,8 @@ equal coordinates meet (the frequent rest is skipped and only compared). Pairs t
 are kept from MATCHES equal coordinates on and confirmed on their full shingle sets.
 
 Large groups do not give all their pairs: documents with equal shingle sets are one from
-the start, each posting list is first linked to one of its members, and only lists
-that still join different groups are compared in full.
+the start, each posting list is first linked to a few of its members in turn, and only
+lists that still join different groups are compared in full.
 """
 
 from __future__ import annotations
@@ -22,11 +22,14 @@ from ledgerline.llm.components import components
 from ledgerline.llm.hashing import mix64, shingle_set
 from ledgerline.llm.tables import columns_of, map_batches, saved
 
-#: At 75 % common shingles, fewer than 13 of 32 coordinates agree once in 100,000 pairs.
-COORDINATES, MATCHES = 32, 13
+#: At 75 % common shingles, fewer than 34 of 64 coordinates agree once in 10,000 pairs. More
+#: coordinates tell texts that merely share a frequent passage apart before they meet.
+COORDINATES, MATCHES = 64, 34
 POSTED = COORDINATES - MATCHES + 1
 #: Cells that count how frequent coordinate-value pairs are; the counts steer cost, never results.
 CELLS = 1 << 20
+#: How often every posting list is linked to one of its members before the rest is compared in full.
+HEADS = 3
 SEEDS = mix64(np.arange(1, COORDINATES + 1, dtype=np.uint64))
 
 
@@ -87,7 +90,8 @@ def postings(signed: DataFrame) -> DataFrame:
 
 
 def likely(pairs: DataFrame, signed: DataFrame) -> DataFrame:
-    """The pairs (a, b) with at least MATCHES equal coordinates and sizes that allow the similarity."""
+    """The pairs (a, b, root_a, root_b) with at least MATCHES equal coordinates, and their number,
+    if the sizes allow the similarity."""
     def side(name: str) -> DataFrame:
         return signed.select(F.col("doc_id").alias(name), F.struct("n_shingles", "signature").alias(f"of_{name}"))
 
@@ -95,14 +99,16 @@ def likely(pairs: DataFrame, signed: DataFrame) -> DataFrame:
         for batch in batches:
             a, b = (np.frombuffer(b"".join(x["signature"] for x in batch[c]), np.uint32).reshape(-1, COORDINATES) for c in ("of_a", "of_b"))
             size_a, size_b = (np.array([x["n_shingles"] for x in batch[c]], np.int64) for c in ("of_a", "of_b"))
-            good = ((a == b).sum(axis=1) >= MATCHES) & (100 * np.minimum(size_a, size_b) >= 75 * np.maximum(size_a, size_b))
-            yield {"a": np.array(batch["a"], np.int64)[good], "b": np.array(batch["b"], np.int64)[good]}
+            equal = (a == b).sum(axis=1)
+            good = (equal >= MATCHES) & (100 * np.minimum(size_a, size_b) >= 75 * np.maximum(size_a, size_b))
+            yield {c: np.array(batch[c], np.int64)[good] for c in ("a", "b", "root_a", "root_b")} | {"equal": equal[good]}
 
-    return map_batches(pairs.join(side("a"), "a").join(side("b"), "b"), compare, "a long, b long")
+    return map_batches(pairs.join(side("a"), "a").join(side("b"), "b"), compare,
+                       "a long, b long, root_a long, root_b long, equal int")
 
 
 def confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets share 75 % of their union."""
+    """The roots (root_a, root_b) of the pairs (a, b) whose full shingle sets share 75 % of their union."""
     def side(name: str) -> DataFrame:
         return docs.select(F.col("doc_id").alias(name), F.col("text").alias(f"text_{name}"))
 
@@ -115,9 +121,21 @@ def confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
                 theirs = shingle_set(text_b)
                 common = len(np.intersect1d(ours, theirs, assume_unique=True))
                 good.append(100 * common >= 75 * (len(ours) + len(theirs) - common))
-            yield {c: np.array(batch[c], np.int64)[np.array(good, bool)] for c in ("a", "b")}
+            yield {c: np.array(batch[c], np.int64)[np.array(good, bool)] for c in ("root_a", "root_b")}
 
-    return map_batches(pairs.join(side("b"), "b").join(side("a"), "a"), compare, "a long, b long")
+    return map_batches(pairs.join(side("b"), "b").join(side("a"), "a"), compare, "root_a long, root_b long")
+
+
+def rooted(df: DataFrame, column: str, roots: DataFrame) -> DataFrame:
+    """Add ``root``, the smallest member of the group that ``column`` belongs to so far."""
+    named = roots.select(F.col("node").alias(column), F.col("root").alias("_root"))
+    return df.join(named, column, "left").withColumn("root", F.coalesce("_root", column)).drop("_root")
+
+
+def merged(roots: DataFrame | None, links: DataFrame) -> DataFrame:
+    """The groups (node, root) after linking the roots (root_a, root_b)."""
+    links = links.select(F.col("root_a").alias("a"), F.col("root_b").alias("b"))
+    return components(links if roots is None else links.union(roots.select("node", "root")))
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -131,25 +149,25 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     firsts = saved(signed.join(sets, (signed.doc_id == sets.first_id) & (signed.set_hash == sets.set_hash))
                    .select("doc_id", "n_shingles", "signature").dropDuplicates(["doc_id"]), "distinct-sets")
     posted = saved(postings(firsts), "postings")
-    lists = posted.groupBy("key").agg(F.min("doc").alias("head"), F.max("doc").alias("tail")).filter("head < tail")
-    shared = saved(posted.join(lists.select("key", "head"), "key"), "shared-postings")
-    texts = docs.select("doc_id", "text")
-    first_links = saved(confirmed(saved(likely(shared.select(F.col("head").alias("a"), F.col("doc").alias("b")).filter("a < b").distinct(),
-                                               firsts), "likely-pairs"), texts), "links")
-    roots = components(first_links)
-
-    def rooted(df: DataFrame, column: str, roots: DataFrame) -> DataFrame:
-        named = roots.select(F.col("node").alias(column), F.col("root").alias("_root"))
-        return df.join(named, column, "left").withColumn("root", F.coalesce("_root", column)).drop("_root")
-
-    grouped = saved(rooted(shared.select("key", "doc"), "doc", roots), "grouped-postings")
-    mixed = grouped.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high").select("key")
-    left = saved(grouped.join(mixed, "key"), "mixed-postings")
-    other = left.select("key", F.col("doc").alias("b"), F.col("root").alias("other"))
-    across = (left.withColumnRenamed("doc", "a").join(other, "key").filter("a < b and root <> other").select("a", "b").distinct())
-    more_links = saved(confirmed(saved(likely(across, firsts), "likely-pairs"), texts), "links")
-    links = first_links.union(more_links)
-    roots = components(links)
+    left = posted.withColumn("root", F.col("doc"))
+    roots, texts = None, docs.select("doc_id", "text")
+    for turn in range(HEADS):
+        head = F.min(F.struct(F.xxhash64(F.lit(turn), "key", "doc"), F.col("doc").alias("b"), F.col("root").alias("root_b")))
+        lists = (left.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"), head.alias("head"))
+                 .filter("low < high").select("key", "head.b", "head.root_b"))
+        left = saved(left.join(lists, "key"), "mixed-postings")
+        pairs = left.filter("root <> root_b").select(F.col("doc").alias("a"), "b", F.col("root").alias("root_a"), "root_b").distinct()
+        best = (likely(pairs, firsts).groupBy("root_a", "root_b").agg(F.max(F.struct("equal", "a", "b")).alias("pair"))
+                .select("pair.a", "pair.b", "root_a", "root_b"))
+        links = confirmed(saved(best, "likely-pairs"), texts)
+        roots = merged(roots, links)
+        left = rooted(left.select("key", "doc"), "doc", roots)
+    mixed = left.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high").select("key")
+    left = saved(left.join(mixed, "key"), "mixed-postings")
+    other = left.select("key", F.col("doc").alias("b"), F.col("root").alias("root_b"))
+    across = (left.select("key", F.col("doc").alias("a"), F.col("root").alias("root_a")).join(other, "key")
+              .filter("root_a < root_b").drop("key").distinct())
+    roots = merged(roots, confirmed(saved(likely(across, firsts), "likely-pairs"), texts))
     named = rooted(sets.withColumnRenamed("first_id", "doc_id"), "doc_id", roots).select(F.col("set_hash"), "root")
     grouped = signed.select("doc_id", "n_shingles", "set_hash").join(named, "set_hash", "left")
     component = F.coalesce("root", "doc_id")
