@@ -10,11 +10,27 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.llm import mixing, packing
+from ledgerline.llm import mixing, near_duplicates, packing, passages, quality
 from ledgerline.llm.tables import saved
 from ledgerline.tables import read_table
 
 
+def select(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
+    """Keep the documents that a classifier fitted to the table ``labels`` grades as clean."""
+    return quality.select_clean(docs, read_table(spark, base_dir, "labels")).select(*docs.columns)
+
+
+def drop_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
+    """Keep one document of each group of near copies."""
+    kept = near_duplicates.near_duplicate_groups(docs).filter("kept").select("doc_id")
+    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+
+
+def drop_repeated_passages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
+    """Leave each passage that several documents share in the first of them only."""
+    return passages.without_repeats(docs)
+
+
 def mix(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Repeat or drop documents so that the sources reach their target weights."""
     return mixing.emit_mix(docs)
@@ -25,7 +41,8 @@ def pack(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
 
 
-STAGES = [("mix sources", mix), ("pack sequences", pack)]
+STAGES = [("select quality", select), ("drop near copies", drop_near_copies),
+          ("drop repeated passages", drop_repeated_passages), ("mix sources", mix), ("pack sequences", pack)]
 
 
 def run(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import fingerprints, mixing, near_duplicates, packing, quality, sharding
+from ledgerline.llm import archives, fingerprints, licenses, mixing, near_duplicates, near_vectors, packing, passages, quality, sharding
 from ledgerline.tables import read_table
 
 SHARDS = 16
@@ -26,6 +26,26 @@ def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     return near_duplicates.near_duplicate_groups(read_table(spark, base_dir, "documents"))
 
 
+def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Passages of 50 words or more that stand in several documents."""
+    return passages.repeated_passages(read_table(spark, base_dir, "documents"))
+
+
+def license_statements(spark: SparkSession, base_dir: str) -> DataFrame:
+    """License statements in all documents: places of the known phrases and all licenses found."""
+    return licenses.scan_licenses(read_table(spark, base_dir, "documents"))
+
+
+def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write all web pages into archives, equal payloads once, and list the records read back."""
+    return archives.archive_pages(read_table(spark, base_dir, "pages")).drop("url", "payload")
+
+
+def near_duplicate_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The group of near copies that each embedding belongs to, and its number of direct links."""
+    return near_vectors.near_vector_groups(read_table(spark, base_dir, "embeddings"))
+
+
 def mixed_sources(spark: SparkSession, base_dir: str) -> DataFrame:
     """Words that a mix of all sources, weighted 1, 2, 3 in turn, takes from each document."""
     return (mixing.mix_sources(read_table(spark, base_dir, "documents"))
