@@ -10,7 +10,7 @@ from ledgerline.functions.text import utrim
 from ledgerline.operators.models import compare_predictions, fit_forest, fit_preprocessing, regression_metrics
 from ledgerline.operators.sampling import exact_split
 from ledgerline.session import fresh_dir
-from ledgerline.sources.district import (NUMERIC_COLUMNS, SELECTED_COLUMNS, decode_district_files,
+from ledgerline.sources.district import (NUMERIC_COLUMNS, SELECTED_COLUMNS, decode_district_files, intake_district_files,
                                          detect_file_encodings)
 from ledgerline.sources.sinks import write_csv, write_json
 from ledgerline.tables import literal_frame, read_table
@@ -43,13 +43,18 @@ def district_encoding_detect(spark: SparkSession, base_dir: str) -> DataFrame:
     return enc
 
 
+def district_file_intake(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The fate of every district file, so that none is lost unnoticed."""
+    return intake_district_files(_files(spark, base_dir))
+
+
 def district_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Shape, duplicates, missing, negative and zero counts, long form; written as JSON."""
     rows = district_rows(spark, base_dir).persist()
-    enc = detect_file_encodings(_files(spark, base_dir))
+    intake = intake_district_files(_files(spark, base_dir))
     ten = rows.select(*[F.col(f"`{c}`") for c in SELECTED_COLUMNS])
-    files = enc.agg(F.count_if(F.col("encoding").isNotNull()).alias("ok"),
-                    F.count_if(F.col("encoding").isNull()).alias("bad")).first()
+    decoded = F.col("status").isin("decoded", "no_rows")
+    files = intake.agg(F.count_if(decoded).alias("ok"), F.count_if(~decoded).alias("bad")).first()
     agg = ten.agg(F.count(F.lit(1)).alias("rows"),
                   *[F.count_if(F.col(f"`{c}`").isNull()).alias(f"m{i}") for i, c in enumerate(SELECTED_COLUMNS)],
                   *[F.count_if(F.col(f"`{c}`") < 0).alias(f"n{i}") for i, c in enumerate(NUMERIC_COLUMNS)],

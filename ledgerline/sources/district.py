@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import csv
 import io
+import re
 import sys
 from typing import Iterator
 
@@ -30,6 +31,15 @@ NUMERIC_COLUMNS = ("당월_매출_금액", "남성_매출_금액", "여성_매
                    "연령대_10_매출_금액", "연령대_20_매출_금액", "연령대_30_매출_금액")
 SELECTED_COLUMNS = TEXT_COLUMNS + NUMERIC_COLUMNS
 FIRST_ROW_NO = 2
+NUMBER = re.compile(r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d{1,2})?", re.ASCII)
+
+
+class MissingColumns(ValueError):
+    """A district file whose header lacks some of the selected columns."""
+
+    def __init__(self, columns):
+        self.columns = sorted(columns)
+        super().__init__(f"district file lacks columns: {', '.join(self.columns)}")
 
 
 def detect_encoding(data: bytes, candidates=CANDIDATE_ENCODINGS, lines: int = PROBE_LINES) -> str | None:
@@ -51,11 +61,7 @@ def _number(text):
     t = text.strip()
     if t in ("", "-"):
         return None
-    try:
-        value = float(t)
-        return None if value != value else value
-    except ValueError:
-        return None
+    return float(t) if NUMBER.fullmatch(t) else None
 
 
 def decode_rows(data: bytes, encoding: str) -> list[tuple]:
@@ -64,11 +70,11 @@ def decode_rows(data: bytes, encoding: str) -> list[tuple]:
     reader = csv.reader(io.StringIO(text, newline=""))
     header = next(reader, None)
     if header is None:
-        return []
+        header = []
     pos = {name.strip(): i for i, name in enumerate(header)}
     missing = [c for c in SELECTED_COLUMNS if c not in pos]
     if missing:
-        raise ValueError(f"district file lacks columns: {sorted(missing)}")
+        raise MissingColumns(missing)
     out = []
     index = 0
     for fields in reader:
@@ -99,13 +105,36 @@ def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 continue
             try:
                 decoded = decode_rows(data, enc)
-            except (UnicodeDecodeError, ValueError):
-                continue
+            except UnicodeDecodeError:
+                continue  # named by intake_district_files
             rows.extend((int(fid), *r) for r in decoded)
         out = pd.DataFrame(rows, columns=cols)
         yield out.astype({"file_id": "int64", "row_no": "int32", **{c: "float64" for c in NUMERIC_COLUMNS}})
 
 
+def _intake_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    csv.field_size_limit(sys.maxsize)
+    for pdf in batches:
+        found = []
+        for data in map(bytes, pdf["content"]):
+            encoding, missing, rows = detect_encoding(data), None, 0
+            if encoding is None:
+                status = "no_encoding"
+            else:
+                try:
+                    rows = len(decode_rows(data, encoding))
+                    status = "decoded" if rows else "no_rows"
+                except UnicodeDecodeError:
+                    status = "undecodable"
+                except MissingColumns as e:
+                    status, missing = "missing_columns", ", ".join(e.columns)
+            found.append((encoding, status, missing, rows))
+        columns = [pd.Series(c, dtype=object) for c in zip(*found)] or [[]] * 4
+        yield pd.DataFrame({"file_id": pdf["file_id"], "path": pdf["path"].astype(object),
+                            **dict(zip(("encoding", "status", "missing_columns", "rows"), columns))})
+
+
+INTAKE_SCHEMA = "file_id bigint, path string, encoding string, status string, missing_columns string, rows bigint"
 DETECT_SCHEMA = "file_id bigint, encoding string"
 ROW_SCHEMA = ("file_id bigint, row_no int, "
               + ", ".join(f"`{c}` string" for c in TEXT_COLUMNS) + ", "
@@ -119,6 +148,15 @@ def detect_file_encodings(files: DataFrame) -> DataFrame:
 
 
 def decode_district_files(files: DataFrame) -> DataFrame:
-    """Decoded rows of every file with a detected encoding: file_id, row_no and the ten columns."""
+    """Decoded rows of every file that can be decoded to its end: file_id, row_no and the ten columns.
+
+    A file without all ten columns fails the job; ``intake_district_files`` names every file that gives no rows.
+    """
     ship_package()
     return files.select("file_id", "content").mapInPandas(_decode_batches, ROW_SCHEMA)
+
+
+def intake_district_files(files: DataFrame) -> DataFrame:
+    """What became of each file: decoded with how many rows, or why it gives none. Never fails on a bad file."""
+    ship_package()
+    return files.select("file_id", "path", "content").mapInPandas(_intake_batches, INTAKE_SCHEMA)

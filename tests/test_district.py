@@ -1,4 +1,6 @@
-from ledgerline.sources.district import SELECTED_COLUMNS, decode_district_files, detect_encoding, detect_file_encodings
+import pytest
+
+from ledgerline.sources.district import SELECTED_COLUMNS, decode_district_files, detect_encoding, detect_file_encodings, intake_district_files
 
 HEADER = ",".join(["기준_년분기_코드", *SELECTED_COLUMNS])
 
@@ -27,3 +29,17 @@ def test_decode_rows(spark):
     assert len(rows) == 4 and rows[0]["상권_코드_명"] == "똠길" and rows[0]["서비스_업종_코드_명"] == "한식, 분식"
     assert rows[1]["당월_매출_금액"] is None and rows[1]["연령대_30_매출_금액"] is None
     assert rows[2]["당월_매출_금액"] == 2e13
+
+
+def test_no_file_is_lost_unnoticed(spark):
+    late = _file("cp949") + b"\r\n" * 3 + b"20241,\xff\xff\r\n"  # made up: a bad byte after the probed lines
+    short = ",".join(SELECTED_COLUMNS[2:]) + "\r\n"
+    files = spark.createDataFrame([(1, "a", bytearray(_file("cp949"))), (2, "b", bytearray(late)), (3, "c", bytearray(short.encode())),
+                                   (4, "d", bytearray(b"\xff\xfe\x00\x81")), (5, "e", bytearray((HEADER + "\r\n").encode()))],
+                                  "file_id bigint, path string, content binary")
+    found = {r["file_id"]: (r["status"], r["missing_columns"], r["rows"]) for r in intake_district_files(files).collect()}
+    assert found == {1: ("decoded", None, 4), 2: ("undecodable", None, 0), 3: ("missing_columns", ", ".join(sorted(SELECTED_COLUMNS[:2])), 0),
+                     4: ("no_encoding", None, 0), 5: ("no_rows", None, 0)}
+    assert decode_district_files(files.where("file_id <> 3")).count() == 4
+    with pytest.raises(Exception, match="lacks columns"):
+        decode_district_files(files).count()
