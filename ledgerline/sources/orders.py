@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import month_label, parse_order_day
@@ -18,15 +18,16 @@ CATEGORICAL_COLUMNS = ("region", "category", "payment_method", "customer_gender"
 
 
 def read_orders(spark: SparkSession, base_dir: str, with_row_key: bool = False) -> DataFrame:
-    """The raw order lines. With ``with_row_key`` a ``_row_key`` struct (source file,
-    row index) identifies each physical row, independent of how Spark partitions it."""
+    """The raw order lines. With ``with_row_key`` a ``_row_key`` struct (hashes of
+    the content, number of the copy) identifies each row, however the table is laid out in files."""
     df = read_table(spark, base_dir, "retail_orders")
     require_columns(df, ORDER_COLUMNS)
-    cols = [F.col(c) for c in ORDER_COLUMNS]
-    if with_row_key:
-        cols.append(F.struct(F.col("_metadata.file_path").alias("file"),
-                             F.col("_metadata.row_index").alias("row")).alias("_row_key"))
-    return df.select(*cols)
+    df = df.select(*ORDER_COLUMNS)
+    if not with_row_key:
+        return df
+    hashed = df.withColumns({"_first": F.xxhash64(*ORDER_COLUMNS), "_second": F.xxhash64(F.lit(1), *ORDER_COLUMNS)})
+    copy = F.row_number().over(Window.partitionBy("_first", "_second").orderBy("order_id"))
+    return hashed.withColumn("_row_key", F.struct("_first", "_second", copy.alias("copy"))).drop("_first", "_second")
 
 
 def typed_orders(raw: DataFrame) -> DataFrame:
