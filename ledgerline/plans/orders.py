@@ -150,22 +150,16 @@ def clean_group_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return summary
 
 
+# NaN sorts above every bound and NULL compares with none, so both drop out.
 RANGE_GROUP_SUMMARY_SQL = """
-SELECT region, category,
-       CAST(SUM(amount) AS DOUBLE) AS total,
-       CAST(AVG(amount) AS DOUBLE) AS mean,
-       CAST(COUNT(amount) AS BIGINT) AS count
-FROM {view}
-WHERE amount IS NOT NULL AND NOT isnan(amount) AND amount BETWEEN :lo AND :hi
-GROUP BY region, category
-ORDER BY total DESC NULLS LAST, region ASC NULLS LAST, category ASC NULLS LAST
+SELECT region, category, sum(amount) AS total, avg(amount) AS mean, count(*) AS count
+FROM {orders} WHERE amount >= :lo AND amount <= :hi GROUP BY ALL
 """
 
 
 def range_summary_sql(spark: SparkSession, raw: DataFrame, lo: float, hi: float) -> DataFrame:
     """The range-filtered summary written as SQL with bound parameters (an independent form)."""
-    return spark.sql(RANGE_GROUP_SUMMARY_SQL.format(view="{orders}"),
-                     args={"lo": float(lo), "hi": float(hi)}, orders=raw)
+    return spark.sql(RANGE_GROUP_SUMMARY_SQL, args={"lo": float(lo), "hi": float(hi)}, orders=raw)
 
 
 def orders_range_group_summary(spark: SparkSession, base_dir: str, lo: float | None = None,

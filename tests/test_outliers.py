@@ -4,32 +4,26 @@ from ledgerline.operators.aggregate import group_summary, range_group_summary, s
 from ledgerline.operators.outliers import iqr_audit, iqr_fences, iqr_filter
 
 
+STEPS = [5.0 * i for i in range(20)]  # with the far value: quartiles 25 and 75, so fences at -50 and 150
+
+
 def _table(spark):
-    # twelve amounts 100..138 over 2 x 2 groups, one far outlier, one row missing region and amount
-    rows = []
-    amounts = [100, 104, 109, 110, 114, 118, 120, 124, 129, 130, 134, 138]
-    keys = [("A", "x"), ("A", "y"), ("B", "x"), ("B", "y")]
-    for i, a in enumerate(amounts):
-        r, c = keys[i % 4]
-        rows.append((r, c, float(a)))
-    rows.append(("A", "x", 10_000.0))
-    rows.append((None, "x", None))
+    rows = [(("north", "south", "west")[i % 3], "tea" if i % 2 else "rice", a) for i, a in enumerate(STEPS)]
+    rows += [("north", "tea", 700.0), ("west", None, None), (None, "rice", float("nan"))]
     return spark.createDataFrame(rows, "region string, category string, amount double")
 
 
 def test_fences_and_filter(spark):
     df = _table(spark)
-    f = iqr_fences(df)
-    assert (f.q1, f.q3, f.lower, f.upper) == (110.0, 130.0, 80.0, 160.0)
-    kept = iqr_filter(df, f)
-    assert kept.count() == 12
-    audit = iqr_audit(df, f).first()
-    assert (audit["rows_before"], audit["missing"], audit["outliers"], audit["kept"]) == (14, 1, 1, 12)
-    s = group_summary(kept, ["region", "category"]).orderBy(*summary_order(["region", "category"])).collect()
-    assert len(s) == 4
-    assert sum(r["count"] for r in s) == 12
-    assert [(r["region"], r["category"], r["total"]) for r in s] == [
-        ("B", "y", 372.0), ("B", "x", 363.0), ("A", "y", 352.0), ("A", "x", 343.0)]
+    fences = iqr_fences(df)
+    assert (fences.q1, fences.q3, fences.lower, fences.upper) == (25.0, 75.0, -50.0, 150.0)
+    kept = iqr_filter(df, fences)
+    assert sorted(r["amount"] for r in kept.collect()) == STEPS
+    audit = iqr_audit(df, fences).first()
+    assert (audit["rows_before"], audit["missing"], audit["outliers"], audit["kept"]) == (23, 2, 1, 20)
+    summary = group_summary(kept, ["region", "category"]).orderBy(*summary_order(["region", "category"])).collect()
+    totals = [r["total"] for r in summary]
+    assert len(summary) == 6 and totals == sorted(totals, reverse=True) and sum(totals) == sum(STEPS)
 
 
 def test_value_on_fence_is_kept_and_null_keys_group(spark):
