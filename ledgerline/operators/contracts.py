@@ -60,7 +60,7 @@ def upload_contract() -> list[FieldRule]:
         ], coerce=utrim),
         FieldRule("amount", [
             Check("float_type", lambda c: c.isNull()),
-            Check("float_parsing", lambda c: ~is_float_like(c)),
+            Check("float_parsing", lambda c: ~is_float_like(c) | (F.abs(parse_float_like(c)) == float("inf"))),
             Check("greater_than", lambda c: F.coalesce(~(parse_float_like(c) > 0) | F.isnan(parse_float_like(c)),
                                                        F.lit(True))),
         ], coerce=parse_float_like),

@@ -23,9 +23,10 @@ ALPHA = 0.05
 def _welch_columns(n1: Column, n2: Column, m1: Column, m2: Column, v1: Column, v2: Column) -> dict:
     a = v1 / n1
     b = v2 / n2
-    t = (m1 - m2) / F.sqrt(a + b)
-    df = (a + b) * (a + b) / (a * a / (n1 - 1) + b * b / (n2 - 1))
-    p = student_t_two_sided_p(t, df)
+    # without any variance in both groups the statistic is undefined: NULL
+    t = F.try_divide(m1 - m2, F.sqrt(a + b))
+    df = F.try_divide((a + b) * (a + b), a * a / (n1 - 1) + b * b / (n2 - 1))
+    p = F.when(t.isNotNull(), student_t_two_sided_p(F.coalesce(t, F.lit(0.0)), F.coalesce(df, F.lit(1.0))))
     return {"t": t, "df": df, "p_value": p, "significant": p < F.lit(ALPHA)}
 
 

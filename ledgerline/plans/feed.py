@@ -29,7 +29,7 @@ def _docs(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def feed_document_validation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-file verdict; rejected files are also written to a quarantine folder with their first error."""
-    v = validate_feed(_docs(spark, base_dir)).drop("_records").persist()
+    v = validate_feed(_docs(spark, base_dir)).select("doc_id", "valid", "record_count", "error_index", "error_kind").persist()
     write_json(v.where(~F.col("valid")), fresh_dir(spark, "feed_quarantine"))
     return v
 
