@@ -15,7 +15,7 @@ from typing import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions.numbers import is_float_like, parse_float_like
+from ledgerline.functions.numbers import is_float_like, parse_decimal, parse_float_like
 from ledgerline.functions.text import blank_to_null, utrim
 
 MONTH_TEXT = r"^[0-9]{4}-(0[1-9]|1[0-2])$"
@@ -124,3 +124,23 @@ def reject_documents(checked: DataFrame, keys: Sequence[str], raw_cols: Sequence
         *keys, F.struct(*[F.col(c) for c in raw_cols]).alias("row"),
         F.transform("_errors", lambda e: F.struct(e["error_type"].alias("type"), F.array(e["field"]).alias("loc"),
                                                   e["raw_value"].alias("input"))).alias("errors"))
+
+
+def resolve_aliases(df: DataFrame, aliases: dict[str, str]) -> DataFrame:
+    """Rename headings to field names: each field of ``aliases`` (field: heading) is found under its
+    heading or its own name. A field found under neither, or under both, is an error."""
+    lost = [f for f, heading in aliases.items() if (f in df.columns) == (heading in df.columns)]
+    if lost:
+        raise ValueError(f"fields not found once, under their name or heading: {sorted(lost)}")
+    return df.withColumnsRenamed({heading: f for f, heading in aliases.items() if heading in df.columns})
+
+
+def promote_numeric(df: DataFrame, column: str, within: str) -> DataFrame:
+    """Split text ``column`` into ``<column>_number`` and ``<column>_text``, all or nothing for each value
+    of ``within``: numbers if every text there is a decimal number, else the texts as they are."""
+    number = parse_decimal(F.col(column))
+    whole = df.groupBy(within).agg(F.every(number.isNotNull()).alias("_numeric")).withColumnRenamed(within, "_within")
+    return (df.join(whole, F.col(within).eqNullSafe(F.col("_within")))
+            .withColumns({f"{column}_number": F.when(F.col("_numeric"), number),
+                          f"{column}_text": F.when(~F.col("_numeric"), F.col(column))})
+            .drop(column, "_numeric", "_within"))

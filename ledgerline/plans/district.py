@@ -82,6 +82,16 @@ def district_top_services(spark: SparkSession, base_dir: str, n: int = TOP_SERVI
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "service", "total")
 
 
+def district_service_quarter_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly sales per service and quarter; the quarter is the folder that holds the file (NULL if it names none)."""
+    quarter = F.regexp_extract("path", r"(?:^|/)([0-9]{4}[1-4])/[^/]*\z", 1)
+    files = _files(spark, base_dir).select("file_id", F.when(quarter != "", quarter).alias("quarter"))
+    service, sales = F.col(f"`{SERVICE}`"), F.col(f"`{TARGET}`")
+    rows = district_rows(spark, base_dir).where(service.isNotNull() & sales.isNotNull()).select("file_id", service.alias("service"), sales.alias("sales"))
+    return (rows.join(files, "file_id").groupBy("quarter", "service")
+            .agg(F.sum("sales").alias("total"), F.count(F.lit(1)).alias("rows")))
+
+
 def district_age_band_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     rows = district_rows(spark, base_dir)
     agg = rows.agg(*[x for band, c in AGE_BANDS for x in (F.sum(F.col(f"`{c}`")).alias(f"t{band}"),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import month_label, parse_order_day
 from ledgerline.functions.numbers import nan_to_null
+from ledgerline.sources.typed_csv import read_typed_csv
 from ledgerline.tables import read_table, require_columns
 
 ORDER_COLUMNS = (
@@ -45,3 +46,15 @@ def typed_orders(raw: DataFrame) -> DataFrame:
         nan_to_null(F.col("amount")).alias("amount"),
         "customer_id", "loaded_at",
     )
+
+
+#: Column types of an order export, and the columns that it cannot do without.
+EXPORT_SCHEMA = ("order_id bigint, order_date string, region string, category string, payment_method string, "
+                 "customer_gender string, quantity bigint, unit_price bigint, customer_age bigint, amount double, "
+                 "customer_id bigint, loaded_at timestamp_ntz")
+REQUIRED_COLUMNS = ("region", "category", "amount")
+
+
+def load_order_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Order lines from the CSV exports at ``path``; fails when region, category or amount is missing."""
+    return read_typed_csv(spark, path, EXPORT_SCHEMA, REQUIRED_COLUMNS)

@@ -1,5 +1,6 @@
 import pytest
 
+from ledgerline.plans import district
 from ledgerline.sources.district import SELECTED_COLUMNS, decode_district_files, detect_encoding, detect_file_encodings, intake_district_files
 
 HEADER = ",".join(["기준_년분기_코드", *SELECTED_COLUMNS])
@@ -43,3 +44,19 @@ def test_no_file_is_lost_unnoticed(spark):
     assert decode_district_files(files.where("file_id <> 3")).count() == 4
     with pytest.raises(Exception, match="lacks columns"):
         decode_district_files(files).count()
+
+
+def test_reports_over_decoded_files(spark, scratch):
+    files = [(1, "d/20243/a.csv", _file("cp949")), (2, "d/20243/b.csv", _file("utf-8-sig")), (3, "d/20245/c.csv", _file("cp949"))]
+    (spark.createDataFrame([(i, p, bytearray(b)) for i, p, b in files], "file_id bigint, path string, content binary")
+     .write.parquet(f"{scratch}/district_files.parquet"))
+    quarters = {tuple(r) for r in district.district_service_quarter_totals(spark, scratch).collect()}
+    cafe = 2e13 + 7
+    assert quarters == {("20243", "한식, 분식", 200.0, 2), ("20243", "카페", 2 * cafe, 4), (None, "한식, 분식", 100.0, 1), (None, "카페", cafe, 2)}
+    top = [tuple(r) for r in district.district_top_services(spark, scratch).collect()]
+    assert top == [(1, "카페", 3 * cafe), (2, "한식, 분식", 300.0)]
+    bands = {r["band"]: r["total"] for r in district.district_age_band_totals(spark, scratch).collect()}
+    assert bands == {"10": 3 * 12.0, "20": 3 * 23.0, "30": 3 * 31.0}
+    quality = {(r["metric"], r["column_name"]): r["value"] for r in district.district_quality_report(spark, scratch).collect()}
+    assert quality["rows", None] == 12 and quality["files", None] == 3 and quality["missing", "당월_매출_금액"] == 3
+    assert quality["zero", "남성_매출_금액"] == 3 and quality["duplicate_rows", None] == 8

@@ -2,12 +2,14 @@ import datetime as dt
 import json
 import sys
 
+import pytest
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from ledgerline.functions.clock import local_time_text
-from ledgerline.plans.weather import city_verdicts, enrichment_records, run_status
+from ledgerline.plans.weather import HEADINGS, city_verdicts, enrichment_records, read_weather_export, run_status
 from ledgerline.sources.http import fetch_json
+from ledgerline.sources.sinks import write_csv
 
 T0 = dt.datetime(2025, 1, 1, 12, 0, 0)
 
@@ -74,3 +76,19 @@ def test_fetch_with_fake_transport(spark):
     out = {r["request_id"]: r for r in fetch_json(reqs, fake_transport, 1.0, 2).collect()}
     assert out[1]["status"] == 200 and json.loads(out[1]["body"])["url"] == "https://x/ok"
     assert out[2]["status"] == 404 and out[2]["error"] == "HTTPError"
+
+
+def test_published_runs_have_one_kind_of_temperature(spark, scratch):
+    # made-up records: run 1 is numeric throughout, run 2 has one text
+    published = spark.createDataFrame([("1", "Alpha", "20.5", "t1"), ("1", "Alpha", "-3", "t2"), ("2", "Beta", "7", "t3"), ("2", "Gamma", "warm", "t4")],
+                                      ["run_id", *HEADINGS.values()])
+    back = read_weather_export(spark, write_csv(published, f"{scratch}/runs", bom=True))
+    assert sorted(tuple(r) for r in back.collect()) == [(1, "Alpha", -3.0, None, "t2"), (1, "Alpha", 20.5, None, "t1"),
+                                                        (2, "Beta", None, "7", "t3"), (2, "Gamma", None, "warm", "t4")]
+    english = published.withColumnsRenamed({"도시": "city"})
+    assert read_weather_export(spark, write_csv(english, f"{scratch}/english")).count() == 4
+    broken = published.withColumn("도시", F.lit(" "))
+    with pytest.raises(Exception, match="empty field in run"):
+        read_weather_export(spark, write_csv(broken, f"{scratch}/broken")).collect()
+    with pytest.raises(ValueError, match="local_time"):
+        read_weather_export(spark, write_csv(published.drop("현지시각"), f"{scratch}/short"))
