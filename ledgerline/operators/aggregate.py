@@ -43,26 +43,15 @@ def range_group_summary(df: DataFrame, keys: Sequence[str], lo: float, hi: float
     return group_summary(kept, keys, value)
 
 
-MAX_CROSSTAB_COLUMNS = 10_000
-
-
 def crosstab_long(df: DataFrame, row_key: str, col_key: str) -> DataFrame:
     """Counts of every (row, col) pair in R x C, empty cells as 0; NULL keys dropped.
 
-    The observed counts come from one shuffle. The column keys (checked to be
-    at most MAX_CROSSTAB_COLUMNS) are inlined as a literal array and exploded
-    next to each distinct row key to fill the empty cells.
+    The rows are counted once; every distinct row key then meets every distinct
+    column key, which is the size of the result.
     """
     clean = df.where(F.col(row_key).isNotNull() & F.col(col_key).isNotNull())
     observed = clean.groupBy(row_key, col_key).agg(F.count(F.lit(1)).alias("count"))
-    col_values = [r[0] for r in observed.select(col_key).distinct().limit(MAX_CROSSTAB_COLUMNS + 1).collect()]
-    if len(col_values) > MAX_CROSSTAB_COLUMNS:
-        raise ValueError(f"more than {MAX_CROSSTAB_COLUMNS} distinct {col_key} values")
-    if not col_values:
-        return observed.select(row_key, col_key, F.col("count").cast("bigint"))
-    col_type = dict(df.dtypes)[col_key]
-    grid = (observed.select(row_key).distinct()
-            .select(row_key, F.explode(F.array(*[F.lit(v).cast(col_type) for v in col_values])).alias(col_key)))
+    grid = observed.select(row_key).distinct().crossJoin(observed.select(col_key).distinct())
     return (grid.join(observed, [row_key, col_key], "left")
             .select(row_key, col_key, F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count")))
 

@@ -1,27 +1,20 @@
 """Exact and approximate order statistics that scale past one task's memory.
 
 Spark's exact ``percentile`` keeps every distinct value of a group in a single
-aggregation buffer, which does not survive a very large column. The exact
-path here instead works in three scans, none of which holds more than a thin
-slice of the data in one place:
+aggregation buffer, which does not survive a very large column. The exact form
+here takes two scans and gathers only a thin slice of a group in one place:
 
-1. per group: the row count ``n`` and a grid of approximate percentiles
-   (Greenwald-Khanna, rank error ``n / accuracy``) around each target;
-2. per group and target: exact counts of values below / at-or-below each
-   candidate bracket, from which the tightest bracket that provably contains
-   the target ranks is chosen;
-3. only the values inside the chosen brackets are grouped by value, sorted
-   within (group, target) and walked with a running count to find the values
-   at the target ranks; the result is interpolated linearly.
+1. per group: the number of values and, around each target, a bracket of two
+   approximate percentiles that is wider than the error of their sketch;
+2. per group and target: the values inside the bracket with their counts, and
+   how many lie below it. A running count over them finds the target ranks.
 
-The slice in step 3 holds about ``4 * n / accuracy`` distinct values per
-target, so the work per task stays bounded as the table grows, and repeated
-values collapse before any sort. The approximate path is a single scan.
+A slice holds about ``6 * n / accuracy`` distinct values; groups of up to
+``accuracy`` values are a slice of their own. Approximate percentiles take one scan.
 """
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 from typing import Callable, Sequence
 
@@ -31,13 +24,10 @@ from pyspark.sql import functions as F
 from ledgerline.tables import literal_frame
 
 DEFAULT_ACCURACY = 100_000
-# Bracket half-widths, in units of the sketch's rank error 1/accuracy.
-_WIDTHS = (3.0, 30.0, 300.0, 3000.0, 30000.0)
-# Upper bound on the number of groups whose brackets are planned on the driver.
-MAX_GROUPS = 100_000
-# When the tightest bracket provably holds at most this many values, they are
-# gathered in the counting scan itself and the third scan is skipped.
-FAST_SLICE_LIMIT = 50_000
+#: Half the width of a bracket, in units of the sketch's rank error.
+WIDTH = 3.0
+#: Brackets of up to so many groups are broadcast; those of more groups are joined by their key.
+BROADCAST_GROUPS = 1_000
 
 
 @dataclass(frozen=True)
@@ -51,17 +41,17 @@ class Target:
 
     name: str
     approx_prob: float
-    position: Callable[[int], float]
+    position: Callable[[Column], Column]
 
 
 def percentile_target(name: str, p: float) -> Target:
     """Percentile p by linear interpolation at position p * (n - 1)."""
-    return Target(name, p, lambda n, p=p: p * (n - 1))
+    return Target(name, p, lambda n: F.lit(float(p)) * (n - 1))
 
 
 def rank_target(name: str, k: int, approx_prob: float) -> Target:
     """The k-th smallest value (1-based)."""
-    return Target(name, approx_prob, lambda n, k=k: float(k - 1))
+    return Target(name, approx_prob, lambda n: F.lit(float(k - 1)))
 
 
 def _present(df: DataFrame, value: str, group_cols: Sequence[str]) -> DataFrame:
@@ -72,29 +62,20 @@ def _present(df: DataFrame, value: str, group_cols: Sequence[str]) -> DataFrame:
     return out
 
 
-def _attach_plan(base: DataFrame, group_cols: Sequence[str], gkeys: list, arrays: dict) -> DataFrame:
-    """Attach per-group plan arrays to every row: inline literals without groups,
-    otherwise an equi-join with a one-row-per-group table (size checked by MAX_GROUPS)."""
-    spark = base.sparkSession
-    if not group_cols:
-        cols = {name: F.array(*[F.lit(x).cast(t) for x in vals[0]]) for name, (t, vals) in arrays.items()}
-        return base.withColumn("_gi", F.lit(0)).withColumns(cols)
-    types = dict(base.dtypes)
-    schema = ", ".join([f"_g{i} {types[c]}" for i, c in enumerate(group_cols)] + ["_gi int"]
-                       + [f"{name} array<{t}>" for name, (t, _) in arrays.items()])
-    data = [(*gkeys[gi], gi, *[list(vals[gi]) for (_, vals) in arrays.values()]) for gi in range(len(gkeys))]
-    plan = literal_frame(spark, data, schema)
-    cond = [base[c].eqNullSafe(plan[f"_g{i}"]) for i, c in enumerate(group_cols)]
-    return base.join(F.broadcast(plan), cond).drop(*[f"_g{i}" for i in range(len(group_cols))])
+def _with_brackets(base: DataFrame, brackets: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Give each row the size and the brackets of its group."""
+    known = brackets.limit(BROADCAST_GROUPS + 1).collect()
+    if len(known) <= BROADCAST_GROUPS:
+        schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in brackets.schema.fields)
+        brackets = F.broadcast(literal_frame(base.sparkSession, [tuple(r) for r in known], schema))
+    same = F.lit(True)
+    for i, key in enumerate(keys):
+        same = same & base[key].eqNullSafe(brackets[f"_g{i}"])
+    return base.join(brackets, same).drop(*[f"_g{i}" for i in range(len(keys))])
 
 
-def order_statistics(
-    df: DataFrame,
-    value: str,
-    targets: Sequence[Target],
-    group_cols: Sequence[str] = (),
-    accuracy: int = DEFAULT_ACCURACY,
-) -> DataFrame:
+def order_statistics(df: DataFrame, value: str, targets: Sequence[Target], group_cols: Sequence[str] = (),
+                     accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
     """Exact order statistics of ``value`` per group (NULL and NaN skipped).
 
     Returns one row per group with the group columns, ``n`` (present values)
@@ -102,160 +83,39 @@ def order_statistics(
     absent; with no group columns the single row has n = 0 and NULL targets
     when nothing is present.
     """
-    spark = df.sparkSession
-    group_cols = list(group_cols)
-    base = _present(df, value, group_cols)
-    eps = 1.0 / accuracy
-    nt, nw = len(targets), len(_WIDTHS)
-
-    probs: list[float] = []
-    for t in targets:
-        for w in _WIDTHS:
-            d = min(w * eps, 1.0)
-            probs += [max(t.approx_prob - d, 0.0), min(t.approx_prob + d, 1.0)]
-
-    # Scan 1: sizes and approximate brackets per group (bounded result).
-    stats = base.groupBy(*group_cols).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.percentile_approx("_v", probs, accuracy).alias("_qa"),
-    ).where(F.col("_n") > 0)
-    stat_rows = stats.limit(MAX_GROUPS + 1).collect()
-    if len(stat_rows) > MAX_GROUPS:
-        raise ValueError(f"more than {MAX_GROUPS} groups; use approx_percentiles")
-    if not stat_rows:
-        if group_cols:
-            out = df.select(*group_cols).limit(0).withColumn("n", F.lit(0).cast("bigint"))
-            return out.select(*group_cols, "n", *[F.lit(None).cast("double").alias(t.name) for t in targets])
-        return spark.range(1).select(F.lit(0).cast("bigint").alias("n"),
-                                     *[F.lit(None).cast("double").alias(t.name) for t in targets])
-
-    gkeys = [tuple(row[c] for c in group_cols) for row in stat_rows]
-    ranks = []  # per group: list of (r, r2, frac) per target
-    lows, highs = [], []
-    for row in stat_rows:
-        n, qa = row["_n"], row["_qa"]
-        rr = []
-        for t in targets:
-            h = t.position(n)
-            r = int(math.floor(h))
-            rr.append((r, min(r + 1, n - 1), h - r))
-        ranks.append(rr)
-        lows.append([float(qa[2 * k]) for k in range(nt * nw)])
-        highs.append([float(qa[2 * k + 1]) for k in range(nt * nw)])
-
-    # Scan 2: exact counts below / at-or-below every candidate bracket, per group.
-    with_cands = _attach_plan(base, group_cols, gkeys, {"_A": ("double", lows), "_B": ("double", highs)})
-    count_cols = []
-    for k in range(nt * nw):
-        count_cols.append(F.count_if(F.col("_v") < F.col("_A")[k]).alias(f"_lt{k}"))
-        count_cols.append(F.count_if(F.col("_v") <= F.col("_B")[k]).alias(f"_le{k}"))
-    # The tightest bracket spans at most ~8 n / accuracy ranks (sketch guarantee),
-    # so its inner values can be gathered right away when that bound is small.
-    fast = max(row["_n"] for row in stat_rows) * 10 * _WIDTHS[0] * eps / 3 <= FAST_SLICE_LIMIT
-    if fast:
-        v = F.col("_v")
-        for ti in range(nt):
-            k = ti * nw
-            a, b = F.col("_A")[k], F.col("_B")[k]
-            count_cols.append(F.count_if(v == a).alias(f"_ea{ti}"))
-            count_cols.append(F.count_if(v == b).alias(f"_eb{ti}"))
-            count_cols.append(F.collect_list(F.when((v > a) & (v < b), v)).alias(f"_in{ti}"))
-    counts = {c["_gi"]: c for c in with_cands.groupBy("_gi").agg(*count_cols).collect()}
-
-    if fast:
-        done = _walk_fast(stat_rows, counts, ranks, lows, highs, nt, nw)
-        if done is not None:
-            types = dict(df.dtypes)
-            schema = ", ".join([f"{c} {types[c]}" for c in group_cols] + ["n bigint"]
-                               + [f"{t.name} double" for t in targets])
-            return literal_frame(spark, [(*gkeys[gi], int(stat_rows[gi]["_n"]), *done[gi])
-                                         for gi in range(len(stat_rows))], schema)
-
-    ca, cb, plan_rows = [], [], []
-    for gi in range(len(stat_rows)):
-        ga, gb = [], []
-        for ti in range(nt):
-            r, r2, frac = ranks[gi][ti]
-            pick = (float("-inf"), float("inf"), 0)  # fallback: the whole group
-            for wi in range(nw):
-                k = ti * nw + wi
-                lt, le = counts[gi][f"_lt{k}"], counts[gi][f"_le{k}"]
-                if lt <= r and le >= r2 + 1:
-                    pick = (lows[gi][k], highs[gi][k], lt)
-                    break
-            ga.append(pick[0])
-            gb.append(pick[1])
-            plan_rows.append((gi, ti, int(pick[2]), r, r2, float(frac)))
-        ca.append(ga)
-        cb.append(gb)
-
-    # Scan 3: only values inside a chosen bracket, tagged with the targets they serve.
-    sliced = _attach_plan(base, group_cols, gkeys, {"_CA": ("double", ca), "_CB": ("double", cb)})
-    hit = F.filter(F.sequence(F.lit(0), F.lit(nt - 1)),
-                   lambda i: (F.col("_v") >= F.col("_CA")[i]) & (F.col("_v") <= F.col("_CB")[i]))
-    sliced = sliced.where(F.size(hit) > 0).select("_gi", F.explode(hit).alias("_ti"), "_v")
-    per_value = sliced.groupBy("_gi", "_ti", "_v").agg(F.count(F.lit(1)).alias("_c"))
-    plan = literal_frame(spark, plan_rows, "_gi int, _ti int, _lt bigint, _r bigint, _r2 bigint, _f double")
-    per_value = per_value.join(F.broadcast(plan), ["_gi", "_ti"])
-    w = Window.partitionBy("_gi", "_ti").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    walked = per_value.withColumn("_cum", F.col("_lt") + F.sum("_c").over(w))
-    picked = walked.groupBy("_gi", "_ti").agg(
-        F.min(F.when(F.col("_cum") > F.col("_r"), F.col("_v"))).alias("_x1"),
-        F.min(F.when(F.col("_cum") > F.col("_r2"), F.col("_v"))).alias("_x2"),
-        F.first("_f").alias("_f"),
-    )
-    x1 = F.col("_x1").cast("double")
-    x2 = F.col("_x2").cast("double")
-    picked = picked.withColumn("_q", F.when(F.col("_f") == 0, x1).otherwise(x1 + (x2 - x1) * F.col("_f")))
-    wide = picked.groupBy("_gi").agg(
-        *[F.max(F.when(F.col("_ti") == ti, F.col("_q"))).alias(t.name) for ti, t in enumerate(targets)]
-    )
-    types = dict(df.dtypes)
-    schema = ", ".join([f"_g{i} {types[c]}" for i, c in enumerate(group_cols)] + ["_gi int", "n bigint"])
-    sizes = literal_frame(spark, [(*gkeys[gi], gi, int(row["_n"])) for gi, row in enumerate(stat_rows)], schema)
-    out = sizes.join(wide, "_gi")
-    return out.select(*[F.col(f"_g{i}").alias(c) for i, c in enumerate(group_cols)], "n",
-                      *[F.col(t.name) for t in targets])
-
-
-def _walk_fast(stat_rows, counts, ranks, lows, highs, nt, nw):
-    """Values at the target ranks from the gathered tightest brackets, or None when
-    any bracket fails its exact-count check (then the third scan is used)."""
-    out = []
-    for gi in range(len(stat_rows)):
-        c = counts[gi]
-        vals = []
-        for ti in range(nt):
-            r, r2, frac = ranks[gi][ti]
-            k = ti * nw
-            lt, le = c[f"_lt{k}"], c[f"_le{k}"]
-            if not (lt <= r and le >= r2 + 1):
-                return None
-            a, b = lows[gi][k], highs[gi][k]
-            seq = [(a, c[f"_ea{ti}"])] + [(x, 1) for x in sorted(c[f"_in{ti}"])]
-            if b != a:
-                seq.append((b, c[f"_eb{ti}"]))
-            cum, x1, x2 = lt, None, None
-            for x, cnt in seq:
-                cum += cnt
-                if x1 is None and cum > r:
-                    x1 = x
-                if cum > r2:
-                    x2 = x
-                    break
-            if x1 is None or x2 is None:
-                return None
-            x1, x2 = float(x1), float(x2)
-            vals.append(x1 if frac == 0 else x1 + (x2 - x1) * frac)
-        out.append(vals)
-    return out
+    keys = list(group_cols)
+    base = _present(df, value, keys)
+    ends = [min(max(t.approx_prob + side * WIDTH / accuracy, 0.0), 1.0) for t in targets for side in (-1, 1)]
+    sketched = base.groupBy(*[F.col(c).alias(f"_g{i}") for i, c in enumerate(keys)]).agg(
+        F.count(F.lit(1)).alias("_n"), F.percentile_approx(F.col("_v").cast("double"), ends, accuracy).alias("_ends"))
+    whole = F.col("_n") <= accuracy
+    sketched = sketched.select(*[f"_g{i}" for i in range(len(keys))], "_n", *[
+        F.when(~whole, F.col("_ends")[2 * i + side]).alias(f"_{name}{i}")
+        for i in range(len(targets)) for side, name in enumerate(("low", "high"))])
+
+    # One entry per target whose bracket the value reaches; all values below a bracket share the entry NULL.
+    v = F.col("_v").cast("double")
+    entries = F.array(*[F.when(F.coalesce(v <= F.col(f"_high{i}"), F.lit(True)), F.struct(
+        F.lit(i).alias("target"), F.when(F.coalesce(v >= F.col(f"_low{i}"), F.lit(True)), v).alias("x"))) for i in range(len(targets))])
+    sliced = (_with_brackets(base, sketched, keys).select(*keys, "_n", F.explode(F.filter(entries, lambda e: e.isNotNull())).alias("_e"))
+              .groupBy(*keys, "_n", "_e.target", "_e.x").agg(F.count(F.lit(1)).alias("_c")))
+    upto = Window.partitionBy(*keys, "target").orderBy(F.col("x").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    walked = sliced.withColumn("_cum", F.sum("_c").over(upto))
+    columns = []
+    for i, t in enumerate(targets):
+        at = t.position(F.col("_n"))
+        mine = F.col("target") == i
+        lower = F.min(F.when(mine & (F.col("_cum") > F.floor(at)), F.col("x")))
+        upper = F.min(F.when(mine & (F.col("_cum") > F.ceil(at)), F.col("x")))
+        share = F.max(at - F.floor(at))
+        columns.append(F.when(share == 0, lower).otherwise(lower + (upper - lower) * share).alias(t.name))
+    return walked.groupBy(*keys).agg(F.coalesce(F.max("_n"), F.lit(0)).alias("n"), *columns)
 
 
 def exact_percentiles(df: DataFrame, value: str, probs: dict[str, float],
                       group_cols: Sequence[str] = (), accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
     """Percentiles by linear interpolation at p * (n - 1), per group."""
-    return order_statistics(df, value, [percentile_target(k, p) for k, p in probs.items()],
-                            group_cols, accuracy)
+    return order_statistics(df, value, [percentile_target(k, p) for k, p in probs.items()], group_cols, accuracy)
 
 
 def approx_percentiles(df: DataFrame, value: str, probs: dict[str, float],

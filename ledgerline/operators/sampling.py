@@ -2,7 +2,7 @@
 
 Every row gets a 53-bit hash of (seed, row identity); the rows with the k
 smallest hashes are chosen. The threshold hash is an exact order statistic
-computed with the bounded three-scan method, so no task ever sorts the whole
+computed from bounded slices, so no task ever sorts the whole
 table and the choice does not depend on how Spark partitions the rows. Ties
 on the threshold (hash collisions) are resolved by the row identity.
 """
@@ -14,10 +14,9 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.operators.quantiles import Target, order_statistics
+from ledgerline.operators.quantiles import order_statistics, rank_target
 
 _HASH_BITS = (1 << 53) - 1
-MAX_TIES = 10_000
 
 
 def row_hash(seed: int, identity: Column) -> Column:
@@ -25,35 +24,17 @@ def row_hash(seed: int, identity: Column) -> Column:
     return F.xxhash64(F.lit(seed), identity).bitwiseAND(F.lit(_HASH_BITS)).cast("double")
 
 
-def _flag_smallest(df: DataFrame, identity: str, seed: int, k_of_n, approx_prob: float,
-                   flag: str) -> DataFrame:
-    h = row_hash(seed, F.col(identity))
-    hashed = df.withColumn("_h", h)
-    target = Target("t", approx_prob, lambda n: float(k_of_n(n) - 1))
-    stat = order_statistics(hashed, "_h", [target]).first()
-    n = int(stat["n"])
-    if n == 0:
-        k_of_n(0)
-    k = k_of_n(n) if n else 0
-    if k <= 0:
-        return hashed.withColumn(flag, F.lit(False)).drop("_h")
-    if k >= n:
-        return hashed.withColumn(flag, F.lit(True)).drop("_h")
-    t = float(stat["t"])
-    below = hashed.where(F.col("_h") < F.lit(t)).count()
-    ties = [r[0] for r in hashed.where(F.col("_h") == F.lit(t)).select(identity).limit(MAX_TIES + 1).collect()]
-    if len(ties) > MAX_TIES:
-        raise ValueError("too many rows share one hash; the identity column is not unique")
-    chosen = sorted(ties, key=lambda x: tuple(x))[: k - below]
-    names = df.schema[identity].dataType.fieldNames()
-    tie_cond = F.lit(False)
-    for key in chosen:
-        same = F.lit(True)
-        for name, x in zip(names, key):
-            same = same & (F.col(identity)[name] == F.lit(x))
-        tie_cond = tie_cond | same
-    picked = (F.col("_h") < F.lit(t)) | ((F.col("_h") == F.lit(t)) & tie_cond)
-    return hashed.withColumn(flag, picked).drop("_h")
+def _flag_smallest(df: DataFrame, identity: str, seed: int, k: int, n: int, flag: str) -> DataFrame:
+    """Flag the ``k`` of ``n`` rows with the smallest hashes; ``identity`` is unique."""
+    if k <= 0 or k >= n:
+        return df.withColumn(flag, F.lit(k > 0))
+    hashed = df.withColumn("_h", row_hash(seed, F.col(identity)))
+    t = F.lit(order_statistics(hashed, "_h", [rank_target("t", k, k / n)]).first()["t"])
+    below = hashed.where(F.col("_h") < t).count()
+    last = (hashed.where(F.col("_h") == t).select(identity).orderBy(identity).limit(k - below)
+            .agg(F.max(identity).alias("last")).first()["last"])
+    last = F.struct(*[F.lit(x).alias(name) for name, x in last.asDict().items()])
+    return hashed.withColumn(flag, (F.col("_h") < t) | ((F.col("_h") == t) & (F.col(identity) <= last))).drop("_h")
 
 
 def exact_split(df: DataFrame, identity: str, test_share: float = 0.2, seed: int = 42,
@@ -61,13 +42,10 @@ def exact_split(df: DataFrame, identity: str, test_share: float = 0.2, seed: int
     """Add ``flag``: exactly ceil(test_share * n) rows are True, chosen by seeded hash."""
     if not 0.05 <= test_share <= 0.5:
         raise ValueError("test_share must lie between 0.05 and 0.5")
-
-    def test_rows(n: int) -> int:
-        if n < min_rows:
-            raise ValueError(f"need at least {min_rows} rows to split, got {n}")
-        return math.ceil(test_share * n)
-
-    return _flag_smallest(df, identity, seed, test_rows, test_share, flag)
+    n = df.count()
+    if n < min_rows:
+        raise ValueError(f"need at least {min_rows} rows to split, got {n}")
+    return _flag_smallest(df, identity, seed, math.ceil(test_share * n), n, flag)
 
 
 def seeded_sample(df: DataFrame, identity: str, n: int = 50_000, seed: int = 42) -> DataFrame:
@@ -77,5 +55,5 @@ def seeded_sample(df: DataFrame, identity: str, n: int = 50_000, seed: int = 42)
     rows = df.count()
     if n >= rows:
         return df
-    flagged = _flag_smallest(df, identity, seed, lambda total: min(n, total), n / rows, "_take")
+    flagged = _flag_smallest(df, identity, seed, n, rows, "_take")
     return flagged.where(F.col("_take")).drop("_take")

@@ -179,7 +179,7 @@ def kde(df: DataFrame, value: str = "amount", points: int = 200, bins: int = 50)
 def box_stats(df: DataFrame, group_col: str, value: str = "amount", factor: float = 1.5) -> DataFrame:
     """Per-group quartiles, whiskers at the furthest values inside 1.5 IQR, and outlier counts.
 
-    NULL groups are dropped. Quartiles are exact (bounded three-scan method);
+    NULL groups are dropped. Quartiles are exact;
     the whiskers need one more grouped aggregate against the per-group fences.
     """
     v = F.col(value)
@@ -188,13 +188,11 @@ def box_stats(df: DataFrame, group_col: str, value: str = "amount", factor: floa
     r = F.col("q3") - F.col("q1")
     fences = q.select(group_col, "n", "q1", "median", "q3",
                       (F.col("q1") - factor * r).alias("_lo"), (F.col("q3") + factor * r).alias("_hi"))
-    j = clean.select(group_col, v.alias("_v")).join(F.broadcast(fences), group_col)
-    wh = j.groupBy(group_col).agg(
+    j = clean.select(group_col, v.alias("_v")).join(fences, group_col)
+    return j.groupBy(group_col, "n", "q1", "median", "q3").agg(
         F.min(F.when(F.col("_v") >= F.col("_lo"), F.col("_v"))).alias("whisker_low"),
         F.max(F.when(F.col("_v") <= F.col("_hi"), F.col("_v"))).alias("whisker_high"),
         F.count_if((F.col("_v") < F.col("_lo")) | (F.col("_v") > F.col("_hi"))).alias("outliers"))
-    return fences.join(wh, group_col).select(group_col, "n", "q1", "median", "q3",
-                                             "whisker_low", "whisker_high", "outliers")
 
 
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:

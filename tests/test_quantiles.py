@@ -46,16 +46,18 @@ def test_approx_within_rank_error(spark):
     assert abs(row["m"] - 5000) <= 0.01 * 10_000
 
 
-def test_three_scan_path_matches_numpy(spark, monkeypatch):
+@pytest.mark.parametrize("broadcast_groups", [1, 1000])
+def test_groups_match_numpy_by_either_join(spark, monkeypatch, broadcast_groups):
     import ledgerline.operators.quantiles as q
 
-    monkeypatch.setattr(q, "FAST_SLICE_LIMIT", 0)
+    monkeypatch.setattr(q, "BROADCAST_GROUPS", broadcast_groups)
     rng = np.random.default_rng(11)
-    vals = list(rng.normal(0, 10, 2000).round(1)) + [5.0] * 700 + [None]
-    groups = ["a" if i % 3 else "b" for i in range(len(vals))]
+    vals = list(rng.normal(0, 10, 2000).round(1)) + [5.0] * 700 + [None, float("inf"), float("-inf")]
+    groups = ["a" if i % 3 else None for i in range(len(vals))]
     out = {r["g"]: r for r in q.exact_percentiles(_frame(spark, vals, groups), "v", {"q1": 0.25, "q3": 0.75},
                                                   ["g"], accuracy=100).collect()}
-    for g in ("a", "b"):
+    for g in ("a", None):
         present = np.array([v for v, k in zip(vals, groups) if k == g and v is not None])
+        assert out[g]["n"] == len(present)
         assert out[g]["q1"] == pytest.approx(np.percentile(present, 25), abs=1e-9)
         assert out[g]["q3"] == pytest.approx(np.percentile(present, 75), abs=1e-9)
