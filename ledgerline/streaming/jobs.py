@@ -11,10 +11,13 @@ from ledgerline.session import fresh_dir
 from ledgerline.sources.feed import explode_records, typed_record_columns, validate_feed
 from ledgerline.sources.orders import ORDER_COLUMNS, typed_orders
 from ledgerline.sources.uploads import ENTRY_COLUMNS, parse_uploads
-from ledgerline.streaming.tables import (batch_folder, latest_version, read_batches, read_version, table_stream,
-                                         write_version)
+from ledgerline.streaming.tables import (BucketedTable, batch_folder, bucket_of, latest_version, read_version, table_stream,
+                                         touched_buckets, write_version)
 from ledgerline.tables import read_table
 
+#: Buckets of the tables that batches update in place. More of them suit larger tables.
+BUCKETS = 64
+
 RECORD_COLUMNS = ("doc_id", "position", "region", "amount", "month", "category")
 
 
@@ -119,25 +122,21 @@ def orders_latest_upsert(spark: SparkSession, base_dir: str, work_dir: str | Non
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Current state per order_id, the latest loaded_at winning, merged batch by batch.
 
-    State version n is (version before n) merged with batch n; a replayed
-    batch recomputes the same version from the same inputs.
+    A batch reads and rewrites only the buckets of order_id that it touches.
     """
     root = _dirs(spark, "orders_upsert", work_dir)
-    target = f"{root}/target"
     raw = table_stream(spark, base_dir, "retail_orders", max_files_per_trigger).select(*ORDER_COLUMNS)
+    target = BucketedTable(spark, f"{root}/target", "order_id", raw.schema, BUCKETS)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        prev = latest_version(spark, target, before=batch_id)
-        current = read_version(spark, target, prev) if prev is not None else None
-        write_version(merge_latest(current, batch, "order_id", "loaded_at"), target, batch_id)
+        touched = touched_buckets(batch, "order_id", BUCKETS)
+        current = target.read(touched, before=batch_id)
+        target.write(merge_latest(current, batch, "order_id", "loaded_at"), touched, batch_id)
 
     q = (raw.writeStream.foreachBatch(merge).option("checkpointLocation", f"{root}/_checkpoints/upsert")
          .trigger(availableNow=True).start())
     _run(q)
-    v = latest_version(spark, target)
-    if v is None:
-        return raw.sparkSession.read.parquet(f"{base_dir.rstrip('/')}/retail_orders.parquet").limit(0)
-    return read_version(spark, target, v).select(*ORDER_COLUMNS)
+    return target.read()
 
 
 REPLY_SCHEMA = ("response_id bigint, run_id bigint, city_id bigint, endpoint string, request_url string, "
@@ -150,34 +149,26 @@ def weather_stream_enrichment(spark: SparkSession, base_dir: str, work_dir: str
                               max_files_per_trigger: int | None = None) -> DataFrame:
     """Enrich runs as replies arrive; a run's records appear once all its cities succeed.
 
-    Replies are appended per batch id (overwritten on replay). Each batch
-    re-derives only the runs it touched, from all of their replies so far,
-    and replaces those runs in a new version of the output.
+    Replies are kept per batch id (overwritten on replay) in buckets of run_id.
+    Each batch derives the buckets it touches again, from all of their replies
+    so far, and leaves the others as they are.
     """
     root = _dirs(spark, "weather_stream", work_dir)
-    replies_root, out_root = f"{root}/replies", f"{root}/records"
+    replies_root = f"{root}/replies"
+    records = BucketedTable(spark, f"{root}/records", "run_id", ENRICHED_SCHEMA, BUCKETS)
     cities = read_table(spark, base_dir, "cities")
     zones = read_table(spark, base_dir, "zone_countries")
     stream = table_stream(spark, base_dir, "api_responses", max_files_per_trigger)
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(batch_folder(replies_root, batch_id))
-        all_replies = read_batches(spark, replies_root, REPLY_SCHEMA)
-        touched = batch.select("run_id").distinct()
-        replies = all_replies.join(touched, "run_id", "left_semi")
-        fresh = enrichment_records(city_verdicts(replies, cities, zones))
-        prev = latest_version(spark, out_root, before=batch_id)
-        if prev is None:
-            merged = fresh
-        else:
-            kept = read_version(spark, out_root, prev).join(touched, "run_id", "left_anti")
-            merged = kept.unionByName(fresh)
-        write_version(merged, out_root, batch_id)
+        touched = touched_buckets(batch, "run_id", BUCKETS)
+        (batch.withColumn("bucket", bucket_of("run_id", BUCKETS)).repartition("bucket")
+         .write.partitionBy("bucket").mode("overwrite").parquet(batch_folder(replies_root, batch_id)))
+        replies = (spark.read.schema(f"{REPLY_SCHEMA}, batch_id bigint, bucket int").parquet(replies_root)
+                   .where(F.col("bucket").isin(touched)).drop("batch_id", "bucket"))
+        records.write(enrichment_records(city_verdicts(replies, cities, zones)), touched, batch_id)
 
     q = (stream.writeStream.foreachBatch(step).option("checkpointLocation", f"{root}/_checkpoints/replies")
          .trigger(availableNow=True).start())
     _run(q)
-    v = latest_version(spark, out_root)
-    if v is None:
-        return spark.createDataFrame([], ENRICHED_SCHEMA)
-    return read_version(spark, out_root, v)
+    return records.read()
