@@ -2,10 +2,11 @@
 
 Preprocessing statistics (medians, moments, modes, category levels) are
 computed with Spark aggregates over the training rows only, then frozen into
-a ``SQLTransformer`` stage as literals, so they are saved and reloaded with
-the model as one artifact. Model fitting is MLlib: ridge uses the
-normal-equation solver (one distributed pass builds the Gram matrix), and the
-tree ensemble is MLlib's random forest.
+the pipeline's first stages, so they are saved and reloaded with the model as
+one artifact. Category levels become sparse indicators. Model fitting is
+MLlib: ridge solves the normal equations (one distributed pass builds the Gram
+matrix) or, with more than 4,096 features, iterates; the tree ensemble is
+MLlib's random forest.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from dataclasses import dataclass, field
 from typing import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexerModel, VectorAssembler
 from pyspark.ml.regression import LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,8 +24,6 @@ from pyspark.sql import functions as F
 from ledgerline.operators.quantiles import exact_percentiles
 from ledgerline.tables import literal_frame
 
-MAX_LEVELS = 10_000
-
 
 @dataclass
 class Preprocessing:
@@ -74,43 +73,47 @@ def fit_preprocessing(train: DataFrame, numeric: Sequence[str], categorical: Seq
                 p.means[c] = float(m[f"m{i}"])
                 s = float(m[f"s{i}"] or 0.0)
                 p.stds[c] = s if s > 0 else 1.0
-    for c in categorical:
-        col = F.col(_quote(c))
-        if fill_mode == "mode":
-            fill = train.agg(F.mode(col, deterministic=True).alias("m")).first()["m"]
-        else:
-            fill = constant
-        p.fills[c] = fill
-        levels = [r[0] for r in train.select(F.coalesce(col, F.lit(fill)).alias("v")).distinct()
-                  .limit(MAX_LEVELS + 1).collect()]
-        if len(levels) > MAX_LEVELS:
-            raise ValueError(f"more than {MAX_LEVELS} levels in {c!r}")
-        p.levels[c] = sorted(x for x in levels if x is not None)
+    if categorical:
+        entries = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(_quote(c)).cast("string").alias("level")) for c in categorical])
+        counts = {c: {} for c in categorical}
+        for r in train.select(F.inline(entries)).groupBy("feature", "level").count().collect():
+            counts[r["feature"]][r["level"]] = r["count"]
+        for c, of_level in counts.items():
+            present = sorted(lv for lv in of_level if lv is not None)
+            p.fills[c] = max(present, key=of_level.get, default=None) if fill_mode == "mode" else constant
+            filled = {p.fills[c]} - {None} if None in of_level else set()
+            p.levels[c] = sorted(filled.union(present))
     return p
 
 
-def preprocessing_sql(p: Preprocessing) -> tuple[str, list[str]]:
-    """SELECT statement applying the frozen statistics; returns it with the feature column names."""
-    exprs, names = [], []
-    for i, c in enumerate(p.numeric):
+def preprocessing_sql(p: Preprocessing) -> tuple[str, list[str], list[str]]:
+    """SELECT statement that fills and scales; returns it with its numeric and its category columns.
+
+    Category values get a leading '=', as the indexer takes no empty names.
+    """
+    numeric, categories = [], []
+    for c in p.numeric:
         e = f"COALESCE(CAST({_quote(c)} AS DOUBLE), CAST({p.medians[c]!r} AS DOUBLE))"
-        if p.scale:
-            e = f"({e} - CAST({p.means[c]!r} AS DOUBLE)) / CAST({p.stds[c]!r} AS DOUBLE)"
-        exprs.append(f"{e} AS _f{i}")
-        names.append(f"_f{i}")
-    k = len(names)
+        numeric.append(f"({e} - CAST({p.means[c]!r} AS DOUBLE)) / CAST({p.stds[c]!r} AS DOUBLE)" if p.scale else e)
     for c in p.categorical:
-        filled = f"COALESCE({_quote(c)}, {_sql_text(p.fills[c])})" if p.fills[c] is not None else _quote(c)
-        for lv in p.levels[c]:
-            exprs.append(f"CASE WHEN {filled} = {_sql_text(lv)} THEN 1.0 ELSE 0.0 END AS _f{k}")
-            names.append(f"_f{k}")
-            k += 1
-    return "SELECT *, " + ", ".join(exprs) + " FROM __THIS__", names
+        if p.levels[c]:
+            categories.append(f"CONCAT('=', COALESCE({_quote(c)}, {_sql_text(p.fills[c])}))")
+    named = [f"{e} AS _f{i}" for i, e in enumerate(numeric)] + [f"{e} AS _c{i}" for i, e in enumerate(categories)]
+    return ("SELECT *, " + ", ".join(named) + " FROM __THIS__",
+            [f"_f{i}" for i in range(len(numeric))], [f"_c{i}" for i in range(len(categories))])
 
 
 def preprocessing_stages(p: Preprocessing, features: str = "features") -> list:
-    sql, names = preprocessing_sql(p)
-    return [SQLTransformer(statement=sql), VectorAssembler(inputCols=names, outputCol=features)]
+    """Fill and scale, then one sparse indicator per training level; other levels give zeros only."""
+    sql, numeric, categories = preprocessing_sql(p)
+    stages, indicators = [SQLTransformer(statement=sql)], [f"{c}_indicators" for c in categories]
+    if categories:
+        indexes = [f"{c}_index" for c in categories]
+        labels = [[f"={lv}" for lv in p.levels[c]] for c in p.categorical if p.levels[c]]
+        # Unknown levels take the index after the last one, which the encoder drops.
+        stages += [StringIndexerModel.from_labels(*x, handleInvalid="keep") for x in zip(labels, categories, indexes)]
+        stages.append(OneHotEncoder(inputCols=indexes, outputCols=indicators, dropLast=True))
+    return [*stages, VectorAssembler(inputCols=numeric + indicators, outputCol=features)]
 
 
 def preprocessing_report(p: Preprocessing, spark) -> DataFrame:
@@ -141,7 +144,7 @@ def fit_ridge(train: DataFrame, label: str, p: Preprocessing, alpha: float = 1.0
     reg = alpha * sy / n if n and sy > 0 else 0.0
     lr = LinearRegression(featuresCol="features", labelCol=label, predictionCol="prediction",
                           regParam=reg, elasticNetParam=0.0, standardization=False, fitIntercept=True,
-                          solver="normal")
+                          solver="auto")
     return Pipeline(stages=[*preprocessing_stages(p), lr]).fit(train)
 
 
@@ -151,7 +154,7 @@ def ridge_terms(model: PipelineModel, p: Preprocessing, spark) -> DataFrame:
     return literal_frame(spark, rows, "term string, coefficient double")
 
 
-def fit_forest(train: DataFrame, label: str, p: Preprocessing, num_trees: int = 50, max_depth: int = 10,
+def fit_forest(train: DataFrame, label: str, p: Preprocessing, num_trees: int = 50, max_depth: int = 18,
                min_rows_per_leaf: int = 2, seed: int = 42) -> PipelineModel:
     """Randomised tree ensemble (bootstrap random forest over all features)."""
     rf = RandomForestRegressor(featuresCol="features", labelCol=label, predictionCol="prediction",
@@ -174,10 +177,10 @@ def regression_metrics(scored: DataFrame, label: str, prediction: str = "predict
             "rmse": math.sqrt(sse / n)}
 
 
-def compare_predictions(a: DataFrame, b: DataFrame, key: str, rtol: float = 1e-10) -> dict:
-    """Join two scorings on ``key``: rows, largest absolute difference, and equality within rtol."""
-    j = a.select(key, F.col("prediction").alias("_pa")).join(b.select(key, F.col("prediction").alias("_pb")), key)
-    d = F.abs(F.col("_pa") - F.col("_pb"))
-    r = j.agg(F.count(F.lit(1)).alias("n"), F.max(d).alias("mx"),
-              F.count_if(d > F.lit(rtol) * F.abs(F.col("_pb"))).alias("bad")).first()
+def compare_predictions(first: PipelineModel, second: PipelineModel, rows: DataFrame, rtol: float = 1e-10) -> dict:
+    """Score each row with both models: rows, largest absolute difference, and equality within rtol."""
+    once = first.transform(rows).select(*[F.col(_quote(c)) for c in rows.columns], F.col("prediction").alias("_first"))
+    difference = F.abs(F.col("_first") - F.col("prediction"))
+    r = second.transform(once).agg(F.count(F.lit(1)).alias("n"), F.max(difference).alias("mx"),
+                                   F.count_if(difference > F.lit(rtol) * F.abs("prediction")).alias("bad")).first()
     return {"rows": int(r["n"]), "max_abs_diff": float(r["mx"] or 0.0), "equal": int(r["bad"]) == 0}

@@ -34,9 +34,13 @@ def iqr_fences(df: DataFrame, value: str = "amount", factor: float = FENCE_FACTO
     result that reaches the driver.
     """
     row = exact_percentiles(df, value, {"q1": 0.25, "q3": 0.75}, accuracy=accuracy).first()
-    if row is None or row["n"] == 0 or row["q1"] is None:
-        raise ValueError(f"no numeric values in column {value!r}")
-    q1, q3 = float(row["q1"]), float(row["q3"])
+    return fences_from(row and row["q1"], row and row["q3"], factor)
+
+
+def fences_from(q1: float | None, q3: float | None, factor: float = FENCE_FACTOR) -> Fences:
+    """The fences around known quartiles, with the same failures."""
+    if q1 is None or q3 is None:
+        raise ValueError("no numeric values to fence")
     iqr = q3 - q1
     if iqr <= 0:
         raise ValueError(f"IQR must be positive, got {iqr}")

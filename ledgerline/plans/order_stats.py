@@ -139,7 +139,7 @@ def ridge_model_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
     """Score the test rows with the in-memory and the reloaded model; fail on any difference."""
     m = AmountModel(spark, base_dir)
     loaded = PipelineModel.load(m.save())
-    cmp = compare_predictions(m.model.transform(m.test), loaded.transform(m.test), "_row_key")
+    cmp = compare_predictions(m.model, loaded, m.test)
     if not cmp["equal"]:
         raise AssertionError(f"reloaded model predicts differently: {cmp}")
     return literal_frame(spark, [(cmp["rows"], cmp["max_abs_diff"], cmp["equal"])],
@@ -177,7 +177,7 @@ def order_stats_model_report(spark: SparkSession, base_dir: str) -> DataFrame:
     model = fit_ridge(train, LABEL, prep)
     path = fresh_dir(spark, "amount_model")
     model.write().overwrite().save(path)
-    cmp = compare_predictions(model.transform(test), PipelineModel.load(path).transform(test), "_row_key")
+    cmp = compare_predictions(model, PipelineModel.load(path), test)
     if not cmp["equal"]:
         raise AssertionError("reloaded model predicts differently")
     met = regression_metrics(model.transform(test), LABEL)

@@ -18,14 +18,14 @@ from ledgerline.tables import literal_frame
 from ledgerline.functions.dates import month_label, parse_order_day
 from ledgerline.operators.aggregate import (crosstab_long, group_summary, range_group_summary, sort_aggregated,
                                             summary_order)
-from ledgerline.operators.outliers import Fences, fences_frame, iqr_audit, iqr_fences, iqr_filter
+from ledgerline.operators.outliers import Fences, fences_frame, fences_from, iqr_audit, iqr_fences, iqr_filter
 from ledgerline.operators.profile import column_profile, duplicate_count, negative_zero_counts, numeric_describe
 from ledgerline.operators.quantiles import approx_percentiles
 from ledgerline.operators.reconcile import assert_all_match, reconcile
 from ledgerline.operators.sampling import seeded_sample
 from ledgerline.session import fresh_dir
 from ledgerline.sources.orders import NUMERIC_COLUMNS, ORDER_COLUMNS, read_orders, typed_orders
-from ledgerline.sources.sinks import format_decimals, write_csv, write_parquet
+from ledgerline.sources.sinks import format_decimals, write_csv, write_json, write_parquet
 
 GROUP_KEYS = ("region", "category")
 HEAD_ROWS = 15
@@ -132,21 +132,28 @@ def clean_group_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """The clean-and-aggregate workflow.
 
     Profiles the raw table (schema, missing counts, numeric description),
-    computes the fences, accounts for every row, summarises the kept rows by
-    region and category, reconciles the result with the bound-parameter range
-    form, and writes the summary as headed CSV with two decimals.
+    takes the fences from the described quartiles, accounts for every row,
+    summarises the kept rows by region and category, and reconciles the result
+    with the bound-parameter range form. One new folder receives the profile,
+    description and accounting as JSON and the summary as headed CSV with two decimals.
     """
-    raw = read_orders(spark, base_dir)
-    column_profile(raw).collect()
-    numeric_describe(raw, NUMERIC_COLUMNS).collect()
-    fences = iqr_fences(raw, "amount")
-    audit = iqr_audit(raw, fences).first()
-    if audit["rows_before"] != audit["missing"] + audit["outliers"] + audit["kept"]:
-        raise AssertionError("outlier accounting does not add up")
+    raw, root = read_orders(spark, base_dir), fresh_dir(spark, "clean_group_summary")
+    write_json(column_profile(raw), f"{root}/profile")
+    description = numeric_describe(raw, NUMERIC_COLUMNS).persist()
+    write_json(description, f"{root}/description")
+    amounts = description.where("column_name = 'amount'").first()
+    description.unpersist()
+    fences = fences_from(amounts["p25"], amounts["p75"])
+    audit = iqr_audit(raw, fences).persist()
+    write_json(audit, f"{root}/rows")
+    kept = audit.first()["kept"]
+    audit.unpersist()
     summary = summary_from_clean(iqr_filter(raw, fences)).persist()
+    if summary.agg(F.sum("count")).first()[0] != kept:
+        raise AssertionError("the groups do not account for every kept row")
     other = range_summary_sql(spark, raw, fences.lower, fences.upper)
     assert_all_match(reconcile(summary, other, GROUP_KEYS, exact=["count"], approx=["total", "mean"]))
-    write_csv(format_decimals(summary, ["total", "mean"]), fresh_dir(spark, "clean_group_summary"))
+    write_csv(format_decimals(summary, ["total", "mean"]), f"{root}/summary")
     return summary
 
 
@@ -195,7 +202,6 @@ def clean_summary_head(spark: SparkSession, base_dir: str, n: int = HEAD_ROWS) -
 
 def region_category_series(spark: SparkSession, base_dir: str) -> DataFrame:
     """Chart-ready clean summary without NULL keys, written as JSON for a bar chart."""
-    from ledgerline.sources.sinks import write_json
     clean = clean_orders(spark, base_dir).clean
     s = group_summary(clean.where(F.col("region").isNotNull() & F.col("category").isNotNull()),
                       GROUP_KEYS, "amount").transform(lambda d: sort_aggregated(d, "region", "category")).persist()

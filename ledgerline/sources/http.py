@@ -17,7 +17,9 @@ from typing import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from ledgerline.functions.jsonv import json_kind
 from ledgerline.workers import ship_package
 
 Transport = Callable[[str, float], tuple]
@@ -68,3 +70,16 @@ def fetch_json(requests: DataFrame, transport: Transport = urllib_transport, tim
     ship_package()
     return requests.select("request_id", "request_url").mapInPandas(
         _fetcher(transport, timeout, concurrency), REPLY_SCHEMA)
+
+
+def require_objects(replies: DataFrame) -> DataFrame:
+    """Fail, naming a request, unless every reply has a 2xx status and a JSON object as its body.
+
+    Apply it to written replies, so that the check repeats no request.
+    """
+    kind = json_kind(F.try_parse_json("body"))
+    good = F.col("error").isNull() & F.col("status").between(200, 299) & (kind == "object")
+    bad = replies.where(~F.coalesce(good, F.lit(False))).select("request_url", "status", "error").first()
+    if bad:
+        raise ValueError(f"no JSON object from {bad['request_url']}: status {bad['status']}, {bad['error'] or 'unexpected body'}")
+    return replies

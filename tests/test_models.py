@@ -1,9 +1,9 @@
 import numpy as np
 import pytest
-from pyspark.ml import PipelineModel
-from pyspark.sql import functions as F
+from pyspark.ml import Pipeline, PipelineModel
 
-from ledgerline.operators.models import compare_predictions, fit_preprocessing, fit_ridge, ridge_terms
+from ledgerline.operators.models import (compare_predictions, fit_preprocessing, fit_ridge, preprocessing_stages,
+                                         ridge_terms)
 
 
 def _data(spark, n=200):
@@ -44,9 +44,33 @@ def test_ridge_matches_closed_form(spark, scratch):
         assert terms[name] == pytest.approx(coef, rel=1e-6, abs=1e-6)
     path = f"{scratch}/model"
     model.write().overwrite().save(path)
-    keyed = df.withColumn("k", F.col("id"))
-    cmp = compare_predictions(model.transform(keyed), PipelineModel.load(path).transform(keyed), "k")
+    cmp = compare_predictions(model, PipelineModel.load(path), df)
     assert cmp["equal"] and cmp["rows"] == 200
+    other = fit_ridge(df.where("id < 100"), "amount", prep, alpha=1.0)
+    assert not compare_predictions(model, other, df)["equal"]
+
+
+def test_unseen_and_empty_levels(spark):
+    train = spark.createDataFrame([("", None), ("a", None), ("a", None), (None, None)], "region string, category string")
+    prep = fit_preprocessing(train, [], ["region", "category"], fill_mode="mode")
+    assert prep.levels == {"region": ["", "a"], "category": []}
+    rows = spark.createDataFrame([("", "x"), ("a", None), (None, None), ("new", "x")], "region string, category string")
+    out = Pipeline(stages=preprocessing_stages(prep)).fit(rows).transform(rows).select("features").collect()
+    assert [list(r["features"].toArray()) for r in out] == [[1, 0], [0, 1], [0, 1], [0, 0]]
+
+
+def test_columns_with_different_numbers_of_levels(spark):
+    rows = spark.createDataFrame([("a", "x"), ("b", "x"), ("c", "x")], "region string, category string")
+    prep = fit_preprocessing(rows, [], ["region", "category"])
+    out = Pipeline(stages=preprocessing_stages(prep)).fit(rows).transform(rows).select("features").collect()
+    assert [list(r["features"].toArray()) for r in out] == [[1, 0, 0, 1], [0, 1, 0, 1], [0, 0, 1, 1]]
+
+
+def test_many_levels_stay_sparse(spark):
+    rows = spark.range(12_000).selectExpr("concat('level', id) AS name")
+    prep = fit_preprocessing(rows, [], ["name"])
+    vector = Pipeline(stages=preprocessing_stages(prep)).fit(rows).transform(rows).select("features").first()[0]
+    assert vector.size == 12_000 and len(vector.indices) == 1
 
 
 def test_mode_ties_take_smallest(spark):
