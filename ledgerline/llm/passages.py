@@ -1,9 +1,9 @@
-"""Passages that repeat across documents, found with sparse suffix arrays.
+"""Passages that repeat across documents, found by the windows of LEAST_WORDS words that documents share.
 
-Of each document only the suffixes that begin at a minimiser are retained: the smallest
-hash among WINDOW neighbouring runs of GRAM words. Equal text selects equal positions, and
-every passage of LEAST_WORDS words holds one. The suffixes whose first GRAM words occur
-twice are sorted; neighbours are compared word by word and extended to both sides.
+A passage is repeated where each of its windows stands in several documents, so equal windows
+meet by their hash and need no order. To keep most windows out of the shuffle, a first pass
+compares one key of each: the smallest hash among its runs of GRAM words. Equal windows have
+equal keys, so a window whose key stands in one document only is not repeated.
 """
 
 from __future__ import annotations
@@ -14,140 +14,91 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.hashing import gram_hashes, word_hashes, words_of
-from ledgerline.llm.tables import columns_of, map_batches, saved
+from ledgerline.llm.hashing import distinct, gram_hashes, word_hashes, words_of
+from ledgerline.llm.tables import map_batches, saved
 
 LEAST_WORDS = 50
 GRAM = 16
-WINDOW = LEAST_WORDS - GRAM + 1
-#: Words kept to the left and right of a retained position; longer passages show as overlapping spans.
-LEFT, RIGHT = WINDOW + 5, LEAST_WORDS + 6
-SUFFIX = "key long, ahead binary, doc_id long, place long, behind binary"
 
 
-def minimisers(grams: np.ndarray) -> np.ndarray:
-    """The places of the smallest hash in each window; of a run of equal hashes only the first."""
-    if not len(grams):
+def window_keys(words: np.ndarray) -> np.ndarray:
+    """The smallest hash of GRAM words in each window of LEAST_WORDS words."""
+    least, width, runs = gram_hashes(words, GRAM), 1, LEAST_WORDS - GRAM + 1
+    if len(least) < runs:
         return np.zeros(0, np.int64)
-    windows = np.lib.stride_tricks.sliding_window_view(grams, min(WINDOW, len(grams)))
-    places = np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
-    return places[(places == 0) | (grams[places] != grams[places - 1])]
+    while width < runs:  # the minima of two overlapping stretches give that of a longer one
+        step = min(width, runs - width)
+        least, width = np.minimum(least[:-step], least[step:]), width + step
+    return least.view(np.int64)
 
 
-def retained(docs: DataFrame) -> DataFrame:
-    """(key, doc_id, place) of every retained suffix."""
+def document_keys(docs: DataFrame) -> DataFrame:
+    """(key, doc_id): the distinct window keys of each document."""
     def select(batches: Iterator[dict]) -> Iterator[dict]:
         for batch in batches:
-            keys, places = [], []
-            for text in batch["text"]:
-                grams = gram_hashes(word_hashes(text), GRAM)
-                places.append(minimisers(grams))
-                keys.append(grams[places[-1]])
-            yield {"key": np.concatenate(keys).view(np.int64), "place": np.concatenate(places),
-                   "doc_id": np.repeat(np.array(batch["doc_id"], np.int64), [len(p) for p in places])} if keys else {"key": [], "place": [], "doc_id": []}
+            keys = [distinct(window_keys(word_hashes(text))) for text in batch["text"]]
+            yield {"key": np.concatenate([np.zeros(0, np.int64), *keys]),
+                   "doc_id": np.repeat(np.array(batch["doc_id"], np.int64), [len(k) for k in keys])}
 
-    return map_batches(docs.select("doc_id", "text"), select, "key long, doc_id long, place long")
+    return map_batches(docs, select, "key long, doc_id long")
 
 
-def suffixes(docs: DataFrame, places: DataFrame) -> DataFrame:
-    """The SUFFIX rows at ``places`` (doc_id, places): 16-bit codes of the words ahead, and of those behind, nearest first."""
-    def describe(batches: Iterator[dict]) -> Iterator[dict]:
+def document_windows(docs: DataFrame) -> DataFrame:
+    """(window, doc_id, start): hash and first word of each window of ``docs`` (doc_id, text, keys) that has one of ``keys``."""
+    def select(batches: Iterator[dict]) -> Iterator[dict]:
         for batch in batches:
-            rows = []
-            for doc_id, text, places in zip(batch["doc_id"], batch["text"], batch["places"]):
+            windows, starts = [np.zeros(0, np.uint64)], []
+            for text, keys in zip(batch["text"], batch["keys"]):
                 words = word_hashes(text)
-                keys, codes = gram_hashes(words, GRAM).view(np.int64), (words >> np.uint64(48)).astype(np.uint16)
-                rows += [(int(keys[p]), codes[p:p + RIGHT].tobytes(), doc_id, p, codes[max(0, p - LEFT):p][::-1].tobytes()) for p in places]
-            yield columns_of(rows, ["key", "ahead", "doc_id", "place", "behind"])
-
-    return map_batches(docs.select("doc_id", "text").join(places, "doc_id"), describe, SUFFIX)
-
-
-def agreeing(codes: list[bytes], a: np.ndarray, b: np.ndarray, width: int) -> np.ndarray:
-    """How many leading words rows ``a`` and ``b`` of ``codes`` share."""
-    length = np.array([len(c) // 2 for c in codes])
-    table = np.frombuffer(b"".join(c.ljust(2 * width, b"\0") for c in codes), np.uint16).reshape(-1, width)
-    differ = np.column_stack([table[a] != table[b], np.ones(len(a), bool)]).argmax(axis=1)
-    return np.minimum(differ, np.minimum(length[a], length[b]))
-
-
-def neighbour_spans(rows: dict) -> dict:
-    """Spans of LEAST_WORDS words or more that sorted suffixes share with the nearest one of another document."""
-    key, doc = np.array(rows["key"], np.int64), np.array(rows["doc_id"], np.int64)
-    place, n = np.array(rows["place"], np.int64), len(key)
-    begins = np.flatnonzero(np.append(True, (key[1:] != key[:-1]) | (doc[1:] != doc[:-1])))
-    run = np.repeat(np.arange(len(begins)), np.diff(np.append(begins, n)))
-    before, after = begins[run] - 1, np.append(begins[1:], n)[run]
-    a = np.concatenate([np.arange(n)[before >= 0], np.arange(n)[after < n]])
-    b = np.concatenate([before[before >= 0], after[after < n]])
-    same = key[a] == key[b]
-    a, b = a[same], b[same]
-    ahead, behind = agreeing(rows["ahead"], a, b, RIGHT), agreeing(rows["behind"], a, b, LEFT)
-    long = ahead + behind >= LEAST_WORDS
-    a, b, ahead, behind = a[long], b[long], ahead[long], behind[long]
-    one, other = np.concatenate([a, b]), np.concatenate([b, a])
-    return {"doc_id": doc[one], "start": place[one] - np.tile(behind, 2), "end": place[one] + np.tile(ahead, 2), "other": doc[other]}
-
-
-def repeated_spans(docs: DataFrame) -> DataFrame:
-    """(doc_id, start, end, other): words start..end of a document also stand in the document ``other``.
-
-    Words are counted from 0; spans may overlap. Texts that are null or shorter than LEAST_WORDS have none.
+                starts.append(np.flatnonzero(np.isin(window_keys(words), np.array(keys, np.int64))))
+                windows.append(gram_hashes(words, LEAST_WORDS)[starts[-1]])
+            yield {"window": np.concatenate(windows).view(np.int64), "start": np.concatenate([np.zeros(0, np.int64), *starts]),
+                   "doc_id": np.repeat(np.array(batch["doc_id"], np.int64), [len(s) for s in starts])}
+
+    return map_batches(docs, select, "window long, doc_id long, start int")
+
+
+def repeated_windows(docs: DataFrame) -> DataFrame:
+    """(doc_id, start, other): the LEAST_WORDS words from ``start`` on also stand in the document ``other``.
+
+    ``other`` is the smallest doc_id that holds them; for that document itself, the largest.
+    Words are counted from 0. Rows without a doc_id, and texts that are null or shorter, have none.
     """
-    places = saved(retained(docs), "retained-suffixes")
-    repeated = places.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).filter("low < high").select("key")
-    by_doc = places.join(repeated, "key").groupBy("doc_id").agg(F.collect_list("place").alias("places"))
-    order = ["key", "ahead", "doc_id", "place"]
-    in_order = saved(suffixes(docs, by_doc), "suffixes").repartitionByRange(*order).sortWithinPartitions(*order)
-    names = [f.split()[0] for f in SUFFIX.split(", ")]
-
-    def compare(batches: Iterator[dict]) -> Iterator[dict]:
-        nothing, last, first = {"start": None, "end": None, "other": None}, None, True
-        for batch in batches:
-            if last:  # the last run of the batch before stays comparable
-                batch = {c: last[c] + batch[c] for c in names}
-            if not batch["key"]:
-                continue
-            spans = neighbour_spans(batch)
-            size = len(spans["doc_id"])
-            yield spans | {c: [None] * size for c in names if c != "doc_id"}
-            if first:  # ranges meet at their ends: hand these rows on
-                yield {c: [batch[c][0]] for c in names} | {c: [None] for c in nothing}
-                first = False
-            last = {c: batch[c][-1:] for c in names}
-        if last:
-            yield last | {c: [None] for c in nothing}
-
-    compared = saved(map_batches(in_order, compare, f"{SUFFIX}, start long, end long, other long"), "compared-suffixes")
-    ends = compared.filter("key is not null").select(*names).distinct().coalesce(1).sortWithinPartitions(*order)  # two rows a range
-    spans = "doc_id long, start long, end long, other long"
-    met = map_batches(ends, lambda batches: (neighbour_spans(b) for b in batches if b["key"]), spans)
-    return compared.filter("key is null").select("doc_id", "start", "end", "other").union(met)
-
-
-def merged_spans(spans: DataFrame) -> DataFrame:
-    """Overlapping spans of each document as one: (doc_id, spans), each with start, end and the smallest other document."""
+    texts = docs.select("doc_id", "text").filter("doc_id is not null")
+    keys = saved(document_keys(texts), "window-keys")
+    several = [F.min("doc_id").alias("low"), F.max("doc_id").alias("high")]
+    repeated = saved(keys.groupBy("key").agg(*several).filter("low < high").select("key"), "repeated-keys")
+    by_doc = keys.join(repeated, "key").groupBy("doc_id").agg(F.collect_list("key").alias("keys"))
+    windows = saved(document_windows(texts.join(by_doc, "doc_id").select("doc_id", "text", "keys")), "windows")
+    shared = saved(windows.groupBy("window").agg(*several).filter("low < high"), "shared-windows")
+    other = F.when(F.col("doc_id") > F.col("low"), F.col("low")).otherwise(F.col("high"))
+    return windows.join(shared, "window").select("doc_id", "start", other.alias("other"))
+
+
+def merged_spans(windows: DataFrame) -> DataFrame:
+    """Overlapping windows of each document as one: (doc_id, spans), each with start, end and the smallest other document."""
     def merge(batches: Iterator[dict]) -> Iterator[dict]:
         for batch in batches:
             merged = []
             for found in batch["found"]:
                 joined: list[dict] = []
-                for span in sorted(found, key=lambda s: s["start"]):
-                    if joined and span["start"] <= joined[-1]["end"]:
-                        joined[-1]["end"] = max(joined[-1]["end"], span["end"])
-                        joined[-1]["other"] = min(joined[-1]["other"], span["other"])
+                for window in found:
+                    start, other = window["start"], window["other"]
+                    if joined and start <= joined[-1]["end"]:
+                        joined[-1]["end"] = start + LEAST_WORDS
+                        joined[-1]["other"] = min(joined[-1]["other"], other)
                     else:
-                        joined.append(dict(span))
+                        joined.append({"start": start, "end": start + LEAST_WORDS, "other": other})
                 merged.append(joined)
             yield {"doc_id": batch["doc_id"], "spans": merged}
 
-    by_doc = spans.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end", "other")).alias("found"))
+    by_doc = windows.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "other"))).alias("found"))
     return map_batches(by_doc, merge, "doc_id long, spans array<struct<start: long, end: long, other: long>>")
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
     """One row for each repeated passage of each document: doc_id, first_word, n_words, other_doc_id."""
-    return (merged_spans(repeated_spans(docs)).select("doc_id", F.inline("spans"))
+    return (merged_spans(repeated_windows(docs)).select("doc_id", F.inline("spans"))
             .select("doc_id", F.col("start").alias("first_word"), (F.col("end") - F.col("start")).alias("n_words"),
                     F.col("other").alias("other_doc_id")))
 
@@ -155,7 +106,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
 def without_repeats(docs: DataFrame) -> DataFrame:
     """``docs`` with each repeated passage left only in the document of smallest doc_id.
 
-    Other columns stay as they are; documents that lose all their words go.
+    Other columns stay as they are; documents that lose all their words go. Rows without a doc_id stay whole.
     """
     def cut(batches: Iterator[dict]) -> Iterator[dict]:
         for batch in batches:
@@ -168,7 +119,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
                 texts.append(data[keep].tobytes().decode("utf-8", "surrogatepass"))
             yield {"_id": batch["_id"], "_text": texts}
 
-    later = merged_spans(repeated_spans(docs).filter("other < doc_id"))
+    later = merged_spans(repeated_windows(docs).filter("other < doc_id"))
     changed = saved(map_batches(docs.select(F.col("doc_id").alias("_id"), "text").join(later, F.col("_id") == F.col("doc_id")).drop("doc_id"),
                                 cut, "_id long, _text string"), "shortened-texts").dropDuplicates(["_id"])
     text = F.when(F.col("_id").isNull(), F.col("text")).otherwise(F.col("_text"))

@@ -65,6 +65,14 @@ def test_repeated_passages_and_their_removal(spark):
     assert left[3]["text"].split() == words(13, 40) + words(33, 40)
 
 
+def test_exactly_one_of_many_documents_keeps_a_shared_passage(spark):
+    passage = words(4, 60)
+    rows = [(i, " ".join(words(1000 + i, 30) + passage + words(2000 + i, 30))) for i in range(120)]
+    left = by_id(passages.without_repeats(spark.createDataFrame(rows, TEXT)))
+    assert left[0]["text"] == rows[0][1]
+    assert all(left[i]["text"].split() == words(1000 + i, 30) + words(2000 + i, 30) for i in range(1, 120))
+
+
 def test_license_places_equal_a_plain_scan(spark):
     rows = [(1, "Released under the MIT License. Under\nthe-mit license!"), (2, "Apache License, Version 2.0 and CC BY-NC 4.0"),
             (3, None), (4, ""), (5, "the license under mit"), (6, "GNU General Public License, version 3"), (7, "é " * 3000 + "under the mit license")]
