@@ -73,6 +73,16 @@ def test_exactly_one_of_many_documents_keeps_a_shared_passage(spark):
     assert all(left[i]["text"].split() == words(1000 + i, 30) + words(2000 + i, 30) for i in range(1, 120))
 
 
+def test_a_passage_that_ends_in_a_frequent_line_is_found(spark):
+    line, rows = words(5, 45), []
+    for i in range(20):
+        passage = words(100 + i, 15) + line
+        rows += [(1000 * k + i, " ".join(words(3000 + 100 * k + i, 20) + passage + words(6000 + 100 * k + i, 20))) for k in range(2)]
+    rows += [(5000 + i, " ".join(words(9000 + i, 20) + line + words(9500 + i, 20))) for i in range(200)]
+    found = {(r["doc_id"], r["first_word"], r["n_words"], r["other_doc_id"]) for r in passages.repeated_passages(spark.createDataFrame(rows, TEXT)).collect()}
+    assert found == {(i, 20, 60, 1000 + i) for i in range(20)} | {(1000 + i, 20, 60, i) for i in range(20)}
+
+
 def test_license_places_equal_a_plain_scan(spark):
     rows = [(1, "Released under the MIT License. Under\nthe-mit license!"), (2, "Apache License, Version 2.0 and CC BY-NC 4.0"),
             (3, None), (4, ""), (5, "the license under mit"), (6, "GNU General Public License, version 3"), (7, "é " * 3000 + "under the mit license")]
