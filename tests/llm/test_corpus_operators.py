@@ -83,6 +83,13 @@ def test_a_passage_that_ends_in_a_frequent_line_is_found(spark):
     assert found == {(i, 20, 60, 1000 + i) for i in range(20)} | {(1000 + i, 20, 60, i) for i in range(20)}
 
 
+def test_a_long_run_of_one_word_is_reported_whole(spark):
+    rows = [(i, " ".join(words(20 + i, 30) + ["again"] * 200 + words(40 + i, 30))) for i in range(2)]
+    docs = spark.createDataFrame(rows, TEXT)
+    assert {(r["doc_id"], r["first_word"], r["n_words"]) for r in passages.repeated_passages(docs).collect()} == {(0, 30, 200), (1, 30, 200)}
+    assert by_id(passages.without_repeats(docs))[1]["text"].split() == words(21, 30) + words(41, 30)
+
+
 def test_license_places_equal_a_plain_scan(spark):
     rows = [(1, "Released under the MIT License. Under\nthe-mit license!"), (2, "Apache License, Version 2.0 and CC BY-NC 4.0"),
             (3, None), (4, ""), (5, "the license under mit"), (6, "GNU General Public License, version 3"), (7, "é " * 3000 + "under the mit license")]
