@@ -2,7 +2,8 @@
 
 Each vector gets a list of its nearest known neighbours, first from small blocks of vectors
 on the same side of random planes. Neighbours of neighbours then meet in rounds and improve the lists,
-until an audit against brute force finds the links of a sample of vectors. A list that is
+until no list gains a link. An audit compares a sample of vectors with all others; while it misses
+links, of small groups or of large ones, the search goes on with new planes. A list that is
 full of links is too short; it is enlarged to all members of its component, which are
 compared tile by tile.
 """
@@ -20,10 +21,11 @@ from ledgerline.llm.tables import columns_of, map_batches, saved
 
 LIKE = 0.9
 NEIGHBOURS = 8
-TABLES = 6
 #: Members of a block, and of a tile, at most on average.
 BLOCK = 128
-AUDITED, RECALL, ROUNDS = 256, 0.98, 6
+#: How likely the planes of one search bring two vectors with a cosine of LIKE into one block.
+MEETING = 0.99
+AUDITED, RECALL, SEARCHES = 1024, 0.98, 10
 
 
 def units(vectors: list[bytes]) -> np.ndarray:
@@ -47,23 +49,31 @@ def usable_vectors(embeddings: DataFrame) -> DataFrame:
     return map_batches(embeddings.select("vec_id", "embedding"), convert, "vec_id long, vector binary")
 
 
-def side_codes(vectors: DataFrame, bits: int) -> DataFrame:
-    """Blocks (key, id, vector): for each of TABLES sets of random planes the sides a vector lies on."""
+def plane_tables(bits: int) -> int:
+    """How many sets of ``bits`` random planes it takes to reach MEETING."""
+    together = (1 - np.arccos(LIKE) / np.pi) ** bits
+    return int(np.ceil(np.log(1 - MEETING) / np.log(1 - together)))
+
+
+def side_codes(vectors: DataFrame, bits: int, search: int) -> DataFrame:
+    """Blocks (key, id): for each set of random planes the sides a vector lies on. Each ``search`` has its own planes."""
+    tables = plane_tables(bits)
+
     def code(batches: Iterator[dict]) -> Iterator[dict]:
         for batch in batches:
-            keys, rows = np.zeros((len(batch["id"]), TABLES), np.int64), np.array([len(v) for v in batch["vector"]])
+            keys, rows = np.zeros((len(batch["id"]), tables), np.int64), np.array([len(v) for v in batch["vector"]])
             for width in np.unique(rows):
                 same = np.flatnonzero(rows == width)
-                planes = np.random.default_rng(int(width)).standard_normal((width // 8, TABLES * bits))
-                sides = (units([batch["vector"][i] for i in same]) @ planes > 0).reshape(len(same), TABLES, bits)
-                keys[same] = (sides @ (1 << np.arange(bits))) * TABLES + np.arange(TABLES) + (int(width) << 40)
-            yield {"key": keys.ravel(), "id": np.repeat(batch["id"], TABLES), "vector": [v for v in batch["vector"] for _ in range(TABLES)]}
+                planes = np.random.default_rng([int(width), search]).standard_normal((width // 8, tables * bits))
+                sides = (units([batch["vector"][i] for i in same]) @ planes > 0).reshape(len(same), tables, bits)
+                keys[same] = (sides @ (1 << np.arange(bits))) * tables + np.arange(tables) + (int(width) << 40)
+            yield {"key": keys.ravel(), "id": np.repeat(np.array(batch["id"], np.int64), tables)}
 
-    return map_batches(vectors, code, "key long, id long, vector binary")
+    return map_batches(vectors, code, "key long, id long")
 
 
-def nearest_in_blocks(members: DataFrame) -> DataFrame:
-    """(a, b, cosine): the NEIGHBOURS nearest of each member of a block. Large blocks are split at random."""
+def nearest_in_blocks(members: DataFrame, vectors: DataFrame) -> DataFrame:
+    """(a, b, cosine): the NEIGHBOURS nearest of each of the ``members`` (key, id) of a block. Large blocks are split at random."""
     def compare(batches: Iterator[dict]) -> Iterator[dict]:
         for batch in batches:
             found = [(np.zeros(0, np.int64),) * 2 + (np.zeros(0),)]
@@ -75,9 +85,10 @@ def nearest_in_blocks(members: DataFrame) -> DataFrame:
                 found.append((np.repeat(ids, near.shape[1]), ids[near].ravel(), np.take_along_axis(cosine, near, 1).ravel()))
             yield dict(zip(("a", "b", "cosine"), map(np.concatenate, zip(*found))))
 
+    members = saved(members, "block-members")
     sizes = members.groupBy("key").count().filter("count > 1")
     part = F.pmod(F.xxhash64("id", "key"), F.ceil(F.col("count") / BLOCK))
-    blocks = (members.join(sizes, "key").groupBy("key", part.alias("part"))
+    blocks = (members.join(sizes, "key").select("key", "id", part.alias("part")).join(vectors, "id").groupBy("key", "part")
               .agg(F.collect_list(F.struct("id", "vector")).alias("block")).filter("size(block) > 1").select("block"))
     return map_batches(blocks, compare, "a long, b long, cosine double")
 
@@ -85,25 +96,35 @@ def nearest_in_blocks(members: DataFrame) -> DataFrame:
 def best_lists(found: DataFrame) -> DataFrame:
     """The NEIGHBOURS best distinct (b, cosine) of each a."""
     best = F.slice(F.sort_array(F.collect_set(F.struct("cosine", "b")), asc=False), 1, NEIGHBOURS)
-    return found.groupBy("a").agg(best.alias("best")).select("a", F.inline("best")).select("a", "b", "cosine")
+    once = found.repartition("a").groupBy("a", "b").agg(F.max("cosine").alias("cosine"))  # blocks round differently
+    return once.groupBy("a").agg(best.alias("best")).select("a", F.inline("best")).select("a", "b", "cosine")
 
 
-def audit_links(vectors: DataFrame) -> DataFrame:
-    """All links (a, b) of AUDITED vectors, by comparison with every vector."""
+def audited_recall(vectors: DataFrame) -> float:
+    """The share of its links that an audited vector has in its own component, on average.
+
+    ``vectors`` (id, vector, root) are all compared with AUDITED of them. Each vector with links counts once.
+    Those with fewer links than a list holds are averaged apart from the others; the lower average is returned.
+    """
     sample = vectors.orderBy(F.xxhash64("id"), "id").limit(AUDITED).collect()
 
     def compare(batches: Iterator[dict]) -> Iterator[dict]:
         for batch in batches:
-            rows = []
+            rows, roots = [], np.array(batch["root"], np.int64)
             for width in {len(v) for v in batch["vector"]}:
                 ours = [r for r in sample if len(r["vector"]) == width]
                 theirs = [i for i, v in enumerate(batch["vector"]) if len(v) == width]
                 if ours:
-                    cosine = units([r["vector"] for r in ours]) @ units([batch["vector"][i] for i in theirs]).T
-                    rows += [(ours[i]["id"], batch["id"][theirs[j]]) for i, j in zip(*np.nonzero(cosine >= LIKE))]
-            yield columns_of(rows, ["a", "b"])
+                    linked = units([r["vector"] for r in ours]) @ units([batch["vector"][i] for i in theirs]).T >= LIKE
+                    linked &= np.array([r["id"] for r in ours])[:, None] != np.array(batch["id"], np.int64)[theirs]
+                    within = linked & (np.array([r["root"] for r in ours])[:, None] == roots[theirs])
+                    rows += zip([r["id"] for r in ours], linked.sum(axis=1).tolist(), within.sum(axis=1).tolist())
+            yield columns_of(rows, ["id", "links", "within"])
 
-    return map_batches(vectors, compare, "a long, b long").filter("a <> b")
+    audited = (map_batches(vectors, compare, "id long, links long, within long").groupBy("id")
+               .agg(F.sum("links").alias("links"), F.sum("within").alias("within")).filter("links > 0"))
+    shares = audited.groupBy(F.col("links") < NEIGHBOURS).agg(F.avg(F.col("within") / F.col("links")).alias("share")).collect()
+    return min((r["share"] for r in shares), default=1.0)
 
 
 def count_links(members: DataFrame) -> DataFrame:
@@ -129,30 +150,34 @@ def near_vector_groups(embeddings: DataFrame) -> DataFrame:
 
     Links have a cosine of LIKE or more. Vectors that are null, zero or hold null or
     non-finite components, and those of another length, link with nothing.
+    Fails if the audit still misses links after SEARCHES searches.
     """
     usable = saved(usable_vectors(embeddings), "vectors")
     distinct = usable.groupBy("vector").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
     vectors = saved(distinct, "distinct-vectors")
     plain = vectors.select("id", "vector")
     bits = max(1, int(np.log2(max(2, vectors.count() / BLOCK * 2))))
-    audit = saved(audit_links(plain), "audited-links")
-    expected = audit.count()
-    found = saved(nearest_in_blocks(side_codes(plain, bits)), "neighbours")
-    links = found.filter(F.col("cosine") >= LIKE).select("a", "b")
-    for _ in range(ROUNDS):
-        roots = components(links)
-        named = {c: roots.select(F.col("node").alias(c), F.col("root").alias(f"root_{c}")) for c in ("a", "b")}
-        together = (audit.join(named["a"], "a", "left").join(named["b"], "b", "left")
-                    .filter(F.coalesce("root_a", "a") == F.coalesce("root_b", "b")).count())
-        if together >= RECALL * expected:
+    lists = links = None
+    for search in range(SEARCHES):
+        members, links_listed = side_codes(plain, bits, search), -1
+        while True:
+            found = nearest_in_blocks(members, plain)
+            found = saved(found.union(lists) if lists else found, "neighbours")
+            near = found.filter(F.col("cosine") >= LIKE).select("a", "b")
+            links = links.union(near) if links else near
+            lists = saved(best_lists(found), "neighbour-lists")
+            before, links_listed = links_listed, lists.filter(F.col("cosine") >= LIKE).count()
+            if links_listed == before:
+                break
+            members = (lists.select(F.col("a").alias("key"), F.col("b").alias("id")).union(lists.select("b", "a"))
+                       .union(lists.select("a", "a")).distinct())
+        roots = components(links).withColumnRenamed("node", "id")
+        grouped = saved(vectors.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id")), "grouped-vectors")
+        recall = audited_recall(grouped.select("id", "vector", "root"))
+        if recall >= RECALL:
             break
-        lists = saved(best_lists(found), "neighbour-lists")
-        around = (lists.select(F.col("a").alias("key"), F.col("b").alias("id")).union(lists.select("b", "a"))
-                  .union(lists.select("a", "a")).distinct())
-        found = saved(nearest_in_blocks(around.join(plain, "id")).union(lists), "neighbours")
-        links = links.union(found.filter(F.col("cosine") >= LIKE).select("a", "b"))
-    grouped = vectors.join(roots.withColumnRenamed("node", "id"), "id", "left").withColumn("root", F.coalesce("root", "id"))
-    grouped = saved(grouped, "grouped-vectors")
+    else:
+        raise RuntimeError(f"{SEARCHES} searches found {recall:.1%} of the audited links, not {RECALL:.0%}")
     linked = grouped.join(grouped.groupBy("root").count().filter("count > 1").select("root"), "root")
     counted = grouped.join(count_links(linked), "id", "left").select("vector", "root", F.coalesce("links", "copies").alias("links"))
     named = usable.join(counted, "vector").select(F.col("vec_id").alias("_id"), "root", "links").dropDuplicates(["_id"])

@@ -195,6 +195,20 @@ def test_near_vectors_equal_brute_force(spark):
     assert found[906]["component_id"] == 905 and found[502]["component_id"] <= 300
 
 
+def test_pairs_beside_a_large_group_of_vectors_are_linked(spark):
+    r = np.random.default_rng(9)
+    one = r.standard_normal((1500, 32))
+    pairs = np.concatenate([one, one + 0.42 * r.standard_normal(one.shape)])  # most have a cosine just above 0.9
+    table = np.concatenate([pairs, r.standard_normal(32) + 0.05 * r.standard_normal((1500, 32))])
+    unit = table / np.linalg.norm(table, axis=1, keepdims=True)
+    linked = (unit[:1500] * unit[1500:3000]).sum(axis=1) >= 0.9
+    rows = [(i, v.tolist()) for i, v in enumerate(table)]
+    found = by_id(near_vectors.near_vector_groups(spark.createDataFrame(rows, "vec_id long, embedding array<double>")), "vec_id")
+    together = np.array([found[i]["component_id"] == found[i + 1500]["component_id"] for i in range(1500)])
+    assert linked.sum() > 500 and together[linked].mean() >= 0.98
+    assert len({found[i]["component_id"] for i in range(3000, 4500)}) == 1
+
+
 def test_quality_grades_held_out_texts(spark):
     r = random.Random(8)
     rows, labels = [], []
