@@ -21,9 +21,13 @@ def select(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
-    kept = near_duplicates.near_duplicate_groups(docs).filter("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """Keep one document of each group of near copies.
+
+    Rows without a doc_id cannot be named in a group and all stay. Equal rows of one doc_id become one.
+    """
+    named = docs.filter("doc_id is not null").dropDuplicates()
+    kept = near_duplicates.near_duplicate_groups(named).filter("kept").select("doc_id")
+    return named.join(kept, "doc_id", "left_semi").select(*docs.columns).union(docs.filter("doc_id is null"))
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -32,7 +36,7 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, base_dir: str)
 
 
 def mix(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Repeat or drop documents so that the sources reach their target weights."""
+    """Repeat or drop documents so that the sources reach their target weights. Rows without a doc_id are left out."""
     return mixing.emit_mix(docs)
 
 

@@ -12,6 +12,7 @@ import zlib
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from ledgerline.llm import archives, fingerprints, licenses, mixing, near_duplicates, near_vectors, packing, passages, quality, sharding
 from ledgerline.llm.hashing import shingle_set
 
@@ -53,6 +54,15 @@ def test_near_duplicate_groups_equal_brute_force(spark):
     assert all(r["kept"] == (i == root[i]) and r["n_shingles"] == len(sets[i]) for i, r in found.items())
 
 
+def test_rows_without_id_stay_and_equal_rows_become_one(spark):
+    text = " ".join(words(9, 80))
+    rows = [(1, text), (1, text), (1, text), (2, text), (None, text), (None, "other words"), (3, "other words")]
+    docs = corpus_pipeline.drop_near_copies(spark, spark.createDataFrame(rows, TEXT), "")
+    expected = [(1, text), (3, "other words"), (None, "other words"), (None, text)]
+    assert sorted(map(tuple, docs.collect()), key=str) == sorted(expected, key=str)
+    assert passages.without_repeats(docs).count() == 4
+
+
 def test_repeated_passages_and_their_removal(spark):
     passage = words(3, 70)
     rows = [(i, " ".join(words(10 + i, 40) + passage + words(30 + i, 40))) for i in range(6)]
