@@ -215,7 +215,7 @@ def test_pairs_beside_a_large_group_of_vectors_are_linked(spark):
     rows = [(i, v.tolist()) for i, v in enumerate(table)]
     found = by_id(near_vectors.near_vector_groups(spark.createDataFrame(rows, "vec_id long, embedding array<double>")), "vec_id")
     together = np.array([found[i]["component_id"] == found[i + 1500]["component_id"] for i in range(1500)])
-    assert linked.sum() > 500 and together[linked].mean() >= 0.98
+    assert linked.sum() > 500 and together[linked].mean() >= 0.99
     assert len({found[i]["component_id"] for i in range(3000, 4500)}) == 1
 
 
