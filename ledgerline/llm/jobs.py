@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import archives, fingerprints, licenses, mixing, near_duplicates, near_vectors, packing, passages, quality, sharding
+from ledgerline.llm import archives, fingerprints, licenses, mixing, near_duplicates, near_vectors, packing, passages, pieces, quality, sharding, vector_codes
 from ledgerline.tables import read_table
 
 SHARDS = 16
+#: Parts that the rows of one label are dealt into, so that a frequent label does not meet in one task.
+LABEL_PARTS = 64
 
 
 def clean_documents(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -71,3 +74,26 @@ def sharded_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     return (sharding.write_shards(documents, "doc_id", [1.0] * SHARDS)
             .select("doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
                     F.lit("key").alias("law"), "shard", "slot", "grown_shard"))
+
+
+def compressed_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All usable embeddings as codes of eight parts, with the error of each vector and of its label."""
+    embeddings = read_table(spark, base_dir, "embeddings")
+    codebooks = vector_codes.fit_codebooks(embeddings)
+    digest = hashlib.sha256(",".join(map(str, codebooks.components())).encode()).hexdigest()
+    coded = (vector_codes.compress_vectors(embeddings, codebooks)
+             .withColumn("part", F.pmod(F.xxhash64("vec_id"), F.lit(LABEL_PARTS)).cast("int")))
+    labels = (coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+              .withColumn("part_of", F.explode(F.sequence(F.lit(0), F.lit(LABEL_PARTS - 1)))))
+    return (coded.join(labels, F.col("label").eqNullSafe(F.col("of")) & F.coalesce("part", F.lit(0)).eqNullSafe(F.col("part_of")))
+            .select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256")))
+
+
+def text_pieces(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Number and digest of the SentencePiece ids of each document, and the digest of the text decoded from them."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    encoded = pieces.encode_texts(read_table(spark, base_dir, "documents"), model)
+    return (pieces.decode_ids(encoded, model)
+            .select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                    F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+                    F.sha2("text", 256).alias("decoded_sha256")))
