@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 from ledgerline.operators.quantiles import exact_percentiles
 from ledgerline.tables import literal_frame
 
+MOST_LEVELS = 100_000
+
 
 @dataclass
 class Preprocessing:
@@ -51,6 +53,19 @@ def _quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def category_counts(rows: DataFrame, categorical: Sequence[str]) -> dict[str, dict[str | None, int]]:
+    """Rows of each level of each category, missing ones under None. A model keeps its levels on the driver,
+    so more than MOST_LEVELS in all are an error: such a column is an identifier, not a category."""
+    entries = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(_quote(c)).cast("string").alias("level")) for c in categorical])
+    found = rows.select(F.inline(entries)).groupBy("feature", "level").count().limit(MOST_LEVELS + 1).collect()
+    if len(found) > MOST_LEVELS:
+        raise ValueError(f"{list(categorical)} have more than {MOST_LEVELS} levels")
+    counts: dict[str, dict[str | None, int]] = {c: {} for c in categorical}
+    for r in found:
+        counts[r["feature"]][r["level"]] = r["count"]
+    return counts
+
+
 def fit_preprocessing(train: DataFrame, numeric: Sequence[str], categorical: Sequence[str],
                       scale: bool = True, fill_mode: str = "mode", constant: str = "missing") -> Preprocessing:
     """Medians of numeric columns (interpolated), population moments after filling,
@@ -74,11 +89,7 @@ def fit_preprocessing(train: DataFrame, numeric: Sequence[str], categorical: Seq
                 s = float(m[f"s{i}"] or 0.0)
                 p.stds[c] = s if s > 0 else 1.0
     if categorical:
-        entries = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(_quote(c)).cast("string").alias("level")) for c in categorical])
-        counts = {c: {} for c in categorical}
-        for r in train.select(F.inline(entries)).groupBy("feature", "level").count().collect():
-            counts[r["feature"]][r["level"]] = r["count"]
-        for c, of_level in counts.items():
+        for c, of_level in category_counts(train, categorical).items():
             present = sorted(lv for lv in of_level if lv is not None)
             p.fills[c] = max(present, key=of_level.get, default=None) if fill_mode == "mode" else constant
             filled = {p.fills[c]} - {None} if None in of_level else set()

@@ -7,21 +7,25 @@ training rows of an exact, seeded split and saved with the model.
 
 from __future__ import annotations
 
+from dataclasses import asdict, dataclass
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.operators.models import (compare_predictions, fit_preprocessing, fit_ridge,
+from ledgerline.operators.backtest import ridge_backtest
+from ledgerline.operators.model_store import find_model, input_version, list_model, model_key
+from ledgerline.operators.models import (Preprocessing, compare_predictions, fit_preprocessing, fit_ridge,
                                          preprocessing_report, regression_metrics, ridge_terms)
 from ledgerline.operators.quantiles import approx_percentiles
 from ledgerline.operators.sampling import exact_split
 from ledgerline.operators.stats import (box_stats, chi_square_test, correlation_matrix, histogram, kde,
                                         pairwise_welch, welch_t_test)
-from ledgerline.plans.orders import clean_orders
+from ledgerline.plans.orders import clean_orders, clean_with_month
 from ledgerline.session import fresh_dir
-from ledgerline.sources.orders import CATEGORICAL_COLUMNS, NUMERIC_COLUMNS, ORDER_COLUMNS
+from ledgerline.sources.orders import CATEGORICAL_COLUMNS, NUMERIC_COLUMNS, ORDER_COLUMNS, ROW_KEYS
 from ledgerline.sources.sinks import write_csv, write_json
-from ledgerline.tables import literal_frame
+from ledgerline.tables import literal_frame, read_table
 
 MODEL_NUMERIC = ("quantity", "unit_price", "customer_age")
 MODEL_CATEGORICAL = CATEGORICAL_COLUMNS
@@ -76,8 +80,8 @@ def region_category_chi_square(spark: SparkSession, base_dir: str) -> DataFrame:
 # -- the amount model -----------------------------------------------------
 
 def split_clean(spark: SparkSession, base_dir: str, test_share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
-    """Clean rows with ``is_test``; exactly ceil(share * n) test rows; keeps ``_row_key``."""
-    return exact_split(_clean(spark, base_dir, with_row_key=True), "_row_key", test_share, seed, min_rows=20)
+    """Clean rows with ``is_test``; exactly ceil(share * n) test rows; keeps ROW_KEYS."""
+    return exact_split(_clean(spark, base_dir, with_row_key=True), ROW_KEYS, test_share, seed, min_rows=20)
 
 
 def orders_train_test_split(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -89,41 +93,49 @@ def preprocessing_fit_statistics(spark: SparkSession, base_dir: str) -> DataFram
     return preprocessing_report(p, spark)
 
 
+@dataclass
 class AmountModel:
-    """Split, fitted preprocessing and ridge pipeline, with the split persisted once."""
-
-    def __init__(self, spark: SparkSession, base_dir: str, alpha: float = 1.0):
-        self.spark = spark
-        self.split = split_clean(spark, base_dir).persist()
-        self.train = self.split.where(~F.col("is_test"))
-        self.test = self.split.where(F.col("is_test"))
-        self.prep = fit_preprocessing(self.train, MODEL_NUMERIC, MODEL_CATEGORICAL)
-        self.model = fit_ridge(self.train, LABEL, self.prep, alpha)
-
-    def save(self) -> str:
-        path = fresh_dir(self.spark, "amount_model")
-        self.model.write().overwrite().save(path)
-        return path
+    """The saved split of the clean orders, with preprocessing and ridge pipeline fitted on its training rows."""
+
+    train: DataFrame
+    test: DataFrame
+    prep: Preprocessing
+    model: PipelineModel
+
+
+def amount_model(spark: SparkSession, base_dir: str, alpha: float = 1.0, test_share: float = TEST_SHARE, seed: int = SEED) -> AmountModel:
+    """The amount model of these orders and parameters, loaded from the model store or else fitted and saved there."""
+    parameters = {"alpha": alpha, "test_share": test_share, "seed": seed, "features": [*MODEL_NUMERIC, *MODEL_CATEGORICAL]}
+    key = model_key("amount", input_version(read_table(spark, base_dir, "retail_orders")), parameters)
+    saved = find_model(spark, key)
+    if saved is None:
+        saved = {"model": fresh_dir(spark, "amount_model"), "split": fresh_dir(spark, "amount_split")}
+        split_clean(spark, base_dir, test_share, seed).select(*ORDER_COLUMNS, "is_test").write.parquet(saved["split"])
+        train = spark.read.parquet(saved["split"]).where(~F.col("is_test"))
+        prep = fit_preprocessing(train, MODEL_NUMERIC, MODEL_CATEGORICAL)
+        fit_ridge(train, LABEL, prep, alpha).save(saved["model"])
+        saved["preprocessing"] = asdict(prep)
+        list_model(spark, key, "amount", saved)
+    split = spark.read.parquet(saved["split"])
+    return AmountModel(split.where(~F.col("is_test")), split.where(F.col("is_test")), Preprocessing(**saved["preprocessing"]),
+                       PipelineModel.load(saved["model"]))
 
 
 def ridge_amount_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Coefficients of the ridge model; preprocessing and model are saved as one artifact."""
-    m = AmountModel(spark, base_dir)
-    m.save()
+    m = amount_model(spark, base_dir)
     return ridge_terms(m.model, m.prep, spark)
 
 
 def ridge_batch_scoring(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every clean row scored by the saved and reloaded model."""
-    m = AmountModel(spark, base_dir)
-    loaded = PipelineModel.load(m.save())
-    scored = loaded.transform(_clean(spark, base_dir))
+    """Every clean row scored by the saved model."""
+    scored = amount_model(spark, base_dir).model.transform(_clean(spark, base_dir))
     return scored.select("order_id", "loaded_at", "amount", "prediction")
 
 
 def ridge_holdout_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     """Test-set R^2, MAE and RMSE with split sizes; written as CSV and JSON."""
-    m = AmountModel(spark, base_dir)
+    m = amount_model(spark, base_dir)
     scored = m.model.transform(m.test)
     met = regression_metrics(scored, LABEL)
     if not met["r2"] > 0:
@@ -136,25 +148,29 @@ def ridge_holdout_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def ridge_model_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Score the test rows with the in-memory and the reloaded model; fail on any difference."""
-    m = AmountModel(spark, base_dir)
-    loaded = PipelineModel.load(m.save())
-    cmp = compare_predictions(m.model, loaded, m.test)
+    """Save the model once more, load it and score the test rows with both; fail on any difference."""
+    m = amount_model(spark, base_dir)
+    path = fresh_dir(spark, "amount_model_copy")
+    m.model.save(path)
+    cmp = compare_predictions(m.model, PipelineModel.load(path), m.test)
     if not cmp["equal"]:
         raise AssertionError(f"reloaded model predicts differently: {cmp}")
     return literal_frame(spark, [(cmp["rows"], cmp["max_abs_diff"], cmp["equal"])],
                          "scored_rows bigint, max_abs_diff double, equal boolean")
 
 
+def ridge_monthly_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Error of the amount model in each month when fitted on all earlier months: how it would have done in use."""
+    return ridge_backtest(clean_with_month(_clean(spark, base_dir)), "month", LABEL, MODEL_NUMERIC, MODEL_CATEGORICAL)
+
+
 def order_stats_model_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """The whole statistics workflow; returns one row per reported figure.
 
     Clean rows are persisted once and feed the distributions, monthly totals,
     correlations, both tests and the ridge model (saved, reloaded, compared).
     """
-    from ledgerline.plans.orders import clean_with_month
-    c = clean_orders(spark, base_dir, with_row_key=True)
-    clean = c.clean.persist()
+    clean = _clean(spark, base_dir).persist()
     if clean.isEmpty():
         raise ValueError("outlier removal kept no rows")
     rows = []
@@ -171,16 +187,13 @@ def order_stats_model_report(spark: SparkSession, base_dir: str) -> DataFrame:
     rows += [("welch", "t", t["t"], None), ("welch", "p_value", t["p_value"], None)]
     chi = chi_square_test(clean, "region", "category").first()
     rows += [("chi_square", "statistic", chi["statistic"], None), ("chi_square", "p_value", chi["p_value"], None)]
-    split = exact_split(clean, "_row_key", TEST_SHARE, SEED).persist()
-    train, test = split.where(~F.col("is_test")), split.where(F.col("is_test"))
-    prep = fit_preprocessing(train, MODEL_NUMERIC, MODEL_CATEGORICAL)
-    model = fit_ridge(train, LABEL, prep)
-    path = fresh_dir(spark, "amount_model")
-    model.write().overwrite().save(path)
-    cmp = compare_predictions(model, PipelineModel.load(path), test)
+    clean.unpersist()
+    m, path = amount_model(spark, base_dir), fresh_dir(spark, "amount_model_copy")
+    m.model.save(path)
+    cmp = compare_predictions(m.model, PipelineModel.load(path), m.test)
     if not cmp["equal"]:
         raise AssertionError("reloaded model predicts differently")
-    met = regression_metrics(model.transform(test), LABEL)
+    met = regression_metrics(m.model.transform(m.test), LABEL)
     rows += [("ridge", k, float(v), None) for k, v in met.items()]
     rows.append(("ridge", "model_path", None, path))
     report = literal_frame(spark, rows, "section string, item string, value double, text string")

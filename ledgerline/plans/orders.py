@@ -24,7 +24,7 @@ from ledgerline.operators.quantiles import approx_percentiles
 from ledgerline.operators.reconcile import assert_all_match, reconcile
 from ledgerline.operators.sampling import seeded_sample
 from ledgerline.session import fresh_dir
-from ledgerline.sources.orders import NUMERIC_COLUMNS, ORDER_COLUMNS, read_orders, typed_orders
+from ledgerline.sources.orders import NUMERIC_COLUMNS, ORDER_COLUMNS, ROW_KEYS, read_orders, typed_orders
 from ledgerline.sources.sinks import format_decimals, write_csv, write_json, write_parquet
 
 GROUP_KEYS = ("region", "category")
@@ -234,7 +234,7 @@ def monthly_region_clean_summary(spark: SparkSession, base_dir: str) -> DataFram
 def orders_seeded_sample(spark: SparkSession, base_dir: str, n: int = 50_000, seed: int = 42) -> DataFrame:
     """Reproducible sample of clean rows keyed by physical row identity."""
     clean = clean_orders(spark, base_dir, with_row_key=True).clean
-    return seeded_sample(clean, "_row_key", n, seed).select(*ORDER_COLUMNS)
+    return seeded_sample(clean, ROW_KEYS, n, seed).select(*ORDER_COLUMNS)
 
 
 CONCENTRATION_TOP = 10

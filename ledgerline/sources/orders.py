@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import month_label, parse_order_day
@@ -18,17 +18,18 @@ NUMERIC_COLUMNS = ("quantity", "unit_price", "customer_age", "amount")
 CATEGORICAL_COLUMNS = ("region", "category", "payment_method", "customer_gender")
 
 
+#: Tell order rows apart: two hashes of the content and, for copies, the place in the table's files.
+ROW_KEYS = ("_content", "_content_again", "_place")
+
+
 def read_orders(spark: SparkSession, base_dir: str, with_row_key: bool = False) -> DataFrame:
-    """The raw order lines. With ``with_row_key`` a ``_row_key`` struct (hashes of
-    the content, number of the copy) identifies each row, however the table is laid out in files."""
+    """The raw order lines, with ROW_KEYS if asked for."""
     df = read_table(spark, base_dir, "retail_orders")
     require_columns(df, ORDER_COLUMNS)
-    df = df.select(*ORDER_COLUMNS)
     if not with_row_key:
-        return df
-    hashed = df.withColumns({"_first": F.xxhash64(*ORDER_COLUMNS), "_second": F.xxhash64(F.lit(1), *ORDER_COLUMNS)})
-    copy = F.row_number().over(Window.partitionBy("_first", "_second").orderBy("order_id"))
-    return hashed.withColumn("_row_key", F.struct("_first", "_second", copy.alias("copy"))).drop("_first", "_second")
+        return df.select(*ORDER_COLUMNS)
+    keys = F.xxhash64(*ORDER_COLUMNS), F.xxhash64(F.lit(1), *ORDER_COLUMNS), F.struct("_metadata.file_path", "_metadata.row_index")
+    return df.select(*ORDER_COLUMNS, *[key.alias(name) for key, name in zip(keys, ROW_KEYS)])
 
 
 def typed_orders(raw: DataFrame) -> DataFrame:

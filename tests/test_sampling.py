@@ -29,3 +29,18 @@ def test_sample_size_and_bounds(spark):
         raise AssertionError("small sample accepted")
     except ValueError:
         pass
+
+
+def test_copies_are_split_only_at_the_limit_and_whatever_the_layout(spark, scratch):
+    rows = spark.range(900).select((F.col("id") % 3 * (F.col("id") % 2)).alias("v"), F.lit("x").alias("w"))  # few contents, many copies
+
+    def chosen(name, parts):
+        rows.repartition(parts, F.rand(parts)).write.parquet(f"{scratch}/{name}")
+        place = F.struct("_metadata.file_path", "_metadata.row_index")
+        df = spark.read.parquet(f"{scratch}/{name}").select("v", F.xxhash64("v", "w").alias("content"), place.alias("place"))
+        split = exact_split(df, ["content", "place"], 0.31)
+        return sorted(r["v"] for r in split.where("is_test").collect()), split
+
+    first, split = chosen("one", 3)
+    assert len(first) == 279 and first == chosen("two", 7)[0]
+    assert "Window" not in split._jdf.queryExecution().toString()
