@@ -30,6 +30,26 @@ def parse_decimal(text: Column) -> Column:
     return F.when(t.rlike(DECIMAL_TEXT), t.try_cast("double"))
 
 
+def shortest_decimal(c: Column) -> Column:
+    """A finite double as text with the fewest digits that read back as the same number.
+
+    Plain, with a digit after the point, from 0.0001 to below 1e16, and zero; otherwise with a signed exponent of two digits or more.
+    Numbers below 2.3e-308, which hold fewer digits, may get some more than they need.
+    """
+    written = [F.format_string(f"%.{places}e", c) for places in (14, 15, 16)]
+    text = F.when(written[0].cast("double") == c, written[0]).when(written[1].cast("double") == c, written[1]).otherwise(written[2])
+    sign = F.regexp_extract(text, "^-?", 0)
+    digits = F.regexp_replace(F.regexp_replace(text, "^-|[.]|e.*", ""), "(?<=.)0+$", "")
+    power = F.regexp_extract(text, "e(.*)", 1)
+    exponent = power.cast("int")
+    rest = lambda start: F.substr(digits, start)
+    whole = F.concat(F.rpad(F.substr(digits, F.lit(1), exponent + 1), exponent + 1, F.lit("0")), F.lit("."),
+                     F.when(F.length(digits) > exponent + 1, rest(exponent + 2)).otherwise("0"))
+    fraction = F.concat(F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits)
+    scientific = F.concat(F.substr(digits, F.lit(1), F.lit(1)), F.when(F.length(digits) > 1, F.concat(F.lit("."), rest(F.lit(2)))).otherwise(""), F.lit("e"), power)
+    return F.concat(sign, F.when(exponent.between(0, 15), whole).when(exponent.between(-4, -1), fraction).otherwise(scientific))
+
+
 def parse_float_like(text: Column) -> Column:
     """Like parse_decimal, but also accepts nan / inf / infinity as float parsing does."""
     t = utrim(text)

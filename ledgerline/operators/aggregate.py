@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 def sort_aggregated(df: DataFrame, *order) -> DataFrame:
     """Sort an aggregated result whose size is bounded by its key cardinalities.
 
-    Collapsing to one partition first lets the sort run without a range
-    partitioning pass (an extra sampling job); use only on aggregated or
-    otherwise bounded results, never on row-level tables.
+    The result alone moves to one partition, which saves the sampling job of a
+    range partitioning; the aggregation before it stays distributed. Use only on
+    aggregated or otherwise bounded results, never on row-level tables.
     """
-    return df.coalesce(1).orderBy(*order)
+    return df.repartition(1).sortWithinPartitions(*order)
 
 
 def summary_order(keys: Sequence[str]) -> list[Column]:

@@ -65,7 +65,8 @@ def _number(text):
 
 
 def decode_rows(data: bytes, encoding: str) -> list[tuple]:
-    """Rows of the ten selected columns from one file; numbers coerced, unparsable ones NULL."""
+    """Rows of the ten selected columns from one file. Texts are trimmed, and an empty field is NULL;
+    numbers are coerced, unparsable ones NULL."""
     text = data.decode(encoding, errors="strict")
     reader = csv.reader(io.StringIO(text, newline=""))
     header = next(reader, None)
@@ -81,7 +82,7 @@ def decode_rows(data: bytes, encoding: str) -> list[tuple]:
         if not fields:
             continue
         vals = {c: fields[pos[c]] if pos[c] < len(fields) else None for c in SELECTED_COLUMNS}
-        out.append((FIRST_ROW_NO + index, *[vals[c] for c in TEXT_COLUMNS],
+        out.append((FIRST_ROW_NO + index, *[vals[c].strip() if vals[c] else None for c in TEXT_COLUMNS],
                     *[_number(vals[c]) for c in NUMERIC_COLUMNS]))
         index += 1
     return out

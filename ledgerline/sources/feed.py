@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.jsonv import as_array, as_object, field, json_kind
+from ledgerline.functions.numbers import shortest_decimal
 from ledgerline.functions.text import utrim
 
 RECORD_KEYS = ("region", "amount", "month", "category")
@@ -131,15 +132,15 @@ def accepted_records(docs: DataFrame) -> DataFrame:
 
 
 def _csv_text(v: Column) -> Column:
-    """CSV text of a JSON value: strings as is, integers plain, other numbers shortest
-    round-trip, booleans as True / False, null or absent as NULL."""
+    """CSV text of a JSON value: strings as is, integers plain, other numbers with the
+    fewest digits that read back, booleans as True / False, null or absent as NULL."""
     kind = json_kind(v)
     s = F.schema_of_variant(v)
     is_int = s.isin("TINYINT", "SMALLINT", "INT", "BIGINT") | s.rlike(r"^DECIMAL\(\d+,0\)$")
     as_double = F.try_variant_get(v, "$", "double")
     return (F.when(kind == "string", F.variant_get(v, "$", "string"))
             .when((kind == "number") & is_int, F.variant_get(v, "$", "string"))
-            .when(kind == "number", as_double.cast("string"))
+            .when(kind == "number", shortest_decimal(as_double))
             .when(kind == "boolean", F.when(F.variant_get(v, "$", "boolean"), F.lit("True")).otherwise(F.lit("False")))
             .when(kind.isin("object", "array"), F.to_json(v)))
 

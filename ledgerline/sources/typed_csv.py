@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from functools import reduce
 from typing import Sequence
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, _parse_datatype_string
 
@@ -17,29 +19,62 @@ MISSING_TOKENS = ("", "NA", "N/A", "n/a", "#N/A", "#N/A N/A", "#NA", "<NA>", "NU
                   "NaN", "nan", "-NaN", "-nan", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN")
 
 
-def read_typed_csv(spark: SparkSession, path: str, schema: str, required: Sequence[str] = (),
+#: Types that a column can turn out to have, narrowest first; text otherwise.
+NARROWEST = ("bigint", "double", "boolean")
+
+
+def typed_text(text: Column, kind: str) -> Column:
+    """The value of a field's text as ``kind``; NULL if it has none."""
+    if kind == "string":
+        return text
+    return nan_to_null(parse_float_like(text)) if kind == "double" else text.try_cast(kind)
+
+
+def files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
+    """The CSV files at ``path``, those with the same first line together; empty files are left out."""
+    lines = (spark.read.text(path).select("value", "_metadata.file_path", "_metadata.file_block_start")
+             .withColumn("line", F.monotonically_increasing_id()).where("file_block_start = 0"))
+    first = lines.groupBy("file_path").agg(F.min_by("value", "line").alias("header"))
+    groups = first.groupBy("header").agg(F.sort_array(F.collect_list("file_path")).alias("files")).orderBy("header").collect()
+    return [[unquote(file) for file in group["files"]] for group in groups]
+
+
+def inferred_schema(raw: DataFrame, missing: Sequence[str] = MISSING_TOKENS) -> str:
+    """The narrowest type of each text column that fits all its rows, as a DDL string. A column without values is text."""
+    names, fits = [f"`{name}`" for name in raw.columns], []
+    for i, name in enumerate(names):
+        text = F.when(~F.col(name).isin(*missing), F.col(name))
+        fits.append(F.count(text).alias(f"n{i}"))
+        fits += [F.count(F.when(text.isNotNull(), typed_text(text, kind))).alias(f"{kind}{i}") for kind in NARROWEST]
+    found = raw.agg(*fits).first()
+    kinds = [next((kind for kind in NARROWEST if found[f"n{i}"] and found[f"{kind}{i}"] == found[f"n{i}"]), "string") for i in range(len(names))]
+    return ", ".join(f"{name} {kind}" for name, kind in zip(names, kinds))
+
+
+def read_typed_csv(spark: SparkSession, path: str, schema: str | None = None, required: Sequence[str] = (),
                    missing: Sequence[str] = MISSING_TOKENS) -> DataFrame:
     """The columns of ``schema`` (a DDL string), found by header name in any order, from the CSV files at ``path``.
+    Without a schema, all columns, each with the narrowest type that fits all its rows.
 
     Text stays as written, padding and line breaks included; a field in ``missing`` is NULL, and so is one that
-    cannot be read as its type. A required column that the header lacks fails the load; any other absent
-    column is NULL. All files of a folder share one header; a file with another one fails the job.
+    cannot be read as its type. A required column that the header of a file lacks fails the load; any other absent
+    column is NULL. The files of a folder may have different headers; each header is read once.
     """
-    reader = (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
-              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-              .option("maxColumns", 100_000))
-    header = reader.csv(path).columns
-    fields = StructType([StructField(c, StringType()) for c in header])
-    raw = reader.option("enforceSchema", False).schema(fields).csv(path).toDF(*[c.removeprefix(BOM) for c in header])
-    require_columns(raw, required)
+    options = {"header": True, "multiLine": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+               "maxColumns": 100_000, "enforceSchema": False}
+    parts = []
+    for files in files_by_header(spark, path) or [path]:
+        header = spark.read.options(**options).csv(files).columns
+        fields = StructType([StructField(c, StringType()) for c in header])
+        part = spark.read.options(**options).schema(fields).csv(files).toDF(*[c.removeprefix(BOM) for c in header])
+        parts.append(require_columns(part, required))
+    raw = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    schema = schema or inferred_schema(raw, missing)
 
     def typed(name: str, kind: str):
         if name not in raw.columns:
             return F.lit(None).cast(kind).alias(name)
         text = F.col(f"`{name}`")
-        text = F.when(~text.isin(*missing), text)
-        if kind == "string":
-            return text.alias(name)
-        return (nan_to_null(parse_float_like(text)) if kind == "double" else text.try_cast(kind)).alias(name)
+        return typed_text(F.when(~text.isin(*missing), text), kind).alias(name)
 
     return raw.select(*[typed(f.name, f.dataType.simpleString()) for f in _parse_datatype_string(schema).fields])

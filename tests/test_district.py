@@ -60,3 +60,14 @@ def test_reports_over_decoded_files(spark, scratch):
     quality = {(r["metric"], r["column_name"]): r["value"] for r in district.district_quality_report(spark, scratch).collect()}
     assert quality["rows", None] == 12 and quality["files", None] == 3 and quality["missing", "당월_매출_금액"] == 3
     assert quality["zero", "남성_매출_금액"] == 3 and quality["duplicate_rows", None] == 8
+
+
+def test_padding_changes_nothing_and_empty_fields_are_missing(spark, scratch):
+    rows = ["가,상,S1,한식,9,1,1,1,1,1", " 가\t,상 ,S1,　한식 ,1,1,1,1,1,1", "나,,S2,,50,1,1,1,1,1", "다,  ,S2, ,5,1,1,1,1,1", "가,상,S1,한식,9,1,1,1,1,1"]
+    files = [(1, "q1", bytearray("\n".join([",".join(SELECTED_COLUMNS), *rows]).encode("cp949", "replace")))]
+    spark.createDataFrame(files, "file_id bigint, path string, content binary").write.parquet(f"{scratch}/district_files.parquet")
+    report = {(r["metric"], r["column_name"]): r["value"] for r in district.district_quality_report(spark, scratch).collect()}
+    assert report["missing", "서비스_업종_코드_명"] == report["missing", "상권_구분_코드_명"] == 1
+    assert report["rows", None] == 5 and report["duplicate_rows", None] == 1
+    ranked = [tuple(r) for r in district.district_top_services(spark, scratch).collect()]
+    assert any("한식" in row and 19.0 in row for row in ranked) and not any(None in row for row in ranked)

@@ -1,5 +1,8 @@
 import json
 
+from pyspark.sql import functions as F
+
+from ledgerline.functions.numbers import shortest_decimal
 from ledgerline.sources.feed import accepted_records, records_as_csv_text, scan_feed_records, validate_feed
 from ledgerline.plans.feed import region_summary
 
@@ -73,3 +76,9 @@ def test_csv_text_forms(spark):
     out = records_as_csv_text(spark.createDataFrame([(1, body)], "doc_id bigint, body string")).collect()
     assert out[0]["amount"] == "12.5" and out[0]["category"] == "True"
     assert out[1]["amount"] == "3" and out[1]["region"] is None and out[1]["category"] is None
+
+
+def test_numbers_are_written_with_the_fewest_digits(spark):
+    numbers = [0.0, -0.0, 1.0, -1.5, 0.0001, 0.00009, 12345678.5, 1e15, 9999999999999998.0, 1e16, 1.5e-5, 1e23, 2.5e-307, 0.1 + 0.2, 2.0**-44, 1.7976931348623157e308, 1000.0]
+    rows = spark.createDataFrame([(x,) for x in numbers], "x double").select("x", shortest_decimal(F.col("x")).alias("text")).collect()
+    assert [r["text"] for r in rows] == [repr(x) for x in numbers]

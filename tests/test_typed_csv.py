@@ -4,6 +4,7 @@ import pytest
 
 from ledgerline.sources.orders import load_order_csv, ORDER_COLUMNS
 from ledgerline.sources.sinks import write_csv
+from ledgerline.sources.typed_csv import read_typed_csv
 
 SCHEMA = ("order_id bigint, order_date string, region string, category string, payment_method string, customer_gender string, "
           "quantity bigint, unit_price bigint, customer_age bigint, amount string, customer_id bigint, loaded_at string")
@@ -37,9 +38,26 @@ def test_missing_columns_are_named(spark, scratch):
         load_order_csv(spark, path)
 
 
-def test_files_with_another_column_order_are_not_misread(spark, scratch):
-    orders = spark.createDataFrame(ORDERS, SCHEMA).coalesce(1)
-    write_csv(orders, f"{scratch}/orders")
-    write_csv(orders.select(*reversed(orders.columns)), f"{scratch}/orders", mode="append")
-    with pytest.raises(Exception, match="(?i)header"):
-        load_order_csv(spark, f"{scratch}/orders").collect()
+def test_files_with_other_headers_are_read_by_name(spark, scratch):
+    folder, orders = f"{scratch}/new orders + more", spark.createDataFrame(ORDERS, SCHEMA).coalesce(1)
+    once = sorted(load_order_csv(spark, write_csv(orders, f"{scratch}/once")).collect(), key=str)
+    write_csv(orders, folder)
+    write_csv(orders.select(*reversed(orders.columns)), folder, mode="append", bom=True)
+    write_csv(orders.drop("customer_age"), folder, mode="append")
+    loaded = load_order_csv(spark, folder)
+    assert loaded.count() == 3 * len(ORDERS) and loaded.where("customer_age = 30").count() == 10
+    assert all(row in loaded.collect() for row in once)
+    write_csv(orders.drop("region"), folder, mode="append")
+    with pytest.raises(ValueError, match="region"):
+        load_order_csv(spark, folder)
+
+
+def test_types_follow_all_rows(spark, scratch):
+    rows = [(str(i), f"{i}.5", "true", None, "7") for i in range(500)]
+    columns = "whole string, part string, yes string, none string, late string"
+    path = write_csv(spark.createDataFrame(rows, columns).repartition(3), f"{scratch}/typed")
+    assert [kind for _, kind in read_typed_csv(spark, path).dtypes] == ["bigint", "double", "boolean", "string", "bigint"]
+    write_csv(spark.createDataFrame([("NA", "1", "False", "", "x")], columns), path, mode="append")  # one late text
+    loaded = read_typed_csv(spark, path)
+    assert [kind for _, kind in loaded.dtypes] == ["bigint", "double", "boolean", "string", "string"]
+    assert loaded.where("whole is null").count() == 1 and loaded.agg({"part": "sum"}).first()[0] == 500 * 499 / 2 + 251

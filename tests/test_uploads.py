@@ -2,15 +2,17 @@ from ledgerline.operators.contracts import apply_contract, reject_rows, upload_c
 from ledgerline.sources.uploads import parse_uploads, split_csv_text
 
 # made-up upload files for the test: BOM, CRLF, quoted fields and faulty values
-SEVEN = "﻿month,region,amount,category\r\n" + "\r\n".join([
-    "2025-01,서울,1000,A",
-    "2025-02, 부산 ,1,",
-    "2025-03,대구,\"1e3\",B",
-    "2025-04,인천,2500.5,C",
-    ",서울,100,A",
-    "2025-05,,100,A",
-    "2025-06,광주,0,A",
-]) + "\r\n\r\n"
+UPLOAD = "﻿category,amount,month,region\r\n" + "\r\n".join([
+    "tea,-3,2024-12,north",
+    "\"salt, fine\",.5,2024-12,　north　",
+    "",
+    ",7e2,2024-11,\"say \"\"west\"\"\"",
+    "tea,1,2024-00,north",
+    "tea,1,2024-12,\t",
+    " ,+12.25, 2024-10 ,east",
+    ",7e2,2024-11,\"say \"\"west\"\"\"",
+    "tea,,2024-12,north,more",
+])
 
 ODD = "region,amount,month,category\n" + "\n".join([
     "\"서울, 중구\",\"1,200\",2025-13,A",
@@ -31,16 +33,15 @@ def test_split_csv_text():
     assert recs[5][2] == "줄\n바꿈" and recs[5][4] == 'say "hi"'
 
 
-def test_contract_four_valid_three_rejected(spark):
-    df = spark.createDataFrame([(1, SEVEN)], "upload_id bigint, content string")
+def test_contract_keeps_good_rows_and_names_each_fault(spark):
+    df = spark.createDataFrame([(1, UPLOAD)], "upload_id bigint, content string")
     rules = upload_contract()
     checked = apply_contract(parse_uploads(df), rules)
-    valid = valid_rows(checked, ["upload_id", "row_no"], rules).orderBy("row_no").collect()
-    assert len(valid) == 4
-    assert valid[1]["region"] == "부산" and valid[1]["amount"] == 1.0 and valid[1]["category"] is None
-    assert valid[2]["amount"] == 1000.0
-    rej = {(r["row_no"], r["field"]): r["error_type"] for r in reject_rows(checked, ["upload_id", "row_no"]).collect()}
-    assert rej == {(6, "month"): "value_error", (7, "region"): "value_error", (8, "amount"): "greater_than"}
+    valid = valid_rows(checked, ["upload_id", "row_no"], rules).select("row_no", "month", "region", "amount", "category").orderBy("row_no")
+    west = ("2024-11", 'say "west"', 700.0, None)
+    assert [tuple(r) for r in valid.collect()] == [(3, "2024-12", "north", 0.5, "salt, fine"), (4, *west), (7, "2024-10", "east", 12.25, None), (8, *west)]
+    rejected = {(r["row_no"], r["field"]) for r in reject_rows(checked, ["upload_id", "row_no"]).collect()}
+    assert rejected == {(2, "amount"), (5, "month"), (6, "region"), (9, "amount"), (9, "extra")}
 
 
 def test_contract_odd_values(spark):

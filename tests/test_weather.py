@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.clock import local_time_text
 from ledgerline.plans.weather import HEADINGS, city_verdicts, enrichment_records, read_weather_export, run_status
 from ledgerline.sources.http import fetch_json
+from ledgerline.sources.responses import country_facts, weather_facts
 from ledgerline.sources.sinks import write_csv
 
 T0 = dt.datetime(2025, 1, 1, 12, 0, 0)
@@ -92,3 +93,11 @@ def test_published_runs_have_one_kind_of_temperature(spark, scratch):
         read_weather_export(spark, write_csv(broken, f"{scratch}/broken")).collect()
     with pytest.raises(ValueError, match="local_time"):
         read_weather_export(spark, write_csv(published.drop("현지시각"), f"{scratch}/short"))
+
+
+def test_a_reply_without_status_is_not_accepted(spark):
+    body = json.dumps({"current_weather": {"temperature": 3.5}, "timezones": ["UTC"]})
+    replies = spark.createDataFrame([(body, 200), (body, None), (body, 500)], "body string, status int")
+    weather, country = weather_facts(F.col("body"), F.col("status")), country_facts(F.col("body"), F.col("status"))
+    found = [tuple(r) for r in replies.select(weather["kind"], weather["usable"], country["usable"]).collect()]
+    assert found == [("number", True, True), ("bad_status", False, False), ("bad_status", False, False)]
