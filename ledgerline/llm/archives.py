@@ -40,7 +40,7 @@ def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def warc_record(page_id: int, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
+def warc_record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
     """A response record, or a revisit record that names the page whose response holds the payload."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http + payload if refers_to is None else http
@@ -135,7 +135,7 @@ def read_archives(packages: DataFrame, folder: str) -> DataFrame:
     def read(batches: Iterator[dict]) -> Iterator[dict]:
         store, _ = open_store(folder)
         names = ["page_id", "url", "payload_bytes", "payload_digest", "record_type", "refers_to", "payload"]
-        number = lambda uri: int(uri.strip("<>").rpartition(":")[2]) if uri else None
+        number = lambda uri: int(uri.strip("<>").rpartition(":")[2]) if uri and not uri.endswith(":None>") else None
         for batch in batches:
             for path in batch["path"]:
                 rows = []
@@ -165,7 +165,7 @@ def archive_pages(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
 
     Of pages with the same payload of at least ``least_bytes`` bytes the one with the largest
     page_id is stored, the others refer to it; a null html is an empty payload. Rows that repeat
-    a page_id and its payload are all stored.
+    a page_id and its payload are all stored, and so are pages without a page_id.
     """
     payload = F.coalesce("html", F.lit(""))
     hashed = pages.select("page_id", "url", "html", F.sha2(payload, 256).alias("payload_hash"))

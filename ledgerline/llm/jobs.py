@@ -58,8 +58,8 @@ def mixed_sources(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 1024 tokens."""
-    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    return packing.pack_documents(read_table(spark, base_dir, "documents"), ranks, with_ids=False)
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k")
+    return packing.pack_documents(read_table(spark, base_dir, "documents"), vocabulary, with_ids=False)
 
 
 def document_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -83,9 +83,13 @@ def mix_sources(df: DataFrame, weights: tuple[float, ...] = (1.0, 2.0, 3.0), max
 def emit_mix(df: DataFrame, **options) -> DataFrame:
     """The mixed corpus itself: each row of ``df`` as often as the mix takes it.
 
-    Document ids must be unique; rows with a null id are left out.
+    Of rows with the same doc_id the one with the smallest text hash stands for all; rows with a null id are left out.
     """
-    copies = mix_sources(df, **options).select(F.col("doc_id").alias("_id"), "copies").filter("copies > 0")
-    return (df.join(copies, F.col("doc_id") == F.col("_id"))
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-            .select(*df.columns))
+    named = df.filter("doc_id is not null")
+    if not named.groupBy("doc_id").count().filter("count > 1").isEmpty():
+        named = saved(named.withColumn("_order", F.xxhash64("text")).groupBy("doc_id")
+                      .agg(F.min_by(F.struct(*df.columns), F.struct("_order", "source")).alias("_row")).select("_row.*"), "one-row-each")
+    copies = mix_sources(named, **options).filter("copies > 0")
+    row = F.struct(*[named[c] for c in df.columns]).alias("row")  # its columns may have any names
+    return (named.join(copies, named["doc_id"] == copies["doc_id"])
+            .select(row, F.explode(F.sequence(F.lit(1), copies["copies"]))).select("row.*"))

@@ -149,10 +149,10 @@ def near_vector_groups(embeddings: DataFrame) -> DataFrame:
     """(vec_id, n_links, component_id, kept) for every row of ``embeddings`` (vec_id, embedding).
 
     Links have a cosine of LIKE or more. Vectors that are null, zero or hold null or
-    non-finite components, and those of another length, link with nothing.
+    non-finite components, and those of another length, link with nothing. A row without a vec_id is kept, without links or component_id.
     Fails if the audit still misses links after SEARCHES searches.
     """
-    usable = saved(usable_vectors(embeddings), "vectors")
+    usable = saved(usable_vectors(embeddings.filter("vec_id is not null")), "vectors")
     distinct = usable.groupBy("vector").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
     vectors = saved(distinct, "distinct-vectors")
     plain = vectors.select("id", "vector")
@@ -184,4 +184,4 @@ def near_vector_groups(embeddings: DataFrame) -> DataFrame:
     component = F.coalesce("root", "vec_id")
     return (embeddings.select("vec_id").join(named, F.col("vec_id") == F.col("_id"), "left")
             .select("vec_id", F.coalesce(F.col("links") - 1, F.lit(0)).alias("n_links"), component.alias("component_id"),
-                    (component == F.col("vec_id")).alias("kept")))
+                    F.coalesce(component == F.col("vec_id"), F.lit(True)).alias("kept")))

@@ -8,6 +8,7 @@ leaves at most a few sequences underfull, so the loss stays below a tenth of a p
 from __future__ import annotations
 
 import base64
+import json
 import zlib
 from collections.abc import Iterator
 
@@ -30,25 +31,35 @@ def cut(n_ids: int, length: int) -> list[tuple[int, int]]:
     return [(0, min(first, n_ids)), *((s, length) for s in range(first, n_ids, length))] if n_ids else []
 
 
-def tokenized_pieces(df: DataFrame, ranks_path: str, length: int, end_id: int, with_ids: bool) -> DataFrame:
+def tokenized_pieces(df: DataFrame, vocabulary: str, length: int, end_id: int, with_ids: bool) -> DataFrame:
     """One row per piece: doc_id, piece, start, length, ids_crc32 and, if asked for, the ids.
 
-    ``ranks_path`` names the vocabulary in rank form; the driver reads it and sends it
-    along. A null text is empty and gives the end id alone. Text that spells a special
-    token is ordinary text.
+    ``vocabulary`` is the path of a vocabulary without its ending: as .json in the form of the tokenizers
+    library, whose ids are given, and as .tiktoken in rank form, which gives the same ids faster. The driver reads both and
+    sends them along. A null text is empty and gives the end id alone. Text that spells a special token becomes that token.
     """
-    with open(ranks_path, "rb") as f:
-        vocabulary = df.sparkSession.sparkContext.broadcast(f.read())
+    with open(f"{vocabulary}.tiktoken", "rb") as ranks, open(f"{vocabulary}.json", encoding="utf-8") as full:
+        shared = df.sparkSession.sparkContext.broadcast((ranks.read(), full.read()))
 
     def tokenize(batches: Iterator[dict]) -> Iterator[dict]:
         import tiktoken
 
-        ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, vocabulary.value.splitlines())}
-        encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, shared.value[0].splitlines())}
+        special = {token["content"]: token["id"] for token in json.loads(shared.value[1])["added_tokens"]}
+        encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+
+        def encode(text: str) -> np.ndarray:
+            try:
+                return encoding.encode_to_numpy(text, allowed_special="all")
+            except ValueError:  # too much white space in a row for its pattern
+                from tokenizers import Tokenizer
+
+                return np.array(Tokenizer.from_str(shared.value[1]).encode(text, add_special_tokens=False).ids, np.uint32)
+
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = np.append(encoding.encode_to_numpy(text or "", disallowed_special=()), end_id).astype("<u4")
+                ids = np.append(encode(text or ""), end_id).astype("<u4")
                 for piece, (start, size) in enumerate(cut(len(ids), length)):
                     part = ids[start:start + size]
                     rows.append((doc_id, piece, start, size, zlib.crc32(part), part.astype("i4") if with_ids else None))
@@ -117,14 +128,14 @@ def best_two_fit(lengths: np.ndarray, room: int) -> tuple[np.ndarray, np.ndarray
     return bins, offsets
 
 
-def pack_documents(df: DataFrame, ranks_path: str, length: int = 1024, end_id: int = 2,
+def pack_documents(df: DataFrame, vocabulary: str, length: int = 1024, end_id: int = 2,
                    with_ids: bool = True) -> DataFrame:
     """Pack (doc_id, text) rows into sequences of at most ``length`` tokens.
 
     Adds to each piece its ``sequence_id`` and its ``offset`` there. Only documents
     longer than a sequence are cut. Repeated rows are packed as often as they occur.
     """
-    pieces = saved(tokenized_pieces(df, ranks_path, length, end_id, with_ids), "token-pieces")
+    pieces = saved(tokenized_pieces(df, vocabulary, length, end_id, with_ids), "token-pieces")
     blocks = -(-pieces.count() // BLOCK_PIECES) or 1
 
     def pack(block: pd.DataFrame) -> pd.DataFrame:

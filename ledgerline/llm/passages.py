@@ -1,9 +1,10 @@
-"""Passages that repeat across documents, found by the windows of LEAST_WORDS words that documents share.
+"""Passages of LEAST_WORDS words or more that repeat across documents, found by sparse suffix arrays.
 
-A passage is repeated where each of its windows stands in several documents, so equal windows
-meet by their hash and need no order. To keep most windows out of the shuffle, a first pass
-compares one key of each: the smallest hash among its runs of GRAM words. Equal windows have
-equal keys, so a window whose key stands in one document only is not repeated.
+In each window of LEAST_WORDS words the run of GRAM words with the smallest hash marks a place. Equal
+windows mark the same place, so only the suffixes that begin at marked places are retained. They are
+sorted by the words that follow, and once more by the words before them, and each is compared
+with its neighbours: no other suffix matches it further than they do. Where both matches together are long
+enough, they are extended to windows on either side, which are confirmed by their content.
 """
 
 from __future__ import annotations
@@ -14,62 +15,120 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.hashing import distinct, gram_hashes, word_hashes, words_of
+from ledgerline.llm.hashing import gram_hashes, word_hashes, words_of
 from ledgerline.llm.tables import map_batches, saved
 
 LEAST_WORDS = 50
 GRAM = 16
+#: Words compared on either side of a marked run, one byte each: equal words agree, and others rarely do.
+BESIDE = LEAST_WORDS - GRAM
+#: Texts that a task holds as Python values at a time.
+TEXTS = 500
 
 
-def window_keys(words: np.ndarray) -> np.ndarray:
-    """The smallest hash of GRAM words in each window of LEAST_WORDS words."""
+def marked_places(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(hash, place) of the smallest run of GRAM words in each window of LEAST_WORDS words, the first of equal ones."""
     least, width, runs = gram_hashes(words, GRAM), 1, LEAST_WORDS - GRAM + 1
     if len(least) < runs:
-        return np.zeros(0, np.int64)
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    place = np.arange(len(least))
     while width < runs:  # the minima of two overlapping stretches give that of a longer one
         step = min(width, runs - width)
-        least, width = np.minimum(least[:-step], least[step:]), width + step
-    return least.view(np.int64)
+        later = least[step:] < least[:-step]
+        least, place, width = np.where(later, least[step:], least[:-step]), np.where(later, place[step:], place[:-step]), width + step
+    return least.view(np.int64), place
 
 
-def document_keys(docs: DataFrame) -> DataFrame:
-    """(key, doc_id): the distinct window keys of each document."""
-    def select(batches: Iterator[dict]) -> Iterator[dict]:
+def retained_suffixes(docs: DataFrame) -> DataFrame:
+    """(key, doc_id, place, after, before): the suffixes at marked places with the words on either side; the key is the marked run."""
+    def retain(batches: Iterator[dict]) -> Iterator[dict]:
         for batch in batches:
-            keys = [distinct(window_keys(word_hashes(text))) for text in batch["text"]]
-            yield {"key": np.concatenate([np.zeros(0, np.int64), *keys]),
-                   "doc_id": np.repeat(np.array(batch["doc_id"], np.int64), [len(k) for k in keys])}
-
-    return map_batches(docs, select, "key long, doc_id long")
-
+            found = {name: [] for name in ("key", "place", "after", "before")}
+            counts = []
+            for text in batch["text"]:
+                words = word_hashes(text)
+                keys, places = marked_places(words)
+                new = np.append(True, places[1:] != places[:-1]) if len(places) else np.zeros(0, bool)
+                keys, places = keys[new], places[new]
+                beside = np.concatenate([np.zeros(BESIDE, np.uint8), (words >> np.uint64(56)).astype(np.uint8), np.zeros(BESIDE, np.uint8)])
+                step = np.arange(BESIDE)
+                found["key"].append(keys)
+                found["place"].append(places)
+                found["after"] += [row.tobytes() for row in beside[places[:, None] + BESIDE + GRAM + step]]
+                found["before"] += [row.tobytes() for row in beside[places[:, None] + BESIDE - 1 - step]]
+                counts.append(len(keys))
+            yield {"key": np.concatenate([np.zeros(0, np.int64), *found["key"]]), "place": np.concatenate([np.zeros(0, np.int64), *found["place"]]),
+                   "after": found["after"], "before": found["before"], "doc_id": np.repeat(np.array(batch["doc_id"], np.int64), counts)}
+
+    return map_batches(docs, retain, "key long, doc_id long, place int, after binary, before binary", TEXTS)
+
+
+def compared_with_neighbours(suffixes: DataFrame, side: str, result: str) -> DataFrame:
+    """Sort ``suffixes`` by key and the words in ``side``; replace these by the number of words that a neighbour shares.
+
+    The first and last suffix of a partition have neighbours elsewhere and count as matching in full, which
+    costs a comparison later but loses nothing. Suffixes whose neighbours have other keys are dropped.
+    """
+    kept = [c for c in suffixes.columns if c != side]
 
-def document_windows(docs: DataFrame) -> DataFrame:
-    """(window, doc_id, start): hash and first word of each window of ``docs`` (doc_id, text, keys) that has one of ``keys``."""
-    def select(batches: Iterator[dict]) -> Iterator[dict]:
+    def compare(batches: Iterator[dict]) -> Iterator[dict]:
+        held, reach = None, BESIDE
+        for batch in batches:
+            if held:
+                batch = {c: [*held[c], *batch[c]] for c in batch}
+            if not batch["key"]:
+                continue
+            keys, words = np.array(batch["key"], np.int64), np.frombuffer(b"".join(batch[side]), np.uint8).reshape(-1, BESIDE)
+            shared = np.minimum.accumulate(words[1:] == words[:-1], axis=1).sum(axis=1)
+            shared[keys[1:] != keys[:-1]] = -1
+            best = np.maximum(np.append(reach, shared[:-1]), shared) if len(shared) else shared
+            good = np.flatnonzero(best >= 0)
+            yield {c: [batch[c][i] for i in good] for c in kept} | {result: best[good]}
+            held, reach = {c: batch[c][-1:] for c in batch}, shared[-1] if len(shared) else reach
+        if held:
+            yield {c: held[c] for c in kept} | {result: [BESIDE]}
+
+    types = dict(suffixes.dtypes)
+    ordered = suffixes.repartitionByRange("key", side, "doc_id", "place").sortWithinPartitions("key", side)
+    return map_batches(ordered, compare, ", ".join(f"{c} {types[c]}" for c in kept) + f", {result} int")
+
+
+def matched_windows(docs: DataFrame) -> DataFrame:
+    """(window, doc_id, start): hash and first word of each window that the ``matches`` of ``docs`` (doc_id, text, matches) can hold."""
+    def extend(batches: Iterator[dict]) -> Iterator[dict]:
         for batch in batches:
             windows, starts = [np.zeros(0, np.uint64)], []
-            for text, keys in zip(batch["text"], batch["keys"]):
-                words = word_hashes(text)
-                starts.append(np.flatnonzero(np.isin(window_keys(words), np.array(keys, np.int64))))
-                windows.append(gram_hashes(words, LEAST_WORDS)[starts[-1]])
+            for text, matches in zip(batch["text"], batch["matches"]):
+                hashes = gram_hashes(word_hashes(text), LEAST_WORDS)
+                place, left, right = np.array([[m["place"], m["left"], m["right"]] for m in matches]).T
+                change = np.zeros(len(hashes) + 1, np.int64)
+                np.add.at(change, np.clip(place - left, 0, len(hashes)), 1)
+                np.add.at(change, np.clip(place + GRAM + right - LEAST_WORDS + 1, 0, len(hashes)), -1)
+                starts.append(np.flatnonzero(np.cumsum(change[:-1]) > 0))
+                windows.append(hashes[starts[-1]])
             yield {"window": np.concatenate(windows).view(np.int64), "start": np.concatenate([np.zeros(0, np.int64), *starts]),
                    "doc_id": np.repeat(np.array(batch["doc_id"], np.int64), [len(s) for s in starts])}
 
-    return map_batches(docs, select, "window long, doc_id long, start int")
+    return map_batches(docs, extend, "window long, doc_id long, start int", TEXTS)
 
 
 def repeated_windows(docs: DataFrame) -> DataFrame:
     """(doc_id, start, other): the LEAST_WORDS words from ``start`` on also stand in the document ``other``.
 
-    ``other`` is the smallest doc_id that holds them; for that document itself, the largest.
-    Words are counted from 0. Rows without a doc_id, and texts that are null or shorter, have none.
+    ``other`` is the smallest doc_id that holds them; for that document itself, the largest. Words are counted from 0.
+    Rows without a doc_id, those whose doc_id has several texts, and texts that are null or shorter have none.
     """
     texts = docs.select("doc_id", "text").filter("doc_id is not null")
-    keys = saved(document_keys(texts), "window-keys")
+    digest = F.xxhash64("text")
+    several_texts = texts.groupBy("doc_id").agg(F.min(digest).alias("low"), F.max(digest).alias("high")).filter("low < high")
+    texts = texts.join(saved(several_texts.select("doc_id"), "repeated-ids"), "doc_id", "left_anti")
+    suffixes = saved(retained_suffixes(texts), "suffixes")
     several = [F.min("doc_id").alias("low"), F.max("doc_id").alias("high")]
-    repeated = saved(keys.groupBy("key").agg(*several).filter("low < high").select("key"), "repeated-keys")
-    by_doc = keys.join(repeated, "key").groupBy("doc_id").agg(F.collect_list("key").alias("keys"))
-    windows = saved(document_windows(texts.join(by_doc, "doc_id").select("doc_id", "text", "keys")), "windows")
+    repeated = suffixes.groupBy("key").agg(*several).filter("low < high").select("key")
+    after = compared_with_neighbours(suffixes.join(repeated, "key"), "after", "right")
+    both = compared_with_neighbours(after, "before", "left").filter(f"left + right >= {BESIDE}")
+    matches = both.groupBy("doc_id").agg(F.collect_list(F.struct("place", "left", "right")).alias("matches"))
+    windows = saved(matched_windows(texts.join(matches, "doc_id").select("doc_id", "text", "matches")), "windows")
     shared = saved(windows.groupBy("window").agg(*several).filter("low < high"), "shared-windows")
     other = F.when(F.col("doc_id") > F.col("low"), F.col("low")).otherwise(F.col("high"))
     return windows.join(shared, "window").select("doc_id", "start", other.alias("other"))
@@ -106,7 +165,8 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
 def without_repeats(docs: DataFrame) -> DataFrame:
     """``docs`` with each repeated passage left only in the document of smallest doc_id.
 
-    Other columns stay as they are; documents that lose all their words go. Rows without a doc_id stay whole.
+    Other columns stay as they are; documents that lose all their words go. Rows without a doc_id, and those
+    whose doc_id has several texts, stay whole.
     """
     def cut(batches: Iterator[dict]) -> Iterator[dict]:
         for batch in batches:
@@ -120,8 +180,9 @@ def without_repeats(docs: DataFrame) -> DataFrame:
             yield {"_id": batch["_id"], "_text": texts}
 
     later = merged_spans(repeated_windows(docs).filter("other < doc_id"))
-    changed = saved(map_batches(docs.select(F.col("doc_id").alias("_id"), "text").join(later, F.col("_id") == F.col("doc_id")).drop("doc_id"),
-                                cut, "_id long, _text string"), "shortened-texts").dropDuplicates(["_id"])
-    text = F.when(F.col("_id").isNull(), F.col("text")).otherwise(F.col("_text"))
-    return (docs.join(changed, F.col("doc_id") == F.col("_id"), "left").filter("_id is null or trim(_text) <> ''")
-            .withColumn("text", text).select(*docs.columns))
+    found = docs.select("doc_id", "text").join(later, "doc_id").dropDuplicates(["doc_id"])
+    changed = saved(map_batches(found.withColumnsRenamed({"doc_id": "_id"}), cut, "_id long, _text string"), "shortened-texts")
+    text = F.when(changed["_id"].isNull(), docs["text"]).otherwise(changed["_text"])
+    row = F.struct(*[text.alias(c) if c == "text" else docs[c] for c in docs.columns]).alias("row")  # its columns may have any names
+    return (docs.join(changed, docs["doc_id"] == changed["_id"], "left").filter(changed["_id"].isNull() | (F.trim(changed["_text"]) != ""))
+            .select(row).select("row.*"))

@@ -115,6 +115,7 @@ def train(docs: DataFrame, grades: DataFrame, most_rows: int = 8000) -> OrdinalM
 def grade_texts(docs: DataFrame, model: OrdinalModel, at_least: int) -> DataFrame:
     """Add ``expected_grade`` and ``tail_probability``, that of grade ``at_least`` or better, to every row.
 
+    If no text that the model was fitted to has that grade, the best one known stands in for it.
     A null or empty text is graded as one without features. Existing columns of these
     names are replaced.
     """
@@ -129,7 +130,7 @@ def grade_texts(docs: DataFrame, model: OrdinalModel, at_least: int) -> DataFram
                 index, value = features(text)
                 scores[i] = weights[index] @ value
             tails = OrdinalModel(weights, thresholds).at_least(scores)
-            yield batch | {"expected_grade": tails.sum(axis=1), "tail_probability": tails[:, at_least - 1]}
+            yield batch | {"expected_grade": tails.sum(axis=1), "tail_probability": tails[:, min(at_least, tails.shape[1]) - 1]}
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
     return map_batches(docs, grade, f"{schema}, expected_grade double, tail_probability double")

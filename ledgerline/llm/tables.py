@@ -47,17 +47,17 @@ def number_within(df: DataFrame, group: str, band: Column, order: list, name: st
             .drop("_band", "_group", "_start_band", "_start", "_inside"))
 
 
-def map_batches(df: DataFrame, function: Callable[[Iterator[dict]], Iterator[dict]], schema: str) -> DataFrame:
+def map_batches(df: DataFrame, function: Callable[[Iterator[dict]], Iterator[dict]], schema: str, most_rows: int = 1 << 30) -> DataFrame:
     """Run ``function`` over the batches of each partition.
 
-    It gets and gives batches as {column: values}; ``schema`` describes what it gives.
+    It gets and gives batches as {column: values}; ``schema`` describes what it gives. Batches have ``most_rows`` rows at most.
     The package's functions are sent to the executors by value.
     """
     ship_package()
     fields = to_arrow_schema(_parse_datatype_string(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in function(b.to_pydict() for b in batches):
+        for columns in function(b.slice(at, most_rows).to_pydict() for b in batches for at in range(0, b.num_rows or 1, most_rows)):
             yield pa.RecordBatch.from_arrays([pa.array(columns[f.name], f.type) for f in fields], schema=fields)
 
     return df.mapInArrow(run, schema)

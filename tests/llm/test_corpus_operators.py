@@ -140,10 +140,9 @@ def test_packing_round_trip_and_fit(spark):
     tokenizers = pytest.importorskip("tokenizers")
     folder = os.environ["TOKENIZER_DIR"]
     rows = [(i, " ".join(words(i, 5 + 37 * i % 900))) for i in range(80)]
-    rows += [(100, None), (101, ""), (102, "<|endoftext|> it's  two　 spaces\n\n é 漢字 123"), (103, "word " * 5000)]
-    pieces = packing.pack_documents(spark.createDataFrame(rows, TEXT), os.path.join(folder, "byte_bpe_50k.tiktoken")).toPandas()
+    rows += [(100, None), (101, ""), (102, "<|endoftext|> it's  two　 spaces\n\n é 漢字 123"), (103, "word " * 5000), (104, "\n" * 300_000), (105, "a" + " " * 300_000 + "b")]
+    pieces = packing.pack_documents(spark.createDataFrame(rows, TEXT), os.path.join(folder, "byte_bpe_50k")).toPandas()
     reference = tokenizers.Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    reference.encode_special_tokens = True
     for doc_id, text in rows:
         own = pieces[pieces.doc_id == doc_id].sort_values("piece")
         ids = np.concatenate(own.ids.to_list())
@@ -242,7 +241,56 @@ def test_empty_tables_give_empty_results(spark):
     assert passages.repeated_passages(docs).count() == 0 and passages.without_repeats(docs).count() == 0
     assert licenses.scan_licenses(docs).count() == 0 and mixing.emit_mix(docs).count() == 0
     assert fingerprints.fingerprint_stability(docs).count() == 0
-    assert packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")).count() == 0
+    assert packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k")).count() == 0
     assert sharding.shard_records(docs, "doc_id", [1.0]).count() == 0
     assert archives.archive_pages(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
     assert near_vectors.near_vector_groups(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
+
+
+def test_rows_without_ids_and_repeated_ids(spark):
+    text = " ".join(words(12, 60))
+    found = near_duplicates.near_duplicate_groups(spark.createDataFrame([(None, text), (1, text), (2, text)], TEXT)).collect()
+    assert {(r["doc_id"], r["component_id"], r["kept"]) for r in found} == {(None, None, True), (1, 1, True), (2, 1, False)}
+    pages = spark.createDataFrame([(None, "u", "same"), (7, "u", "same"), (None, None, None)], "page_id long, url string, html string")
+    assert sorted((r["page_id"] or 0, r["record_type"]) for r in archives.archive_pages(pages).collect()) == [(0, "response")] * 2 + [(7, "response")]
+    vectors = spark.createDataFrame([(None, [1.0, 2.0]), (3, [1.0, 2.0]), (4, [1.0, 2.0])], "vec_id long, embedding array<double>")
+    found = near_vectors.near_vector_groups(vectors).collect()
+    assert {(r["vec_id"], r["n_links"], r["component_id"], r["kept"]) for r in found} == {(None, 0, None, True), (3, 1, 3, True), (4, 1, 3, False)}
+    rows = [(1, "one text", "a", 5, 5), (1, "another text", "a", 5, 5), (2, "two words", "a", 5, 5), (None, "lost", "a", 5, 5)]
+    mixed = mixing.emit_mix(spark.createDataFrame(rows, f"{TEXT}, source string, copies int, _id int")).collect()
+    assert sorted(r["doc_id"] for r in mixed) == [1, 2] and {r["copies"] for r in mixed} == {5}
+
+
+def test_grades_without_a_clean_text(spark):
+    docs = spark.createDataFrame([(i, "good words" if i % 2 else "BAD!! BAD!!") for i in range(40)], TEXT)
+    labels = spark.createDataFrame([(i, i % 2, 1) for i in range(40)], "doc_id long, quality int, toxic int")
+    assert {r["doc_id"] % 2 for r in quality.select_clean(docs, labels).collect()} == {1}
+
+
+def test_repeated_windows_equal_a_plain_comparison(spark):
+    r, shared = random.Random(21), [words(300 + i, 90) for i in range(6)]
+    texts = []
+    for i in range(60):  # pieces of shared passages of all lengths, some from the middle, among other words and short cycles
+        parts = words(400 + i, r.randrange(40))
+        for _ in range(r.randrange(4)):
+            passage, start = r.choice(shared), r.randrange(60)
+            parts += passage[start:start + r.randrange(10, 90)] + words(r.random(), r.randrange(3))
+        texts.append(parts + ["a", "b", "b"] * r.choice([0, 0, 20, 40]))
+    holders = {}
+    for i, text in enumerate(texts):
+        for start in range(len(text) - 49):
+            holders.setdefault(tuple(text[start:start + 50]), []).append((i, start))
+    expected = set()
+    for places in holders.values():
+        ids = {i for i, _ in places}
+        if len(ids) > 1:
+            expected |= {(i, start, min(ids) if i > min(ids) else max(ids)) for i, start in places}
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], TEXT).repartition(4)
+    assert expected and {tuple(r) for r in passages.repeated_windows(docs).collect()} == expected
+
+
+def test_repeats_beside_repeated_ids_and_clashing_columns(spark):
+    text = " ".join(words(31, 70))
+    rows = [(1, text, 5, "x"), (2, text + " end", 5, "x"), (3, text, 5, "x"), (3, "another", 5, "x"), (4, text, 5, "x"), (4, text, 5, "x")]
+    left = passages.without_repeats(spark.createDataFrame(rows, f"{TEXT}, _id int, _text string")).collect()
+    assert sorted((r["doc_id"], r["text"], r["_id"], r["_text"]) for r in left) == [(1, text, 5, "x"), (2, "end", 5, "x"), (3, "another", 5, "x"), (3, text, 5, "x")]
