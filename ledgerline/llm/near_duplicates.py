@@ -6,13 +6,14 @@ equal coordinates meet (the frequent rest is skipped and only compared). Pairs t
 are kept from MATCHES equal coordinates on and confirmed on their full shingle sets.
 
 Large groups do not give all their pairs: documents with equal shingle sets are one from
-the start, each posting list is first linked to a few of its members in turn, and only
-lists that still join different groups are compared in full.
+the start, and each posting list is first linked to a few of its members in turn. Lists that
+still join different groups mostly hold texts of one template, alike but not enough. Their
+documents are posted once more, under their rarest shingles, which a template does not share.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -28,7 +29,7 @@ COORDINATES, MATCHES = 64, 34
 POSTED = COORDINATES - MATCHES + 1
 #: Cells that count how frequent coordinate-value pairs are; the counts steer cost, never results.
 CELLS = 1 << 20
-#: How often every posting list is linked to one of its members before the rest is compared in full.
+#: How often every posting list is linked to one of its members before the rest meets by rare shingles.
 HEADS = 3
 SEEDS = mix64(np.arange(1, COORDINATES + 1, dtype=np.uint64))
 
@@ -57,18 +58,25 @@ def pair_keys(values: np.ndarray) -> np.ndarray:
     return mix64(values.astype(np.uint64) ^ SEEDS)
 
 
-def frequent_cells(signed: DataFrame) -> np.ndarray:
-    """How many pairs fall into each of CELLS cells, where that is well above the mean; else 0."""
+def signature_keys(batch: dict) -> np.ndarray:
+    return pair_keys(np.frombuffer(b"".join(batch["signature"]), np.uint32).reshape(-1, COORDINATES)).ravel()
+
+
+def shingle_keys(batch: dict) -> np.ndarray:
+    return np.concatenate([np.zeros(0, np.uint64), *map(shingle_set, batch["text"])])
+
+
+def frequent_cells(rows: DataFrame, keys_of: Callable[[dict], np.ndarray], n_keys: int) -> np.ndarray:
+    """How many keys fall into each of CELLS cells, where that is well above the mean; else 0."""
     def cells(batches: Iterator[dict]) -> Iterator[dict]:
         total = np.zeros(CELLS, np.int64)
         for batch in batches:
-            keys = pair_keys(np.frombuffer(b"".join(batch["signature"]), np.uint32).reshape(-1, COORDINATES))
-            total += np.bincount((keys >> np.uint64(44)).astype(np.int64).ravel(), minlength=CELLS)
+            total += np.bincount((keys_of(batch) >> np.uint64(44)).astype(np.int64), minlength=CELLS)
         used = np.flatnonzero(total > 1)
         yield {"cell": used, "n": total[used]}
 
-    counted = map_batches(signed.select("signature"), cells, "cell int, n long").groupBy("cell").agg(F.sum("n").alias("n"))
-    usual = signed.count() * COORDINATES / CELLS
+    counted = map_batches(rows, cells, "cell int, n long").groupBy("cell").agg(F.sum("n").alias("n"))
+    usual = n_keys / CELLS
     frequent = np.zeros(CELLS, np.int64)
     for row in counted.filter(F.col("n") >= 4 * usual + 16).collect():  # at most a quarter of the cells
         frequent[row["cell"]] = row["n"]
@@ -77,7 +85,7 @@ def frequent_cells(signed: DataFrame) -> np.ndarray:
 
 def postings(signed: DataFrame) -> DataFrame:
     """(key, doc) for the POSTED rarest coordinate-value pairs of each document."""
-    frequent = signed.sparkSession.sparkContext.broadcast(frequent_cells(signed))
+    frequent = signed.sparkSession.sparkContext.broadcast(frequent_cells(signed.select("signature"), signature_keys, signed.count() * COORDINATES))
 
     def post(batches: Iterator[dict]) -> Iterator[dict]:
         for batch in batches:
@@ -89,6 +97,30 @@ def postings(signed: DataFrame) -> DataFrame:
     return map_batches(signed.select("doc_id", "signature"), post, "key long, doc long")
 
 
+def rare_postings(docs: DataFrame, n_shingles: int) -> DataFrame:
+    """(key, doc, root, size, place) for the rarest quarter of the shingles of ``docs`` (doc_id, root, text), in an order that all share.
+
+    Documents that share 75 % of their union have 3 / 7 of their sizes in common, so enough shingles must
+    follow the first common one in both.
+    """
+    frequent = docs.sparkSession.sparkContext.broadcast(frequent_cells(docs.select("text"), shingle_keys, n_shingles))
+
+    def post(batches: Iterator[dict]) -> Iterator[dict]:
+        for batch in batches:
+            keys, sizes = [np.zeros(0, np.uint64)], []
+            for text in batch["text"]:
+                shingles = shingle_set(text)
+                order = np.lexsort((shingles, frequent.value[(shingles >> np.uint64(44)).astype(np.int64)]))
+                keys.append(shingles[order[:len(order) // 4 + 1]])
+                sizes.append(len(order))
+            posted = np.array([len(k) for k in keys[1:]], np.int64)
+            yield {"key": np.concatenate(keys).view(np.int64), "doc": np.repeat(np.array(batch["doc_id"], np.int64), posted),
+                   "root": np.repeat(np.array(batch["root"], np.int64), posted), "size": np.repeat(np.array(sizes, np.int64), posted),
+                   "place": np.arange(posted.sum()) - np.repeat(np.cumsum(posted) - posted, posted)}
+
+    return map_batches(docs, post, "key long, doc long, root long, size int, place int")
+
+
 def likely(pairs: DataFrame, signed: DataFrame) -> DataFrame:
     """The pairs (a, b, root_a, root_b) with at least MATCHES equal coordinates, and their number,
     if the sizes allow the similarity."""
@@ -142,10 +174,11 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) for every row of ``docs`` (doc_id, text).
 
     Groups are connected by links of 75 % common five-word shingles; their smallest doc_id
-    names them and is kept. A null text, or one without words, stands alone.
+    names them and is kept. A null text, or one without words, stands alone. A row without a doc_id
+    is kept too and has no component_id.
     """
     signed = saved(signatures(docs), "signatures")
-    sets = signed.filter("n_shingles > 0").groupBy("set_hash").agg(F.min("doc_id").alias("first_id"))
+    sets = signed.filter("n_shingles > 0 and doc_id is not null").groupBy("set_hash").agg(F.min("doc_id").alias("first_id"))
     firsts = saved(signed.join(sets, (signed.doc_id == sets.first_id) & (signed.set_hash == sets.set_hash))
                    .select("doc_id", "n_shingles", "signature").dropDuplicates(["doc_id"]), "distinct-sets")
     posted = saved(postings(firsts), "postings")
@@ -162,13 +195,19 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         links = confirmed(saved(best, "likely-pairs"), texts)
         roots = merged(roots, links)
         left = rooted(left.select("key", "doc"), "doc", roots)
-    mixed = left.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high").select("key")
-    left = saved(left.join(mixed, "key"), "mixed-postings")
-    other = left.select("key", F.col("doc").alias("b"), F.col("root").alias("root_b"))
-    across = (left.select("key", F.col("doc").alias("a"), F.col("root").alias("root_a")).join(other, "key")
-              .filter("root_a < root_b").drop("key").distinct())
+    several = [F.min("root").alias("low"), F.max("root").alias("high")]
+    mixed = left.groupBy("key").agg(*several).filter("low < high").select("key")
+    undecided = saved(left.join(mixed, "key").select("doc", "root").distinct(), "undecided-documents")
+    chosen = firsts.join(undecided, F.col("doc_id") == F.col("doc"), "left_semi").select("doc_id", "n_shingles")
+    unlike = texts.join(undecided.withColumnRenamed("doc", "doc_id"), "doc_id").dropDuplicates(["doc_id"]).select("doc_id", "root", "text")
+    rare = saved(rare_postings(unlike, chosen.agg(F.sum("n_shingles")).first()[0] or 0), "rare-postings")
+    rare = rare.join(rare.groupBy("key").agg(*several).filter("low < high").select("key"), "key")
+    one, other = (rare.select("key", *[F.col(c).alias(f"{c}_{side}") for c in ("doc", "root", "size", "place")]) for side in "ab")
+    enough = "7L * least(size_a - place_a, size_b - place_b) >= 3L * (size_a + size_b)"
+    across = (one.join(other, "key").filter(f"root_a < root_b and {enough}")
+              .select(F.col("doc_a").alias("a"), F.col("doc_b").alias("b"), "root_a", "root_b").distinct())
     roots = merged(roots, confirmed(saved(likely(across, firsts), "likely-pairs"), texts))
     named = rooted(sets.withColumnRenamed("first_id", "doc_id"), "doc_id", roots).select(F.col("set_hash"), "root")
     grouped = signed.select("doc_id", "n_shingles", "set_hash").join(named, "set_hash", "left")
-    component = F.coalesce("root", "doc_id")
-    return grouped.select("doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept"))
+    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("root", "doc_id"))
+    return grouped.select("doc_id", "n_shingles", component.alias("component_id"), F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept"))
