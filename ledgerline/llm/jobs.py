@@ -92,8 +92,7 @@ def compressed_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
 def text_pieces(spark: SparkSession, base_dir: str) -> DataFrame:
     """Number and digest of the SentencePiece ids of each document, and the digest of the text decoded from them."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    encoded = pieces.encode_texts(read_table(spark, base_dir, "documents"), model)
-    return (pieces.decode_ids(encoded, model)
+    return (pieces.encode_texts(read_table(spark, base_dir, "documents"), model, decoded=True)
             .select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                     F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-                    F.sha2("text", 256).alias("decoded_sha256")))
+                    F.sha2("decoded", 256).alias("decoded_sha256")))

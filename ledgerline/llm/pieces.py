@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -18,8 +18,30 @@ from pyspark.sql import DataFrame
 from ledgerline.llm.tables import map_batches
 
 SPACE, NEVER = "▁", float("-inf")
-#: Words, and pairs of pieces, whose result a task remembers at a time; longer words are not remembered.
-REMEMBERED, LONGEST_REMEMBERED = 400_000, 64
+LATIN = "A-Za-zÀ-ÖØ-öø-ɏ"
+#: Where texts are cut into words: (a crossing that no piece of the model may hold, the words that are then safe), best first.
+WORDS = [(f"[{LATIN}][^{LATIN}]|[^{SPACE}]{SPACE}", f"{SPACE}*[^{SPACE}{LATIN}]*[{LATIN}]*"), (f"[^{SPACE}]{SPACE}", f"{SPACE}*[^{SPACE}]*"), ("$^", "(?s).*")]
+#: How many answers a worker remembers of each kind (and as many older ones), and the longest text it remembers one for.
+REMEMBERED, LONGEST_REMEMBERED = 200_000, 64
+#: Texts that a task holds as Python values at a time.
+TEXTS = 500
+
+
+class Remembered(dict):
+    """Answers of ``function``, each worked out once. When there are too many, those not asked for since the last time go."""
+
+    def __init__(self, function: Callable):
+        super().__init__()
+        self.function, self.older = function, {}
+
+    def __missing__(self, asked):
+        answer = self.older[asked] if asked in self.older else self.function(asked)
+        if len(asked) <= LONGEST_REMEMBERED:
+            if len(self) >= REMEMBERED:
+                self.older = dict(self)
+                self.clear()
+            self[asked] = answer
+        return answer
 
 
 class MergeEncoder:
@@ -29,9 +51,7 @@ class MergeEncoder:
         import ahocorasick
 
         self.scores = scores
-        #: Remembered answers: whether two pieces fit, and the next shorter beginning of a piece.
-        self.fits: dict[tuple[str, str], bool] = {}
-        self.shorter: dict[str, str | None] = {}
+        self.fits, self.shorter = Remembered(self.fit), Remembered(self.beginning)
         self.reach = max(map(len, scores), default=1)
         self.starts = {piece[0] for piece in scores}
         self.pieces = ahocorasick.Automaton()
@@ -39,9 +59,7 @@ class MergeEncoder:
             self.pieces.add_word(piece, piece)
         if scores:
             self.pieces.make_automaton()
-        crossing = any(SPACE in piece.lstrip(SPACE) for piece in scores)
-        #: No piece goes on over the beginning of a word, unless the model has pieces that do.
-        self.word = re.compile("(?s).+" if crossing else f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+        self.word = re.compile(next(word for crossed, word in WORDS if not any(re.search(crossed, piece) for piece in scores)))
 
     def merge(self, text: str) -> list[str]:
         """Plain merging, for two pieces."""
@@ -57,19 +75,13 @@ class MergeEncoder:
                 joined[at] = score(parts[at] + parts[at + 1], NEVER)
         return parts
 
-    def fit(self, left: str, right: str) -> bool:
-        """Whether ``left`` and ``right`` can stand next to each other."""
-        if len(self.fits) >= REMEMBERED:
-            self.fits.clear()
-        known = self.fits[left, right] = self.merge(left + right) == [left, right]
-        return known
+    def fit(self, pair: tuple[str, str]) -> bool:
+        """Whether the two pieces can stand next to each other."""
+        return self.merge("".join(pair)) == [*pair]
 
     def beginning(self, piece: str) -> str | None:
         """The next shorter piece that ``piece`` begins with; a single character always is one."""
-        if len(self.shorter) >= REMEMBERED:
-            self.shorter.clear()
-        known = self.shorter[piece] = next((piece[:n] for n in range(len(piece) - 1, 0, -1) if n == 1 or piece[:n] in self.scores), None)
-        return known
+        return next((piece[:n] for n in range(len(piece) - 1, 0, -1) if n == 1 or piece[:n] in self.scores), None)
 
     def longest(self, start: str) -> str:
         """The longest piece that ``start`` begins with."""
@@ -83,11 +95,9 @@ class MergeEncoder:
         piece = longest(word[:reach]) if word else None
         while at < end:
             while piece:
-                if not failed[at + len(piece)]:
-                    fit = last is None or fits.get((last, piece))
-                    if self.fit(last, piece) if fit is None else fit:
-                        break
-                piece = shorter[piece] if piece in shorter else self.beginning(piece)
+                if not failed[at + len(piece)] and (last is None or fits[last, piece]):
+                    break
+                piece = shorter[piece]
             if piece:
                 chosen.append(piece)
                 at += len(piece)
@@ -112,35 +122,30 @@ class PieceCodec:
         self.encoder = MergeEncoder({piece: self.model.get_score(i) for piece, i in self.ids.items()})
         first = self.model.piece_to_id("<0x00>")
         self.bytes = first if self.model.is_byte(first) else None
-        self.known: dict[str, array] = {}
+        self.words = Remembered(self.encode_word)
+
+    def ids_of(self, piece: str) -> list[int]:
+        if piece in self.ids:
+            return [self.ids[piece]]
+        return [self.model.unk_id()] if self.bytes is None else [self.bytes + b for b in piece.encode("utf-8", "surrogatepass")]
 
-    def ids_of(self, pieces: list[str]) -> array:
+    def encode_word(self, word: str) -> bytes:
+        pieces = self.encoder.split(word)
         try:
-            return array("i", [self.ids[piece] for piece in pieces])
+            return array("i", [self.ids[piece] for piece in pieces]).tobytes()
         except KeyError:
-            return array("i", [i for piece in pieces for i in ([self.ids[piece]] if piece in self.ids else self.unknown(piece))])
-
-    def unknown(self, character: str) -> list[int]:
-        return [self.model.unk_id()] if self.bytes is None else [self.bytes + b for b in character.encode("utf-8", "surrogatepass")]
+            return array("i", [i for piece in pieces for i in self.ids_of(piece)]).tobytes()
 
     def encode(self, text: str | None) -> np.ndarray:
-        out = array("i")
-        known = self.known
-        for word in self.encoder.word.findall(self.model.normalize(text or "")):
-            ids = known.get(word)
-            if ids is None:
-                ids = self.ids_of(self.encoder.split(word))
-                if len(word) <= LONGEST_REMEMBERED:
-                    if len(known) >= REMEMBERED:
-                        known.clear()
-                    known[word] = ids
-            out += ids
-        return np.frombuffer(out, np.int32)
-
-
-def encode_texts(docs: DataFrame, model_path: str) -> DataFrame:
+        words = self.encoder.word.findall(self.model.normalize(text or ""))
+        return np.frombuffer(b"".join(map(self.words.__getitem__, words)), np.int32)
+
+
+def encode_texts(docs: DataFrame, model_path: str, decoded: bool = False) -> DataFrame:
     """(doc_id, ids) for every row of ``docs`` (doc_id, text), without begin or end ids. A null text has no ids.
 
+    With ``decoded`` the ids are turned back at once, which saves sending them out again for ``decode_ids``.
+
     ``model_path`` names a model of the merge type without symbols of its user's own; the driver reads it and sends it along.
     """
     with open(model_path, "rb") as f:
@@ -152,9 +157,11 @@ def encode_texts(docs: DataFrame, model_path: str) -> DataFrame:
             kept["codec"] = PieceCodec(kept["model"])
         codec = kept["codec"]
         for batch in batches:
-            yield {"doc_id": batch["doc_id"], "ids": [codec.encode(text) for text in batch["text"]]}
+            ids = [codec.encode(text) for text in batch["text"]]
+            back = {"decoded": [codec.model.decode(i.tolist()) for i in ids]} if decoded else {}
+            yield {"doc_id": batch["doc_id"], "ids": ids} | back
 
-    return map_batches(docs.select("doc_id", "text"), encode, "doc_id long, ids array<int>")
+    return map_batches(docs.select("doc_id", "text"), encode, "doc_id long, ids array<int>" + ", decoded string" * decoded, TEXTS)
 
 
 def decode_ids(encoded: DataFrame, model_path: str) -> DataFrame:
@@ -169,4 +176,4 @@ def decode_ids(encoded: DataFrame, model_path: str) -> DataFrame:
         for batch in batches:
             yield batch | {"text": [processor.decode(ids or []) for ids in batch["ids"]]}
 
-    return map_batches(encoded.select("doc_id", "ids"), decode, "doc_id long, ids array<int>, text string")
+    return map_batches(encoded.select("doc_id", "ids"), decode, "doc_id long, ids array<int>, text string", TEXTS)

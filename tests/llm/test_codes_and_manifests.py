@@ -46,6 +46,8 @@ def test_texts_come_back_from_their_pieces(spark, model):
     docs = spark.createDataFrame([(*r, 0) for r in rows], "doc_id long, text string, ids int")
     found = pieces.decode_ids(pieces.encode_texts(docs, model), model).collect()
     assert sorted((str(r["doc_id"]), r["text"]) for r in found) == sorted((str(i), t or "") for i, t in rows)
+    at_once = pieces.encode_texts(docs, model, decoded=True).collect()
+    assert sorted((str(r["doc_id"]), r["decoded"]) for r in at_once) == sorted((str(i), t or "") for i, t in rows)
     assert pieces.encode_texts(docs.limit(0), model).count() == 0
 
 
