@@ -200,8 +200,9 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     undecided = saved(left.join(mixed, "key").select("doc", "root").distinct(), "undecided-documents")
     chosen = firsts.join(undecided, F.col("doc_id") == F.col("doc"), "left_semi").select("doc_id", "n_shingles")
     unlike = texts.join(undecided.withColumnRenamed("doc", "doc_id"), "doc_id").dropDuplicates(["doc_id"]).select("doc_id", "root", "text")
+    unlike = saved(unlike, "undecided-texts")
     rare = saved(rare_postings(unlike, chosen.agg(F.sum("n_shingles")).first()[0] or 0), "rare-postings")
-    rare = rare.join(rare.groupBy("key").agg(*several).filter("low < high").select("key"), "key")
+    rare = saved(rare.join(rare.groupBy("key").agg(*several).filter("low < high").select("key"), "key"), "mixed-rare-postings")
     one, other = (rare.select("key", *[F.col(c).alias(f"{c}_{side}") for c in ("doc", "root", "size", "place")]) for side in "ab")
     enough = "7L * least(size_a - place_a, size_b - place_b) >= 3L * (size_a + size_b)"
     across = (one.join(other, "key").filter(f"root_a < root_b and {enough}")
