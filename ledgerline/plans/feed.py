@@ -144,8 +144,8 @@ def feed_to_csv_export(spark: SparkSession, base_dir: str) -> DataFrame:
     return rows
 
 
-def copied_files(docs: DataFrame) -> DataFrame:
-    """Files whose whole body equals that of a file received earlier, with what their records add again.
+def later_copies(docs: DataFrame) -> DataFrame:
+    """(doc_id, original_doc_id) of files whose whole body equals that of a file received earlier.
 
     Bodies are compared by digest, so the shuffle carries no texts; the first file of
     each digest is found with partial aggregation, however often a body was sent.
@@ -154,12 +154,16 @@ def copied_files(docs: DataFrame) -> DataFrame:
     firsts = (digested.groupBy("digest")
               .agg(F.min(F.struct("received_at", "doc_id")).alias("first"), F.count(F.lit(1)).alias("files"))
               .where(F.col("files") > 1).select("digest", F.col("first.doc_id").alias("original_doc_id")))
-    copies = digested.join(firsts, "digest").where("doc_id <> original_doc_id").select("doc_id", "original_doc_id")
+    return digested.join(firsts, "digest").where("doc_id <> original_doc_id").select("doc_id", "original_doc_id")
+
+
+def copied_files(docs: DataFrame) -> DataFrame:
+    """Each file that is a later copy, with what its records add again."""
     amounts = F.aggregate("_facts", F.lit(0.0), lambda total, f: total + f["amount_value"])
     checked = validate_feed(docs).select(
         "doc_id", "valid", F.when(F.col("valid"), F.col("record_count")).otherwise(0).cast("bigint").alias("records"),
         F.when(F.col("valid"), amounts).otherwise(0.0).alias("total"))
-    return copies.join(checked, "doc_id").select("doc_id", "original_doc_id", "valid", "records", "total")
+    return later_copies(docs).join(checked, "doc_id").select("doc_id", "original_doc_id", "valid", "records", "total")
 
 
 def feed_copied_files(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -103,6 +103,26 @@ SELECT order_id, """ + _DAY + """ AS order_day, strftime(""" + _DAY + """, '%Y-%
 FROM retail_orders
 """
 
+MONTH_COMPLETENESS_SQL = """
+WITH counted AS (SELECT strftime(""" + _DAY + """, '%Y-%m') AS month, strftime(loaded_at, '%Y-%m') AS load_month, amount
+                 FROM retail_orders WHERE amount IS NOT NULL AND NOT isnan(amount)),
+part AS (SELECT month, load_month, count(*) AS rows, sum(amount) AS total FROM counted WHERE month IS NOT NULL GROUP BY ALL)
+SELECT p.month, p.load_month, p.rows, p.total, CAST(sum(e.rows) AS BIGINT) AS rows_so_far, sum(e.total) AS total_so_far,
+       sum(e.rows) / (SELECT sum(rows) FROM part a WHERE a.month = p.month) AS share_so_far
+FROM part p JOIN part e ON e.month = p.month AND e.load_month <= p.load_month
+GROUP BY p.month, p.load_month, p.rows, p.total
+"""
+
+COHORT_RETENTION_SQL = """
+WITH visit AS (SELECT DISTINCT customer_id, date_trunc('month', """ + _DAY + """) AS month FROM retail_orders
+               WHERE customer_id IS NOT NULL AND """ + _DAY + """ IS NOT NULL),
+cohort AS (SELECT customer_id, min(month) AS first FROM visit GROUP BY customer_id),
+size AS (SELECT first, count(*) AS customers FROM cohort GROUP BY first)
+SELECT strftime(first, '%Y-%m') AS cohort, CAST(date_diff('month', first, month) AS INTEGER) AS months_after,
+       customers AS cohort_customers, count(*) AS active_customers, count(*) / customers AS share
+FROM visit JOIN cohort USING (customer_id) JOIN size USING (first) GROUP BY first, month, customers
+"""
+
 PASSWORD_VERDICTS_SQL = """
 SELECT account_id,
   CASE WHEN password IS NULL THEN 'missing'

@@ -23,7 +23,7 @@ from ledgerline.operators.stats import (box_stats, chi_square_test, correlation_
                                         pairwise_welch, welch_t_test)
 from ledgerline.plans.orders import clean_orders, clean_with_month
 from ledgerline.session import fresh_dir
-from ledgerline.sources.orders import CATEGORICAL_COLUMNS, NUMERIC_COLUMNS, ORDER_COLUMNS, ROW_KEYS
+from ledgerline.sources.orders import CATEGORICAL_COLUMNS, NUMERIC_COLUMNS, ORDER_COLUMNS, ROW_KEYS, read_orders
 from ledgerline.sources.sinks import write_csv, write_json
 from ledgerline.tables import literal_frame, read_table
 
@@ -33,6 +33,7 @@ LABEL = "amount"
 FIRST_REGION, SECOND_REGION = "서울", "부산"
 TEST_SHARE = 0.2
 SEED = 42
+FEWEST_ROWS = 20
 
 
 def _clean(spark: SparkSession, base_dir: str, with_row_key: bool = False) -> DataFrame:
@@ -81,7 +82,7 @@ def region_category_chi_square(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def split_clean(spark: SparkSession, base_dir: str, test_share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
     """Clean rows with ``is_test``; exactly ceil(share * n) test rows; keeps ROW_KEYS."""
-    return exact_split(_clean(spark, base_dir, with_row_key=True), ROW_KEYS, test_share, seed, min_rows=20)
+    return exact_split(_clean(spark, base_dir, with_row_key=True), ROW_KEYS, test_share, seed, min_rows=FEWEST_ROWS)
 
 
 def orders_train_test_split(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -159,6 +160,28 @@ def ridge_model_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
                          "scored_rows bigint, max_abs_diff double, equal boolean")
 
 
+def clean_amount_model(spark: SparkSession, base_dir: str, alpha: float = 1.0) -> PipelineModel:
+    """The amount model fitted on all clean orders, preprocessing included; loaded from the model store if a run has saved it."""
+    parameters = {"alpha": alpha, "features": [*MODEL_NUMERIC, *MODEL_CATEGORICAL]}
+    key = model_key("clean_amount", input_version(read_table(spark, base_dir, "retail_orders")), parameters)
+    saved = find_model(spark, key)
+    if saved is None:
+        clean = _clean(spark, base_dir)
+        if clean.limit(FEWEST_ROWS).count() < FEWEST_ROWS:
+            raise ValueError(f"fewer than {FEWEST_ROWS} clean orders to fit the amount model on")
+        saved = {"model": fresh_dir(spark, "clean_amount_model")}
+        fit_ridge(clean, LABEL, fit_preprocessing(clean, MODEL_NUMERIC, MODEL_CATEGORICAL), alpha).save(saved["model"])
+        list_model(spark, key, "clean_amount", saved)
+    return PipelineModel.load(saved["model"])
+
+
+def orders_missing_amount_estimates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """An estimate for each order row without an amount, to show how much the sales reports leave out."""
+    missing = read_orders(spark, base_dir).where("amount is null or isnan(amount)")
+    scored = clean_amount_model(spark, base_dir).transform(missing)
+    return scored.select("order_id", "loaded_at", "order_date", "region", "category", F.col("prediction").alias("estimate"))
+
+
 def ridge_monthly_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Error of the amount model in each month when fitted on all earlier months: how it would have done in use."""
     return ridge_backtest(clean_with_month(_clean(spark, base_dir)), "month", LABEL, MODEL_NUMERIC, MODEL_CATEGORICAL)

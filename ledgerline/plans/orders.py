@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.tables import literal_frame
@@ -237,6 +237,49 @@ def orders_seeded_sample(spark: SparkSession, base_dir: str, n: int = 50_000, se
     return seeded_sample(clean, ROW_KEYS, n, seed).select(*ORDER_COLUMNS)
 
 
+def month_completeness(typed: DataFrame) -> DataFrame:
+    """How many rows and how much of the total each month had after every month of loading.
+
+    Late rows are counted per (month, load_month) first, so the running sums go over a
+    few rows a month, whatever the size of the table.
+    """
+    loaded = (typed.where("month is not null and amount is not null")
+              .groupBy("month", month_label(F.col("loaded_at")).alias("load_month"))
+              .agg(F.count(F.lit(1)).alias("rows"), F.sum("amount").alias("total")))
+    whole = Window.partitionBy("month")
+    so_far = whole.orderBy(F.col("load_month").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return loaded.select("month", "load_month", "rows", "total", F.sum("rows").over(so_far).alias("rows_so_far"),
+                         F.sum("total").over(so_far).alias("total_so_far"),
+                         (F.sum("rows").over(so_far) / F.sum("rows").over(whole)).alias("share_so_far"))
+
+
+def orders_month_completeness(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How each month's sales fill up as late orders are loaded, to decide when its report can be closed."""
+    return month_completeness(typed_orders(read_orders(spark, base_dir)))
+
+
+def cohort_retention(typed: DataFrame) -> DataFrame:
+    """Customers by month of their first order, and how many of them order again in each later month.
+
+    One shuffle brings a customer's distinct months together, at most one entry for each calendar
+    month; a customer with very many orders is reduced to that before it.
+    """
+    number = F.year("order_day") * 12 + F.month("order_day") - 1
+    months = (typed.where("customer_id is not null and order_day is not null")
+              .groupBy("customer_id").agg(F.collect_set(number).alias("months")))
+    active = (months.select(F.array_min("months").alias("first"), F.explode("months").alias("month"))
+              .groupBy("first", (F.col("month") - F.col("first")).alias("months_after")).agg(F.count(F.lit(1)).alias("active_customers")))
+    customers = F.max(F.when(F.col("months_after") == 0, F.col("active_customers"))).over(Window.partitionBy("first"))
+    cohort = month_label(F.make_date((F.col("first") / 12).cast("int"), F.col("first") % 12 + 1, F.lit(1)))
+    return active.select(cohort.alias("cohort"), "months_after", customers.alias("cohort_customers"), "active_customers",
+                         (F.col("active_customers") / customers).alias("share"))
+
+
+def customer_cohort_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many customers order again in the months after their first order."""
+    return cohort_retention(typed_orders(read_orders(spark, base_dir)))
+
+
 CONCENTRATION_TOP = 10
 
 

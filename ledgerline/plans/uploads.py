@@ -23,8 +23,12 @@ def entry_csv_scan(spark: SparkSession, base_dir: str) -> DataFrame:
     return _parsed(spark, base_dir).select(*KEYS, *ENTRY_COLUMNS, "extra_fields")
 
 
+def checked_rows(uploads: DataFrame, rules=None) -> DataFrame:
+    return apply_contract(parse_uploads(uploads), rules or upload_contract())
+
+
 def checked_uploads(spark: SparkSession, base_dir: str, rules=None) -> DataFrame:
-    return apply_contract(_parsed(spark, base_dir), rules or upload_contract())
+    return checked_rows(read_table(spark, base_dir, "entry_uploads"), rules)
 
 
 def entry_quarantine_valid(spark: SparkSession, base_dir: str) -> DataFrame:

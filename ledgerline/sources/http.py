@@ -1,8 +1,9 @@
 """Enrich a table from templated JSON GET endpoints, inside Spark tasks.
 
-Requests are deduplicated before any call, each task runs them on a small
-bounded thread pool with a timeout and no retry, and the replies are written
-out once so that recomputation never repeats a request. The transport is a
+Requests are deduplicated before any call. A job has one budget of simultaneous
+calls, shared out to its tasks, each of which runs a small thread pool with a
+timeout and no retry. The replies are written out once, so that recomputation
+never repeats a request. The transport is a
 parameter (a picklable callable ``(url, timeout) -> (status, body)``), so jobs
 can be run against a recorded or in-process endpoint.
 """
@@ -61,15 +62,23 @@ def _fetcher(transport: Transport, timeout: float, concurrency: int):
     return run
 
 
+def call_budget(concurrency: int, cores: int) -> tuple[int, int]:
+    """Tasks, and threads in each of them, that together make no more than ``concurrency`` calls at once."""
+    tasks = max(1, min(concurrency, cores))
+    return tasks, max(1, concurrency // tasks)
+
+
 def fetch_json(requests: DataFrame, transport: Transport = urllib_transport, timeout: float = 20.0,
                concurrency: int = 4) -> DataFrame:
     """Call every distinct ``request_url`` once; ``request_id`` identifies it.
 
+    At most ``concurrency`` calls run at once in the whole job, however large the cluster is.
     Input columns: request_id, request_url. Output: REPLY_SCHEMA.
     """
     ship_package()
-    return requests.select("request_id", "request_url").mapInPandas(
-        _fetcher(transport, timeout, concurrency), REPLY_SCHEMA)
+    tasks, threads = call_budget(concurrency, requests.sparkSession.sparkContext.defaultParallelism)
+    return requests.select("request_id", "request_url").repartition(tasks).mapInPandas(
+        _fetcher(transport, timeout, threads), REPLY_SCHEMA)
 
 
 def require_objects(replies: DataFrame) -> DataFrame:

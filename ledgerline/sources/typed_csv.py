@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, _parse_datatype_string
 
 from ledgerline.functions.numbers import nan_to_null, parse_float_like
-from ledgerline.sources.sinks import BOM
-from ledgerline.tables import require_columns
+from ledgerline.sources.sinks import BOM, write_parquet
+from ledgerline.tables import literal_frame, require_columns
 
 #: Field texts that mean "no value" when they are the whole field, case and spaces included.
 MISSING_TOKENS = ("", "NA", "N/A", "n/a", "#N/A", "#N/A N/A", "#NA", "<NA>", "NULL", "null", "None",
@@ -39,6 +39,35 @@ def files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
     return [[unquote(file) for file in group["files"]] for group in groups]
 
 
+#: How texts of an untyped column must look to be of a type, narrowest first; any other column is text.
+TEXT_FORMS = {
+    "bigint": r"^[+-]?[0-9]+\z",
+    "double": r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z",
+    "timestamp": r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}:?[0-9]{2})?\z",
+}
+
+
+def column_types(raw: DataFrame, missing: Sequence[str] = MISSING_TOKENS) -> DataFrame:
+    """(column_name, data_type, rows, missing) of each text column of ``raw``.
+
+    The type is the first of TEXT_FORMS that all values fit, so one text value anywhere makes a column text; without
+    values it is NULL. All columns are judged in one scan.
+    """
+    counts = [F.count(F.lit(1)).alias("rows")]
+    for i, name in enumerate(raw.columns):
+        value = F.when(~F.col(f"`{name}`").isin(*missing), F.col(f"`{name}`"))
+        counts.append(F.count(value).alias(f"values{i}"))
+        counts += [F.count_if(value.rlike(form) & value.try_cast(kind).isNotNull()).alias(f"{kind}{i}") for kind, form in TEXT_FORMS.items()]
+    found = raw.agg(*counts).first()
+
+    def kind_of(i: int) -> str | None:
+        values = found[f"values{i}"]
+        return next((kind for kind in TEXT_FORMS if found[f"{kind}{i}"] == values), "string") if values else None
+
+    rows = [(name, kind_of(i), found["rows"], found["rows"] - found[f"values{i}"]) for i, name in enumerate(raw.columns)]
+    return literal_frame(raw.sparkSession, rows, "column_name string, data_type string, rows bigint, missing bigint")
+
+
 def inferred_schema(raw: DataFrame, missing: Sequence[str] = MISSING_TOKENS) -> str:
     """The narrowest type of each text column that fits all its rows, as a DDL string. A column without values is text."""
     names, fits = [f"`{name}`" for name in raw.columns], []
@@ -60,6 +89,35 @@ def read_typed_csv(spark: SparkSession, path: str, schema: str | None = None, re
     cannot be read as its type. A required column that the header of a file lacks fails the load; any other absent
     column is NULL. The files of a folder may have different headers; each header is read once.
     """
+    raw = read_csv_text(spark, path, required)
+    schema = schema or inferred_schema(raw, missing)
+    return raw.select(*[typed_column(raw, f.name, f.dataType.simpleString(), missing) for f in _parse_datatype_string(schema).fields])
+
+
+def typed_column(raw: DataFrame, name: str, kind: str, missing: Sequence[str] = MISSING_TOKENS) -> Column:
+    """Text column ``name`` of ``raw`` as ``kind``; NULL throughout if there is none."""
+    if name not in raw.columns:
+        return F.lit(None).cast(kind).alias(name)
+    text = F.col(f"`{name}`")
+    return typed_text(F.when(~text.isin(*missing), text), kind).alias(name)
+
+
+def load_untyped_csv(spark: SparkSession, path: str, target: str, required: Sequence[str] = ()) -> DataFrame:
+    """Load CSV files of which no types are known, write their rows to ``target`` as Parquet and report column_types.
+
+    Headers may differ from file to file; only a required column that no header has fails the load. A column
+    without values is written as text.
+    """
+    raw = require_columns(read_csv_text(spark, path), required)
+    types = column_types(raw)
+    kinds = {row["column_name"]: row["data_type"] or "string" for row in types.collect()}
+    write_parquet(raw.select(*[typed_column(raw, name, kind) for name, kind in kinds.items()]), target)
+    return types
+
+
+def read_csv_text(spark: SparkSession, path: str, required: Sequence[str] = ()) -> DataFrame:
+    """All columns in any header of the CSV files at ``path``, as written; NULL where a file lacks one.
+    Each file must have the ``required`` ones."""
     options = {"header": True, "multiLine": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
                "maxColumns": 100_000, "enforceSchema": False}
     parts = []
@@ -68,13 +126,4 @@ def read_typed_csv(spark: SparkSession, path: str, schema: str | None = None, re
         fields = StructType([StructField(c, StringType()) for c in header])
         part = spark.read.options(**options).schema(fields).csv(files).toDF(*[c.removeprefix(BOM) for c in header])
         parts.append(require_columns(part, required))
-    raw = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
-    schema = schema or inferred_schema(raw, missing)
-
-    def typed(name: str, kind: str):
-        if name not in raw.columns:
-            return F.lit(None).cast(kind).alias(name)
-        text = F.col(f"`{name}`")
-        return typed_text(F.when(~text.isin(*missing), text), kind).alias(name)
-
-    return raw.select(*[typed(f.name, f.dataType.simpleString()) for f in _parse_datatype_string(schema).fields])
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)

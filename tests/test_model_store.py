@@ -1,5 +1,6 @@
 import os
 
+import numpy as np
 import pytest
 
 from ledgerline.operators.model_store import find_model, input_version, list_model, model_key
@@ -38,3 +39,33 @@ def test_new_files_and_parameters_get_their_own_model(spark, scratch):
     list_model(spark, key, "m", {"path": "old"})
     list_model(spark, key, "m", {"path": "é'\"new"})
     assert find_model(spark, key) == {"path": "é'\"new"}
+
+
+def test_missing_amounts_are_estimated_by_the_exact_minimiser(spark, data_dir, monkeypatch):
+    folder = os.path.join(data_dir, "sf0.001")
+    estimates = order_stats.orders_missing_amount_estimates(spark, folder)
+    numeric, levels = order_stats.MODEL_NUMERIC, order_stats.MODEL_CATEGORICAL
+    orders = spark.read.parquet(f"{folder}/retail_orders.parquet").toPandas()
+    present = orders[orders["amount"].notna()]
+    low, high = present["amount"].quantile([0.25, 0.75])
+    clean = present[present["amount"].between(low - 1.5 * (high - low), high + 1.5 * (high - low))]
+    medians, modes = clean[list(numeric)].median(), {c: clean[c].mode().min() for c in levels}
+    filled = clean[list(numeric)].astype(float).fillna(medians)
+
+    def features(rows):
+        scaled = (rows[list(numeric)].astype(float).fillna(medians) - filled.mean()) / filled.std(ddof=0)
+        kinds = [(rows[c].fillna(modes[c]) == level).astype(float) for c in levels for level in sorted(clean[c].dropna().unique())]
+        return np.column_stack([scaled, *kinds])
+
+    x, y = features(clean), clean["amount"].to_numpy()
+    centred = x - x.mean(axis=0)
+    weights = np.linalg.solve(centred.T @ centred + np.eye(x.shape[1]), centred.T @ (y - y.mean()))
+    missing = orders[orders["amount"].isna()]
+    expected = sorted((features(missing) - x.mean(axis=0)) @ weights + y.mean())
+    assert len(expected) and np.allclose(sorted(r["estimate"] for r in estimates.collect()), expected, rtol=1e-6)
+
+    def refuse(*_):
+        raise AssertionError("a saved model was fitted again")
+
+    monkeypatch.setattr(order_stats, "fit_ridge", refuse)
+    assert order_stats.orders_missing_amount_estimates(spark, folder).count() == len(expected)

@@ -19,6 +19,8 @@ CASES = [
     ("crosstab", orders.orders_region_category_crosstab, sql.REGION_CATEGORY_CROSSTAB_SQL, ("region", "category")),
     ("monthly", orders.orders_monthly_totals, sql.MONTHLY_TOTALS_SQL, ("month",)),
     ("monthly_region", orders.monthly_region_clean_summary, sql.MONTHLY_REGION_SUMMARY_SQL, ("month", "region")),
+    ("completeness", orders.orders_month_completeness, sql.MONTH_COMPLETENESS_SQL, ("month", "load_month")),
+    ("retention", orders.customer_cohort_retention, sql.COHORT_RETENTION_SQL, ("cohort", "months_after")),
     ("negzero", orders.orders_negative_zero_counts, sql.NEGATIVE_ZERO_COUNTS_SQL, ("column_name",)),
     ("dups", orders.orders_duplicate_count, sql.DUPLICATE_COUNT_SQL, None),
     ("describe", orders.orders_numeric_describe, sql.NUMERIC_DESCRIBE_SQL, ("column_name",)),

@@ -4,7 +4,7 @@ import pytest
 
 from ledgerline.sources.orders import load_order_csv, ORDER_COLUMNS
 from ledgerline.sources.sinks import write_csv
-from ledgerline.sources.typed_csv import read_typed_csv
+from ledgerline.sources.typed_csv import load_untyped_csv, read_typed_csv
 
 SCHEMA = ("order_id bigint, order_date string, region string, category string, payment_method string, customer_gender string, "
           "quantity bigint, unit_price bigint, customer_age bigint, amount string, customer_id bigint, loaded_at string")
@@ -61,3 +61,18 @@ def test_types_follow_all_rows(spark, scratch):
     loaded = read_typed_csv(spark, path)
     assert [kind for _, kind in loaded.dtypes] == ["bigint", "double", "boolean", "string", "string"]
     assert loaded.where("whole is null").count() == 1 and loaded.agg({"part": "sum"}).first()[0] == 500 * 499 / 2 + 251
+
+
+def test_untyped_files_report_and_keep_their_types(spark, scratch):
+    first = spark.createDataFrame([("1", "1", "2025-01-02 03:04:05.5", "9223372036854775808", "2025-01-02", None), ("-2", "2e3", "NA", "1", "2025-01-03", "")],
+                                  "whole string, part string, time string, long string, day string, none string")
+    path = write_csv(first, f"{scratch}/in")
+    other = spark.createDataFrame([("2025-02-30T00:00:00", " 7", "+3")], "unreal string, padded string, whole string")
+    write_csv(other, path, mode="append", bom=True)
+    types = {r["column_name"]: tuple(r)[1:] for r in load_untyped_csv(spark, path, f"{scratch}/out", ["whole", "padded"]).collect()}
+    assert types == {"whole": ("bigint", 3, 0), "part": ("double", 3, 1), "time": ("timestamp", 3, 2), "long": ("double", 3, 1),
+                     "day": ("string", 3, 1), "none": (None, 3, 3), "unreal": ("string", 3, 2), "padded": ("string", 3, 2)}
+    back = spark.read.parquet(f"{scratch}/out")
+    assert back.agg({"whole": "sum"}).first()[0] == 2 and dict(back.dtypes)["time"] == "timestamp" and back.where("padded = ' 7'").count() == 1
+    with pytest.raises(ValueError, match=r"\['amount'\]"):
+        load_untyped_csv(spark, path, f"{scratch}/failed", ["whole", "amount"])

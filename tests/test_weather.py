@@ -7,8 +7,9 @@ from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from ledgerline.functions.clock import local_time_text
-from ledgerline.plans.weather import HEADINGS, city_verdicts, enrichment_records, read_weather_export, run_status
-from ledgerline.sources.http import fetch_json
+from ledgerline.plans.weather import (HEADINGS, city_requests, city_verdicts, collect_weather, enrichment_records, read_weather_export, rejected_runs,
+                                      run_requests, run_status)
+from ledgerline.sources.http import call_budget, fetch_json
 from ledgerline.sources.responses import country_facts, weather_facts
 from ledgerline.sources.sinks import write_csv
 
@@ -101,3 +102,32 @@ def test_a_reply_without_status_is_not_accepted(spark):
     weather, country = weather_facts(F.col("body"), F.col("status")), country_facts(F.col("body"), F.col("status"))
     found = [tuple(r) for r in replies.select(weather["kind"], weather["usable"], country["usable"]).collect()]
     assert found == [("number", True, True), ("bad_status", False, False), ("bad_status", False, False)]
+
+
+def answering_transport(url, timeout):
+    # an in-process stand-in for both endpoints, made up for the test: no weather at latitude 50
+    if "latitude" in url:
+        return (503, "busy", "HTTPError") if "latitude=50" in url else (200, json.dumps({"current_weather": {"temperature": 4.5}}), None)
+    return 200, json.dumps({"timezones": ["UTC"]}), None
+
+
+def test_collection_publishes_whole_runs_only(spark):
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    cities = spark.createDataFrame([(1, "Alpha", 10.0, 1.0, "Asia/Seoul"), (2, "Alpha", 20.0, 1.0, "Europe/London"), (3, "Gamma", 50.0, 1.0, "Asia/Seoul"),
+                                    (4, "Delta", 10.0, 1.0, "Nowhere")], "city_id bigint, name string, lat double, lon double, tz string")
+    zones = spark.createDataFrame([("Asia/Seoul", "KR"), ("Europe/London", "GB")], "tz string, country_code string")
+    runs = spark.createDataFrame([(1, 1), (1, 2), (1, 2), (2, 1), (2, 3), (3, 4), (4, 1), (4, 99)], "run_id bigint, city_id bigint")
+    requests = run_requests(runs, city_requests(cities, zones))
+    records = collect_weather(requests, cities, zones, answering_transport)
+    assert sorted(tuple(r) for r in records.collect()) == [(1, 1, "Alpha", 4.5, "4.5", "KR", "06/01/2025 09:00"),
+                                                           (1, 2, "Alpha", 4.5, "4.5", "GB", "06/01/2025 01:00")]
+
+
+def test_rejected_runs_name_their_first_fault(spark):
+    verdicts = spark.createDataFrame([(1, 5, True, False, "KR", True), (1, 4, True, True, None, True), (1, 3, True, True, "KR", False), (2, 1, None, True, "KR", True),
+                                      (3, 1, True, True, "KR", False)], "run_id int, city_id int, w_ok boolean, c_ok boolean, country_code string, failed boolean")
+    assert sorted(tuple(r) for r in rejected_runs(verdicts).collect()) == [(1, 2, 4, "unknown time zone"), (2, 1, 1, "no usable weather reply")]
+
+
+def test_calls_of_all_tasks_stay_within_the_budget():
+    assert [call_budget(*x) for x in ((1, 8), (4, 8), (20, 8), (0, 8))] == [(1, 1), (4, 1), (8, 2), (1, 1)]
