@@ -140,9 +140,14 @@ def likely(pairs: DataFrame, signed: DataFrame) -> DataFrame:
 
 
 def confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """The roots (root_a, root_b) of the pairs (a, b) whose full shingle sets share 75 % of their union."""
+    """The roots (root_a, root_b) of the pairs (a, b) whose full shingle sets share 75 % of their union.
+
+    Only texts that occur in a pair are moved to others.
+    """
+    paired = docs.join(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "doc_id", "left_semi")
+
     def side(name: str) -> DataFrame:
-        return docs.select(F.col("doc_id").alias(name), F.col("text").alias(f"text_{name}"))
+        return paired.select(F.col("doc_id").alias(name), F.col("text").alias(f"text_{name}"))
 
     def compare(batches: Iterator[dict]) -> Iterator[dict]:
         for batch in batches:
