@@ -123,13 +123,12 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
     several_texts = texts.groupBy("doc_id").agg(F.min(digest).alias("low"), F.max(digest).alias("high")).filter("low < high")
     texts = texts.join(saved(several_texts.select("doc_id"), "repeated-ids"), "doc_id", "left_anti")
     suffixes = saved(retained_suffixes(texts), "suffixes")
-    several = [F.min("doc_id").alias("low"), F.max("doc_id").alias("high")]
-    repeated = suffixes.groupBy("key").agg(*several).filter("low < high").select("key")
-    after = compared_with_neighbours(suffixes.join(repeated, "key"), "after", "right")
+    after = compared_with_neighbours(suffixes, "after", "right")
     both = compared_with_neighbours(after, "before", "left").filter(f"left + right >= {BESIDE}")
     matches = both.groupBy("doc_id").agg(F.collect_list(F.struct("place", "left", "right")).alias("matches"))
     windows = saved(matched_windows(texts.join(matches, "doc_id").select("doc_id", "text", "matches")), "windows")
-    shared = saved(windows.groupBy("window").agg(*several).filter("low < high"), "shared-windows")
+    holders = windows.groupBy("window").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+    shared = saved(holders.filter("low < high"), "shared-windows")
     other = F.when(F.col("doc_id") > F.col("low"), F.col("low")).otherwise(F.col("high"))
     return windows.join(shared, "window").select("doc_id", "start", other.alias("other"))
 
