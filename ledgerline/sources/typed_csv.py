@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 from typing import Sequence
 from urllib.parse import unquote
@@ -10,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, _parse_datatype_string
 
-from ledgerline.functions.numbers import nan_to_null, parse_float_like
+from ledgerline.functions.numbers import nan_to_null, parse_float_like, reads_as_number
 from ledgerline.sources.sinks import BOM, write_parquet
 from ledgerline.tables import literal_frame, require_columns
 
@@ -21,13 +22,17 @@ MISSING_TOKENS = ("", "NA", "N/A", "n/a", "#N/A", "#N/A N/A", "#NA", "<NA>", "NU
 
 #: Types that a column can turn out to have, narrowest first; text otherwise.
 NARROWEST = ("bigint", "double", "boolean")
+#: What a text must look like to be worth a cast: one that fails costs an exception, many times the price of this look.
+CASTABLE = {"bigint": r"^[^0-9A-Za-z]*[0-9]+[^0-9A-Za-z]*\z", "boolean": r"(?i)^[^0-9a-z]*(t|true|y|yes|1|f|false|n|no|0)[^0-9a-z]*\z"}
 
 
 def typed_text(text: Column, kind: str) -> Column:
     """The value of a field's text as ``kind``; NULL if it has none."""
     if kind == "string":
         return text
-    return nan_to_null(parse_float_like(text)) if kind == "double" else text.try_cast(kind)
+    if kind == "double":
+        return nan_to_null(parse_float_like(text))
+    return F.when(text.rlike(CASTABLE[kind]), text.try_cast(kind)) if kind in CASTABLE else text.try_cast(kind)
 
 
 def files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
@@ -47,37 +52,43 @@ TEXT_FORMS = {
 }
 
 
+def fitting_values(raw: DataFrame, fits: dict[str, Callable[[Column], Column]], missing: Sequence[str]) -> list[dict[str, int]]:
+    """For each text column of ``raw``, in order: its rows, its values and how many of these pass each test of ``fits``.
+
+    The columns are tested as rows of one long column, so that the code that Spark compiles stays short however many there are.
+    """
+    long = raw.select(F.posexplode(F.array(*[F.col(f"`{name}`") for name in raw.columns])).alias("at", "text"))
+    value = F.when(~F.col("text").isin(*missing), F.col("text"))
+    counts = [F.count_if(test(F.col("value"))).alias(name) for name, test in fits.items()]
+    found = (long.select("at", value.alias("value")).groupBy("at")
+             .agg(F.count(F.lit(1)).alias("rows"), F.count("value").alias("values"), *counts).collect())
+    by_column = {row["at"]: row.asDict() for row in found}
+    return [by_column.get(i, dict.fromkeys(["rows", "values", *fits], 0)) for i in range(len(raw.columns))]
+
+
 def column_types(raw: DataFrame, missing: Sequence[str] = MISSING_TOKENS) -> DataFrame:
     """(column_name, data_type, rows, missing) of each text column of ``raw``.
 
     The type is the first of TEXT_FORMS that all values fit, so one text value anywhere makes a column text; without
     values it is NULL. All columns are judged in one scan.
     """
-    counts = [F.count(F.lit(1)).alias("rows")]
-    for i, name in enumerate(raw.columns):
-        value = F.when(~F.col(f"`{name}`").isin(*missing), F.col(f"`{name}`"))
-        counts.append(F.count(value).alias(f"values{i}"))
-        counts += [F.count_if(value.rlike(form) & value.try_cast(kind).isNotNull()).alias(f"{kind}{i}") for kind, form in TEXT_FORMS.items()]
-    found = raw.agg(*counts).first()
-
-    def kind_of(i: int) -> str | None:
-        values = found[f"values{i}"]
-        return next((kind for kind in TEXT_FORMS if found[f"{kind}{i}"] == values), "string") if values else None
-
-    rows = [(name, kind_of(i), found["rows"], found["rows"] - found[f"values{i}"]) for i, name in enumerate(raw.columns)]
+    fits = {kind: lambda value, kind=kind, form=form: value.rlike(form) & value.try_cast(kind).isNotNull() for kind, form in TEXT_FORMS.items()}
+
+    def kind_of(found: dict[str, int]) -> str | None:
+        return next((kind for kind in TEXT_FORMS if found[kind] == found["values"]), "string") if found["values"] else None
+
+    rows = [(name, kind_of(found), found["rows"], found["rows"] - found["values"])
+            for name, found in zip(raw.columns, fitting_values(raw, fits, missing))]
     return literal_frame(raw.sparkSession, rows, "column_name string, data_type string, rows bigint, missing bigint")
 
 
 def inferred_schema(raw: DataFrame, missing: Sequence[str] = MISSING_TOKENS) -> str:
     """The narrowest type of each text column that fits all its rows, as a DDL string. A column without values is text."""
-    names, fits = [f"`{name}`" for name in raw.columns], []
-    for i, name in enumerate(names):
-        text = F.when(~F.col(name).isin(*missing), F.col(name))
-        fits.append(F.count(text).alias(f"n{i}"))
-        fits += [F.count(F.when(text.isNotNull(), typed_text(text, kind))).alias(f"{kind}{i}") for kind in NARROWEST]
-    found = raw.agg(*fits).first()
-    kinds = [next((kind for kind in NARROWEST if found[f"n{i}"] and found[f"{kind}{i}"] == found[f"n{i}"]), "string") for i in range(len(names))]
-    return ", ".join(f"{name} {kind}" for name, kind in zip(names, kinds))
+    fits = {kind: lambda value, kind=kind: typed_text(value, kind).isNotNull() for kind in NARROWEST}
+    fits["double"] = reads_as_number
+    kinds = [next((kind for kind in NARROWEST if found["values"] and found[kind] == found["values"]), "string")
+             for found in fitting_values(raw, fits, missing)]
+    return ", ".join(f"`{name}` {kind}" for name, kind in zip(raw.columns, kinds))
 
 
 def read_typed_csv(spark: SparkSession, path: str, schema: str | None = None, required: Sequence[str] = (),

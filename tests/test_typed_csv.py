@@ -1,10 +1,12 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
+from ledgerline.functions.numbers import nan_to_null, parse_float_like, reads_as_number
 from ledgerline.sources.orders import load_order_csv, ORDER_COLUMNS
 from ledgerline.sources.sinks import write_csv
-from ledgerline.sources.typed_csv import load_untyped_csv, read_typed_csv
+from ledgerline.sources.typed_csv import load_untyped_csv, read_typed_csv, typed_text
 
 SCHEMA = ("order_id bigint, order_date string, region string, category string, payment_method string, customer_gender string, "
           "quantity bigint, unit_price bigint, customer_age bigint, amount string, customer_id bigint, loaded_at string")
@@ -76,3 +78,19 @@ def test_untyped_files_report_and_keep_their_types(spark, scratch):
     assert back.agg({"whole": "sum"}).first()[0] == 2 and dict(back.dtypes)["time"] == "timestamp" and back.where("padded = ' 7'").count() == 1
     with pytest.raises(ValueError, match=r"\['amount'\]"):
         load_untyped_csv(spark, path, f"{scratch}/failed", ["whole", "amount"])
+
+
+def test_only_likely_texts_are_cast(spark):
+    texts = ["5", " 5 ", "+7", "-7", "5.5", "\t1\n", "TRUE", "yes ", "n", "maybe", "", "서울", "9" * 30, "1 2", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string")
+    for kind in ("bigint", "boolean"):
+        guarded = typed_text(F.col("t"), kind)
+        assert "rlike" in str(guarded).lower()  # a failed cast costs far more than the look
+        assert rows.select(guarded, F.col("t").try_cast(kind)).where(~F.col("t").try_cast(kind).eqNullSafe(guarded)).count() == 0
+
+
+def test_numbers_are_told_by_their_look(spark):
+    texts = ["1", " 1.5　", "+.5", "1e3", "nan", "-NaN", "inf", "+Infinity", "-inf", "++inf", "+-inf", "1,5", "1d", ".", "5\n", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string")
+    has_value = nan_to_null(parse_float_like(F.col("t"))).isNotNull()
+    assert [r.t for r in rows.where(F.coalesce(reads_as_number(F.col("t")), F.lit(False)) != has_value).collect()] == []
