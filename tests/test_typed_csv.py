@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.functions.numbers import nan_to_null, parse_float_like, reads_as_number
+from ledgerline.sources import sinks
 from ledgerline.sources.orders import load_order_csv, ORDER_COLUMNS
 from ledgerline.sources.sinks import write_csv
 from ledgerline.sources.typed_csv import load_untyped_csv, read_typed_csv, typed_text
@@ -94,3 +95,12 @@ def test_numbers_are_told_by_their_look(spark):
     rows = spark.createDataFrame([(t,) for t in texts], "t string")
     has_value = nan_to_null(parse_float_like(F.col("t"))).isNotNull()
     assert [r.t for r in rows.where(F.coalesce(reads_as_number(F.col("t")), F.lit(False)) != has_value).collect()] == []
+
+
+def test_written_csv_files_stay_small_enough_for_one_task(spark, scratch, monkeypatch):
+    monkeypatch.setattr(sinks, "ROWS_PER_CSV_FILE", 10)
+    rows = spark.range(35).coalesce(1)
+    path = sinks.write_csv(rows, f"{scratch}/out")
+    back = spark.read.option("header", True).csv(path)
+    assert back.select("_metadata.file_path").distinct().count() == 4
+    assert sorted(int(r.id) for r in back.collect()) == list(range(35))
