@@ -13,7 +13,7 @@ from ledgerline.sources.orders import ORDER_COLUMNS, typed_orders
 from ledgerline.sources.uploads import ENTRY_COLUMNS, parse_uploads
 from ledgerline.streaming.tables import (BucketedTable, batch_folder, bucket_of, latest_version, read_version, table_stream,
                                          touched_buckets, write_version)
-from ledgerline.tables import read_table
+from ledgerline.tables import dealt, read_table
 
 #: Buckets of the tables that batches update in place. More of them suit larger tables.
 BUCKETS = 64
@@ -108,13 +108,13 @@ def orders_stream_monthly_totals(spark: SparkSession, base_dir: str, work_dir: s
 def merge_latest(current: DataFrame | None, batch: DataFrame, key: str, order_col: str) -> DataFrame:
     """Union and keep, per key, the row with the greatest ``order_col`` (ties: greatest whole row).
 
-    A max over a struct is a partial/final aggregation: exact repeats
-    collapse, and re-applying a batch changes nothing.
+    Exact repeats collapse, and re-applying a batch changes nothing. Rows are
+    dealt out by key first: the max over a struct sorts them, and most keys have one row.
     """
     cols = [c for c in batch.columns]
     rest = [c for c in cols if c not in (key, order_col)]
     both = batch if current is None else current.select(*cols).unionByName(batch.select(*cols))
-    best = both.groupBy(key).agg(F.max(F.struct(order_col, *rest)).alias("_best"))
+    best = dealt(both, key).groupBy(key).agg(F.max(F.struct(order_col, *rest)).alias("_best"))
     return best.select(key, *[F.col(f"_best.{c}").alias(c) for c in [order_col, *rest]]).select(*cols)
 
 

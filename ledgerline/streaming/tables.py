@@ -105,7 +105,7 @@ class BucketedTable:
         """Replace the buckets ``touched`` by ``rows``. A marker row keeps the folder of a bucket that is now empty."""
         rows = rows.select(*self.empty.columns, F.lit(True).alias(PRESENT), bucket_of(self.key, self.buckets).alias("bucket"))
         markers = literal_frame(self.spark, [(False, b) for b in touched], f"{PRESENT} boolean, bucket int")
-        (rows.unionByName(markers, allowMissingColumns=True).repartition("bucket")
+        (rows.unionByName(markers, allowMissingColumns=True).hint("rebalance", "bucket")  # large buckets go to several tasks
          .write.partitionBy("bucket").mode("overwrite").parquet(f"{self.root}/v={version}"))
 
 

@@ -2,6 +2,8 @@ import os
 
 from pyspark.sql import functions as F
 
+from ledgerline import tables
+from ledgerline.operators.profile import duplicate_count
 from ledgerline.sources.orders import typed_orders, ORDER_COLUMNS
 from ledgerline.streaming import orders_incremental_ingest, orders_latest_upsert, orders_stream_monthly_totals
 from ledgerline.streaming.jobs import merge_latest
@@ -46,3 +48,12 @@ def test_monthly_totals_match_batch(spark, data_dir, scratch):
     assert out.keys() == exp.keys()
     for k in exp:
         assert out[k][1] == exp[k][1] and abs(out[k][0] - exp[k][0]) <= 1e-6 * abs(exp[k][0])
+
+
+def test_rows_are_dealt_out_before_they_are_merged_or_compared(spark, monkeypatch):
+    monkeypatch.setattr(tables, "ROWS_PER_TASK", 50)
+    batch = spark.range(400).selectExpr("id % 300 as k", "id as at", "'x' as v")
+    merged = merge_latest(None, batch, "k", "at")
+    assert merged.rdd.getNumPartitions() == 8
+    assert {(r.k, r["at"]) for r in merged.collect()} == {(k, k + 300 if k < 100 else k) for k in range(300)}
+    assert duplicate_count(batch.select("k", "v"), "k").first()[:] == (400, 300, 100, 100)
