@@ -7,7 +7,7 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.tables import literal_frame
+from ledgerline.tables import dealt, literal_frame
 
 from ledgerline.operators.quantiles import exact_percentiles
 
@@ -70,18 +70,18 @@ def duplicate_count(df: DataFrame, id_col: str | None = None) -> DataFrame:
     """rows, distinct whole rows, repeats after the first copy, and ids on more than one row.
 
     Whole rows compare with NULL equal to NULL and NaN equal to NaN (Spark's
-    grouping semantics); nothing is removed. Each count is one partial/final
-    aggregation; only the scalar counts reach the driver.
+    grouping semantics); nothing is removed. As most rows are distinct, they are
+    dealt out before they are grouped; only the scalar counts reach the driver.
     """
     cols = [F.col(f"`{c}`") for c in df.columns]
-    per_row = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_c"))
+    per_row = dealt(df, *df.columns).groupBy(*cols).agg(F.count(F.lit(1)).alias("_c"))
     r = per_row.agg(F.sum("_c").alias("rows"), F.count(F.lit(1)).alias("distinct_rows")).first()
     rows, distinct = int(r["rows"] or 0), int(r["distinct_rows"] or 0)
     spark = df.sparkSession
     if id_col is None:
         return literal_frame(spark, [(rows, distinct, rows - distinct)],
                                      "rows bigint, distinct_rows bigint, duplicate_rows bigint")
-    rep = (df.groupBy(id_col).agg(F.count(F.lit(1)).alias("c")).where(F.col("c") > 1)
+    rep = (dealt(df.select(F.col(f"`{id_col}`")), id_col).groupBy(id_col).agg(F.count(F.lit(1)).alias("c")).where(F.col("c") > 1)
            .agg(F.count(F.lit(1)).alias("n")).first()["n"])
     return literal_frame(spark, [(rows, distinct, rows - distinct, int(rep))],
                                  "rows bigint, distinct_rows bigint, duplicate_rows bigint, repeated_order_ids bigint")
