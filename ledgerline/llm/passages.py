@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.hashing import gram_hashes, word_hashes, words_of
@@ -134,31 +134,21 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
 
 
 def merged_spans(windows: DataFrame) -> DataFrame:
-    """Overlapping windows of each document as one: (doc_id, spans), each with start, end and the smallest other document."""
-    def merge(batches: Iterator[dict]) -> Iterator[dict]:
-        for batch in batches:
-            merged = []
-            for found in batch["found"]:
-                joined: list[dict] = []
-                for window in found:
-                    start, other = window["start"], window["other"]
-                    if joined and start <= joined[-1]["end"]:
-                        joined[-1]["end"] = start + LEAST_WORDS
-                        joined[-1]["other"] = min(joined[-1]["other"], other)
-                    else:
-                        joined.append({"start": start, "end": start + LEAST_WORDS, "other": other})
-                merged.append(joined)
-            yield {"doc_id": batch["doc_id"], "spans": merged}
-
-    by_doc = windows.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "other"))).alias("found"))
-    return map_batches(by_doc, merge, "doc_id long, spans array<struct<start: long, end: long, other: long>>")
+    """Overlapping or touching windows of each document as one: (doc_id, start, end, other), the smallest other document.
+
+    A document's windows are walked in order, never gathered, so that long texts and many of them take no more memory.
+    """
+    in_order = Window.partitionBy("doc_id").orderBy("start")
+    begins = F.coalesce(F.col("start") > F.lag("start").over(in_order) + LEAST_WORDS, F.lit(True))
+    numbered = windows.withColumn("begins", begins).withColumn("span", F.count_if("begins").over(in_order))
+    return numbered.groupBy("doc_id", "span").agg(
+        F.min("start").cast("long").alias("start"), (F.max("start") + LEAST_WORDS).cast("long").alias("end"), F.min("other").alias("other")).drop("span")
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
     """One row for each repeated passage of each document: doc_id, first_word, n_words, other_doc_id."""
-    return (merged_spans(repeated_windows(docs)).select("doc_id", F.inline("spans"))
-            .select("doc_id", F.col("start").alias("first_word"), (F.col("end") - F.col("start")).alias("n_words"),
-                    F.col("other").alias("other_doc_id")))
+    return merged_spans(repeated_windows(docs)).select(
+        "doc_id", F.col("start").alias("first_word"), (F.col("end") - F.col("start")).alias("n_words"), F.col("other").alias("other_doc_id"))
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
@@ -178,9 +168,9 @@ def without_repeats(docs: DataFrame) -> DataFrame:
                 texts.append(data[keep].tobytes().decode("utf-8", "surrogatepass"))
             yield {"_id": batch["_id"], "_text": texts}
 
-    later = merged_spans(repeated_windows(docs).filter("other < doc_id"))
+    later = merged_spans(repeated_windows(docs).filter("other < doc_id")).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     found = docs.select("doc_id", "text").join(later, "doc_id").dropDuplicates(["doc_id"])
-    changed = saved(map_batches(found.withColumnsRenamed({"doc_id": "_id"}), cut, "_id long, _text string"), "shortened-texts")
+    changed = saved(map_batches(found.withColumnsRenamed({"doc_id": "_id"}), cut, "_id long, _text string", TEXTS), "shortened-texts")
     text = F.when(changed["_id"].isNull(), docs["text"]).otherwise(changed["_text"])
     row = F.struct(*[text.alias(c) if c == "text" else docs[c] for c in docs.columns]).alias("row")  # its columns may have any names
     return (docs.join(changed, docs["doc_id"] == changed["_id"], "left").filter(changed["_id"].isNull() | (F.trim(changed["_text"]) != ""))

@@ -294,3 +294,9 @@ def test_repeats_beside_repeated_ids_and_clashing_columns(spark):
     rows = [(1, text, 5, "x"), (2, text + " end", 5, "x"), (3, text, 5, "x"), (3, "another", 5, "x"), (4, text, 5, "x"), (4, text, 5, "x")]
     left = passages.without_repeats(spark.createDataFrame(rows, f"{TEXT}, _id int, _text string")).collect()
     assert sorted((r["doc_id"], r["text"], r["_id"], r["_text"]) for r in left) == [(1, text, 5, "x"), (2, "end", 5, "x"), (3, "another", 5, "x"), (3, text, 5, "x")]
+
+
+def test_windows_are_merged_without_gathering_them(spark):
+    found = [(1, 0, 9), (1, 1, 8), (1, 51, 7), (1, 102, 3), (2, 5, 1)]
+    spans = passages.merged_spans(spark.createDataFrame(found, "doc_id long, start int, other long"))
+    assert sorted(map(tuple, spans.select("doc_id", "start", "end", "other").collect())) == [(1, 0, 101, 7), (1, 102, 152, 3), (2, 5, 55, 1)]
