@@ -14,11 +14,13 @@ from typing import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.operators.models import category_counts
-from ledgerline.operators.quantiles import exact_percentiles
+from ledgerline.session import fresh_dir
+from ledgerline.sources.sinks import write_parquet
+from ledgerline.tables import literal_frame
 from ledgerline.workers import ship_package
 
 
@@ -95,6 +97,41 @@ def monthly_products(rows: DataFrame, month: str, label: str, terms: RawTerms) -
     return {name: found[name].reshape(terms.width(), -1) for name in sorted(found)}
 
 
+def medians_before(rows: DataFrame, month: str, numeric: Sequence[str], tested: Sequence[str]) -> dict[str, dict[str, float]]:
+    """For each month in ``tested`` the exact median of each numeric column over the rows of all earlier months.
+
+    Each row is read once, whatever the number of months: a value is kept with its count before each of them. The values are
+    sorted in ranges; the sums of the ranges give each its first rank.
+    """
+    if not tested:
+        return {}
+    values = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).alias("value")) for c in numeric])
+    names = [f"before{i}" for i in range(len(tested))]
+    counted = (rows.select(month, F.inline(values)).where(F.col("value").isNotNull() & ~F.isnan("value")).groupBy("feature", "value")
+               .agg(*[F.count_if(F.col(month) < name).alias(n) for n, name in zip(names, tested)]))
+    path = write_parquet(counted.repartitionByRange("feature", "value").withColumn("part", F.spark_partition_id()),
+                         fresh_dir(rows.sparkSession, "value_counts"))
+    ranges = rows.sparkSession.read.parquet(path)
+    sums = ranges.groupBy("feature", "part").agg(*[F.sum(n).alias(n) for n in names]).orderBy("feature", "part").collect()
+    ended, starts = {c: np.zeros(len(tested), np.int64) for c in numeric}, []
+    for r in sums:
+        starts.append((r["feature"], r["part"], ended[r["feature"]].tolist()))
+        ended[r["feature"]] = ended[r["feature"]] + [r[n] for n in names]
+    if not starts:
+        return {name: {} for name in tested}
+    first = literal_frame(rows.sparkSession, starts, "feature string, part int, starts array<bigint>")
+    size = literal_frame(rows.sparkSession, [(c, n.tolist()) for c, n in ended.items()], "feature string, sizes array<bigint>")
+    upto = Window.partitionBy("feature", "part").orderBy("value")
+    placed = ranges.join(F.broadcast(first), ["feature", "part"]).join(F.broadcast(size), "feature")
+    placed = placed.select("feature", "value", "sizes", *[(F.col("starts")[i] + F.sum(n).over(upto)).alias(n) for i, n in enumerate(names)])
+    # Of n values the median lies midway between those of rank (n + 1) / 2, rounded down and up.
+    middle = [F.min(F.when(2 * F.col(n) >= F.col("sizes")[i] + more, F.when(F.col("sizes")[i] > 0, F.col("value")))).alias(f"{side}{i}")
+              for i, n in enumerate(names) for side, more in (("low", 0), ("high", 1))]
+    found = placed.groupBy("feature").agg(*middle).collect()
+    return {name: {r["feature"]: r[f"low{i}"] + (r[f"high{i}"] - r[f"low{i}"]) * 0.5 for r in found if r[f"low{i}"] is not None}
+            for i, name in enumerate(tested)}
+
+
 def ridge_backtest(rows: DataFrame, month: str, label: str, numeric: Sequence[str], categorical: Sequence[str],
                    alpha: float = 1.0, min_rows: int = 20) -> DataFrame:
     """(month, train_rows, test_rows, r2, mae, rmse) for each month with at least ``min_rows`` earlier rows.
@@ -112,13 +149,7 @@ def ridge_backtest(rows: DataFrame, month: str, label: str, numeric: Sequence[st
     for name in months:
         before[name], earlier = earlier, earlier + by_month[name]
     tested = [name for name in months if before[name][0, 0] >= min_rows]
-    # Each row counts towards the medians of all later months.
-    values = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).alias("value")) for c in numeric])
-    later = F.filter(F.array(*[F.lit(name) for name in tested]).cast("array<string>"), lambda name: name > F.col("month"))
-    spread = rows.select(F.explode(later).alias("before"), values.alias("values")).select("before", F.inline("values"))
-    medians: dict[str, dict[str, float]] = {name: {} for name in tested}
-    for row in exact_percentiles(spread, "value", {"median": 0.5}, ["before", "feature"]).collect():
-        medians[row["before"]][row["feature"]] = row["median"]
+    medians = medians_before(rows, "month", numeric, tested)
     weights, means = {}, {}
     for name in tested:
         missing = [c for c in numeric if medians[name].get(c) is None]

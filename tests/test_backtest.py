@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from ledgerline.operators.backtest import ridge_backtest
+from ledgerline.operators.backtest import medians_before, ridge_backtest
 from ledgerline.operators.models import fit_preprocessing, fit_ridge, regression_metrics
 
 NUMERIC, CATEGORICAL = ["price", "age"], ["region", "kind"]
@@ -34,3 +34,11 @@ def test_each_month_equals_a_model_of_its_own(spark):
 def test_without_earlier_rows_no_month_is_tested(spark):
     assert ridge_backtest(sales(spark).where("month = '2025-01'"), "month", "amount", NUMERIC, CATEGORICAL).count() == 0
     assert ridge_backtest(sales(spark).limit(0), "month", "amount", NUMERIC, CATEGORICAL).count() == 0
+
+
+def test_medians_of_earlier_months_take_one_pass(spark):
+    rows, months = sales(spark).repartition(3), ["2025-02", "2025-03", "2025-06"]
+    found = medians_before(rows.selectExpr("month", "double(price) as price", "double(age) as age"), "month", NUMERIC, months)
+    for month in months:
+        expected = rows.where(rows.month < month).selectExpr("percentile(price, 0.5) as price", "percentile(age, 0.5) as age").first()
+        assert found[month] == pytest.approx(expected.asDict())
