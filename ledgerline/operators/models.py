@@ -22,9 +22,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.operators.quantiles import exact_percentiles
+from ledgerline.sources.sinks import write_parquet
 from ledgerline.tables import literal_frame
 
 MOST_LEVELS = 100_000
+#: Intervals that trees cut a number's range into.
+MAX_BINS = 32
+#: Tree nodes that the driver holds at a time; a node takes about half a kilobyte while it is fitted.
+NODES_AT_ONCE = 500_000
 
 
 @dataclass
@@ -170,10 +175,41 @@ def fit_forest(train: DataFrame, label: str, p: Preprocessing, num_trees: int =
     """Randomised tree ensemble (bootstrap random forest over all features)."""
     rf = RandomForestRegressor(featuresCol="features", labelCol=label, predictionCol="prediction",
                                numTrees=num_trees, maxDepth=max_depth, minInstancesPerNode=min_rows_per_leaf,
-                               featureSubsetStrategy="all", bootstrap=True, seed=seed)
+                               featureSubsetStrategy="all", bootstrap=True, seed=seed, maxBins=MAX_BINS,
+                               cacheNodeIds=True)  # else the driver sends all trees out again for each level
     return Pipeline(stages=[*preprocessing_stages(p), rf]).fit(train)
 
 
+def trees_at_once(train: DataFrame, p: Preprocessing, num_trees: int, max_depth: int) -> int:
+    """How many trees may have NODES_AT_ONCE nodes together, at the largest that ``train`` lets them grow."""
+    features = F.struct(*[F.col(_quote(c)) for c in (*p.numeric, *p.categorical)])
+    n, distinct = train.agg(F.count(F.lit(1)), F.approx_count_distinct(features)).first()
+    cells = MAX_BINS ** len(p.numeric) * math.prod(len(p.levels[c]) + 1 for c in p.categorical)
+    leaves = min(n / 2, distinct * 1.1, cells, 2 ** max_depth)
+    return min(num_trees, max(1, int(NODES_AT_ONCE / (2 * leaves + 1))))
+
+
+def fit_and_score_forest(train: DataFrame, test: DataFrame, label: str, p: Preprocessing, path: str, num_trees: int = 50,
+                         max_depth: int = 18, min_rows_per_leaf: int = 2, seed: int = 42) -> tuple[DataFrame, dict]:
+    """Fit a forest, save it under ``path``, and return ``test`` with its ``prediction`` and what compare_predictions says of the saved form.
+
+    The driver holds the trees of a model. Where all of them would be too many, the forest is fitted as several smaller ones,
+    each saved, loaded, compared and scored before the next; the prediction is the mean over all trees.
+    """
+    at_once, scored, found = trees_at_once(train, p, num_trees, max_depth), test.withColumn("prediction", F.lit(0.0)), []
+    for first in range(0, num_trees, at_once):
+        trees = min(at_once, num_trees - first)
+        model = fit_forest(train, label, p, trees, max_depth, min_rows_per_leaf, seed + first)
+        model.write().save(f"{path}/model/trees-{first}")
+        found.append(compare_predictions(model, PipelineModel.load(f"{path}/model/trees-{first}"), test))
+        before = scored.withColumnRenamed("prediction", "_before")
+        total = F.col("_before") + F.col("prediction") * F.lit(trees / num_trees)
+        part = write_parquet(model.transform(before).select(*[F.col(_quote(c)) for c in test.columns], total.alias("prediction")),
+                             f"{path}/scored/trees-{first}")
+        scored = train.sparkSession.read.parquet(part)
+    return scored, {"rows": found[0]["rows"], "max_abs_diff": max(x["max_abs_diff"] for x in found), "equal": all(x["equal"] for x in found)}
+
+
 def regression_metrics(scored: DataFrame, label: str, prediction: str = "prediction") -> dict:
     """R^2 (against the scored rows' own mean), MAE and RMSE, in two aggregates."""
     y, yhat = F.col(label), F.col(prediction)

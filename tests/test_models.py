@@ -1,7 +1,10 @@
+from pathlib import Path
+
 import numpy as np
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
 
+from ledgerline.operators import models
 from ledgerline.operators.models import (compare_predictions, fit_preprocessing, fit_ridge, preprocessing_stages,
                                          ridge_terms)
 
@@ -77,3 +80,18 @@ def test_mode_ties_take_smallest(spark):
     df = spark.createDataFrame([("b",), ("a",), ("b",), ("a",), (None,)], "region string")
     p = fit_preprocessing(df, [], ["region"])
     assert p.fills["region"] == "a" and p.levels["region"] == ["a", "b"]
+
+
+def test_a_large_forest_is_fitted_in_parts(spark, scratch, monkeypatch):
+    monkeypatch.setattr(models, "NODES_AT_ONCE", 400)
+    rows = _data(spark).persist()
+    train, test = rows.where("id % 4 > 0"), rows.where("id % 4 = 0")
+    prep = fit_preprocessing(train, ["quantity", "unit_price"], ["region"], scale=False, fill_mode="constant")
+    scored, reload = models.fit_and_score_forest(train, test, "amount", prep, scratch, num_trees=5, max_depth=6)
+    saved = list(Path(scratch, "model").iterdir())
+    assert len(saved) == 2 and reload["equal"] and reload["rows"] == test.count()
+    # The prediction is the mean over all trees of all parts.
+    each = [PipelineModel.load(str(part)) for part in saved]
+    of_first = [sum(m.transform(test.where("id = 0")).first()["prediction"] * m.stages[-1].getNumTrees for m in each) / 5]
+    assert [r["prediction"] for r in scored.where("id = 0").collect()] == pytest.approx(of_first)
+    assert models.regression_metrics(scored, "amount")["r2"] > 0
