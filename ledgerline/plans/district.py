@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.text import utrim
-from ledgerline.operators.models import compare_predictions, fit_forest, fit_preprocessing, regression_metrics
+from ledgerline.operators.models import fit_and_score_forest, fit_preprocessing, regression_metrics
 from ledgerline.operators.sampling import exact_split
 from ledgerline.session import fresh_dir
 from ledgerline.sources.district import (NUMERIC_COLUMNS, SELECTED_COLUMNS, decode_district_files, intake_district_files,
@@ -116,7 +115,7 @@ def district_age_band_totals(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 class DistrictModel:
-    """Split, fitted preprocessing and tree pipeline; saved, reloaded and compared on the test rows."""
+    """Split, fitted preprocessing and trees; saved, reloaded and compared on the test rows, which are scored."""
 
     def __init__(self, rows: DataFrame):
         spark = rows.sparkSession
@@ -125,10 +124,9 @@ class DistrictModel:
         self.train, self.test = split.where(~F.col("is_test")), split.where(F.col("is_test"))
         prep = fit_preprocessing(self.train, [c for _, c in AGE_BANDS], [DISTRICT_TYPE],
                                  scale=False, fill_mode="constant", constant="missing")
-        self.model = fit_forest(self.train, TARGET, prep, NUM_TREES, MAX_DEPTH, MIN_LEAF, SEED)
         root = fresh_dir(spark, "district_model")
-        self.model.write().save(f"{root}/model")
-        self.reload = compare_predictions(self.model, PipelineModel.load(f"{root}/model"), self.test)
+        self.scored, self.reload = fit_and_score_forest(self.train, self.test.drop("_row_key"), TARGET, prep, root,
+                                                        NUM_TREES, MAX_DEPTH, MIN_LEAF, SEED)
         write_json(literal_frame(spark, [tuple(self.reload.values())], "rows bigint, max_abs_diff double, equal boolean"),
                    f"{root}/reload_check")
 
@@ -136,14 +134,13 @@ class DistrictModel:
 def district_tree_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Test predictions of the tree ensemble; how the reloaded model compares is written beside it."""
     m = DistrictModel(district_rows(spark, base_dir))
-    return m.model.transform(m.test).select("file_id", "row_no", F.col(f"`{TARGET}`").alias("actual"),
-                                            F.col("prediction").alias("predicted"))
+    return m.scored.select("file_id", "row_no", F.col(f"`{TARGET}`").alias("actual"), F.col("prediction").alias("predicted"))
 
 
 def tree_metrics(rows: DataFrame) -> DataFrame:
     """Sizes of the split, errors on the test rows and whether the reloaded model predicts the same."""
     m = DistrictModel(rows)
-    met = regression_metrics(m.model.transform(m.test).persist(), TARGET)
+    met = regression_metrics(m.scored, TARGET)
     return literal_frame(
         rows.sparkSession, [(m.train.count(), m.test.count(), met["r2"], met["mae"], met["rmse"], m.reload["equal"])],
         "train_rows bigint, test_rows bigint, r2 double, mae double, rmse double, reload_equal boolean")
