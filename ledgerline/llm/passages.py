@@ -16,11 +16,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.hashing import gram_hashes, word_hashes, words_of
-from ledgerline.llm.tables import map_batches, saved
+from ledgerline.llm.tables import Intermediates, map_batches
 
 LEAST_WORDS = 50
 GRAM = 16
-#: Words compared on either side of a marked run, one byte each: equal words agree, and others rarely do.
+#: Words compared on either side of a marked run, half a byte each: equal words agree, and others rarely do.
 BESIDE = LEAST_WORDS - GRAM
 #: Texts that a task holds as Python values at a time.
 TEXTS = 500
@@ -39,6 +39,15 @@ def marked_places(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return least.view(np.int64), place
 
 
+def packed(halves: np.ndarray) -> np.ndarray:
+    """Two values below 16 in each byte; rows keep their order."""
+    return halves[:, ::2] << np.uint8(4) | halves[:, 1::2]
+
+
+def unpacked(rows: np.ndarray) -> np.ndarray:
+    return np.stack([rows >> np.uint8(4), rows & np.uint8(15)], axis=2).reshape(len(rows), -1)
+
+
 def retained_suffixes(docs: DataFrame) -> DataFrame:
     """(key, doc_id, place, after, before): the suffixes at marked places with the words on either side; the key is the marked run."""
     def retain(batches: Iterator[dict]) -> Iterator[dict]:
@@ -50,12 +59,12 @@ def retained_suffixes(docs: DataFrame) -> DataFrame:
                 keys, places = marked_places(words)
                 new = np.append(True, places[1:] != places[:-1]) if len(places) else np.zeros(0, bool)
                 keys, places = keys[new], places[new]
-                beside = np.concatenate([np.zeros(BESIDE, np.uint8), (words >> np.uint64(56)).astype(np.uint8), np.zeros(BESIDE, np.uint8)])
+                beside = np.concatenate([np.zeros(BESIDE, np.uint8), (words >> np.uint64(60)).astype(np.uint8), np.zeros(BESIDE, np.uint8)])
                 step = np.arange(BESIDE)
                 found["key"].append(keys)
                 found["place"].append(places)
-                found["after"] += [row.tobytes() for row in beside[places[:, None] + BESIDE + GRAM + step]]
-                found["before"] += [row.tobytes() for row in beside[places[:, None] + BESIDE - 1 - step]]
+                found["after"] += [row.tobytes() for row in packed(beside[places[:, None] + BESIDE + GRAM + step])]
+                found["before"] += [row.tobytes() for row in packed(beside[places[:, None] + BESIDE - 1 - step])]
                 counts.append(len(keys))
             yield {"key": np.concatenate([np.zeros(0, np.int64), *found["key"]]), "place": np.concatenate([np.zeros(0, np.int64), *found["place"]]),
                    "after": found["after"], "before": found["before"], "doc_id": np.repeat(np.array(batch["doc_id"], np.int64), counts)}
@@ -78,7 +87,7 @@ def compared_with_neighbours(suffixes: DataFrame, side: str, result: str) -> Dat
                 batch = {c: [*held[c], *batch[c]] for c in batch}
             if not batch["key"]:
                 continue
-            keys, words = np.array(batch["key"], np.int64), np.frombuffer(b"".join(batch[side]), np.uint8).reshape(-1, BESIDE)
+            keys, words = np.array(batch["key"], np.int64), unpacked(np.frombuffer(b"".join(batch[side]), np.uint8).reshape(-1, BESIDE // 2))
             shared = np.minimum.accumulate(words[1:] == words[:-1], axis=1).sum(axis=1)
             shared[keys[1:] != keys[:-1]] = -1
             best = np.maximum(np.append(reach, shared[:-1]), shared) if len(shared) else shared
@@ -112,25 +121,32 @@ def matched_windows(docs: DataFrame) -> DataFrame:
     return map_batches(docs, extend, "window long, doc_id long, start int", TEXTS)
 
 
-def repeated_windows(docs: DataFrame) -> DataFrame:
+def repeated_windows(docs: DataFrame, steps: Intermediates | None = None) -> DataFrame:
     """(doc_id, start, other): the LEAST_WORDS words from ``start`` on also stand in the document ``other``.
 
     ``other`` is the smallest doc_id that holds them; for that document itself, the largest. Words are counted from 0.
     Rows without a doc_id, those whose doc_id has several texts, and texts that are null or shorter have none.
+    The result is read from a table in ``steps``.
     """
+    steps = steps or Intermediates()
     texts = docs.select("doc_id", "text").filter("doc_id is not null")
     digest = F.xxhash64("text")
     several_texts = texts.groupBy("doc_id").agg(F.min(digest).alias("low"), F.max(digest).alias("high")).filter("low < high")
-    texts = texts.join(saved(several_texts.select("doc_id"), "repeated-ids"), "doc_id", "left_anti")
-    suffixes = saved(retained_suffixes(texts), "suffixes")
+    repeated_ids = steps.saved(several_texts.select("doc_id"), "repeated-ids")
+    texts = texts.join(repeated_ids, "doc_id", "left_anti")
+    suffixes = steps.saved(retained_suffixes(texts), "suffixes")
     after = compared_with_neighbours(suffixes, "after", "right")
     both = compared_with_neighbours(after, "before", "left").filter(f"left + right >= {BESIDE}")
-    matches = both.groupBy("doc_id").agg(F.collect_list(F.struct("place", "left", "right")).alias("matches"))
-    windows = saved(matched_windows(texts.join(matches, "doc_id").select("doc_id", "text", "matches")), "windows")
-    holders = windows.groupBy("window").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-    shared = saved(holders.filter("low < high"), "shared-windows")
+    matches = steps.saved(both.groupBy("doc_id").agg(F.collect_list(F.struct("place", "left", "right")).alias("matches")), "matches")
+    steps.keep_only(repeated_ids, matches)
+    windows = steps.saved(matched_windows(texts.join(matches, "doc_id").select("doc_id", "text", "matches")), "windows")
+    steps.keep_only(windows)
+    equal = Window.partitionBy("window")
+    held = windows.withColumns({"low": F.min("doc_id").over(equal), "high": F.max("doc_id").over(equal)}).filter("low < high")
     other = F.when(F.col("doc_id") > F.col("low"), F.col("low")).otherwise(F.col("high"))
-    return windows.join(shared, "window").select("doc_id", "start", other.alias("other"))
+    shared = steps.saved(held.select("doc_id", "start", other.alias("other")), "shared-windows")
+    steps.keep_only(shared)
+    return shared
 
 
 def merged_spans(windows: DataFrame) -> DataFrame:
@@ -168,9 +184,11 @@ def without_repeats(docs: DataFrame) -> DataFrame:
                 texts.append(data[keep].tobytes().decode("utf-8", "surrogatepass"))
             yield {"_id": batch["_id"], "_text": texts}
 
-    later = merged_spans(repeated_windows(docs).filter("other < doc_id")).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    steps, shortened = Intermediates(), Intermediates()
+    later = merged_spans(repeated_windows(docs, steps).filter("other < doc_id")).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     found = docs.select("doc_id", "text").join(later, "doc_id").dropDuplicates(["doc_id"])
-    changed = saved(map_batches(found.withColumnsRenamed({"doc_id": "_id"}), cut, "_id long, _text string", TEXTS), "shortened-texts")
+    changed = shortened.saved(map_batches(found.withColumnsRenamed({"doc_id": "_id"}), cut, "_id long, _text string", TEXTS), "shortened-texts")
+    steps.keep_only()
     text = F.when(changed["_id"].isNull(), docs["text"]).otherwise(changed["_text"])
     row = F.struct(*[text.alias(c) if c == "text" else docs[c] for c in docs.columns]).alias("row")  # its columns may have any names
     return (docs.join(changed, docs["doc_id"] == changed["_id"], "left").filter(changed["_id"].isNull() | (F.trim(changed["_text"]) != ""))

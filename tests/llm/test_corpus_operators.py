@@ -13,8 +13,9 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from ledgerline.llm import archives, fingerprints, licenses, mixing, near_duplicates, near_vectors, packing, passages, quality, sharding
+from ledgerline.llm import archives, fingerprints, licenses, mixing, near_duplicates, near_vectors, packing, passages, quality, sharding, tables
 from ledgerline.llm.hashing import shingle_set
+from ledgerline.session import shared_dir
 
 TEXT = "doc_id long, text string"
 
@@ -300,3 +301,38 @@ def test_windows_are_merged_without_gathering_them(spark):
     found = [(1, 0, 9), (1, 1, 8), (1, 51, 7), (1, 102, 3), (2, 5, 1)]
     spans = passages.merged_spans(spark.createDataFrame(found, "doc_id long, start int, other long"))
     assert sorted(map(tuple, spans.select("doc_id", "start", "end", "other").collect())) == [(1, 0, 101, 7), (1, 102, 152, 3), (2, 5, 55, 1)]
+
+
+def left_on_disk(spark, job):
+    """What ``job`` gives, and the kinds of tables that it leaves in the shared folder."""
+    folder = shared_dir(spark).removeprefix("file:")
+    before = set(os.listdir(folder))
+    found = job().collect()
+    return found, {name.rpartition("-")[0] for name in set(os.listdir(folder)) - before}
+
+
+def test_repeated_passages_leave_only_what_their_result_reads(spark):
+    shared = " ".join(words(41, 60))
+    docs = spark.createDataFrame([(1, f"one {shared}"), (2, f"{shared} two"), (3, "three")], TEXT)
+    found, left = left_on_disk(spark, lambda: passages.repeated_passages(docs))
+    assert sorted(map(tuple, found)) == [(1, 1, 60, 2), (2, 0, 60, 1)]
+    assert left == {"shared-windows"}
+
+
+def test_shuffle_files_go_once_a_table_is_saved(spark):
+    def removed():
+        return spark.conf.get(tables.REMOVE_SHUFFLES)
+
+    before, during = removed(), []
+
+    class Watched:
+        """A table whose writer notes the setting that it is written under."""
+        sparkSession, schema = spark, spark.range(3).schema
+
+        @property
+        def write(self):
+            during.append(removed())
+            return spark.range(3).write
+
+    assert tables.saved(Watched(), "watched").count() == 3
+    assert during == ["true"] and removed() == before
