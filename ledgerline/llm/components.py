@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.tables import saved
+from ledgerline.llm.tables import Intermediates
 
 
 def _to_smallest(edges: DataFrame, keep_node: bool) -> DataFrame:
@@ -28,14 +28,16 @@ def components(edges: DataFrame) -> DataFrame:
     Loops and repeated edges do no harm; nulls are left out.
     """
     pairs = edges.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("near"))
-    stars = saved(pairs.filter("node > near").distinct(), "components")
+    rounds = Intermediates()
+    stars = rounds.saved(pairs.filter("node > near").distinct(), "components")
     state = None
     while True:
         both = stars.union(stars.select(F.col("near").alias("node"), F.col("node").alias("near")))
         smallest = both.groupBy("node").agg(F.least(F.min("near"), F.first("node")).alias("root"))
         outer = (both.filter("near > node").join(smallest, "node").select(F.col("near").alias("node"), F.col("root").alias("near"))
                  .union(smallest.select("node", F.col("root").alias("near"))).filter("node > near").distinct())
-        stars = saved(_to_smallest(outer, keep_node=True), "components")
+        stars = rounds.saved(_to_smallest(outer, keep_node=True), "components")
+        rounds.keep_only(stars)
         now = stars.agg(F.count("*"), F.sum(F.xxhash64("node", "near").cast("decimal(38,0)"))).first()
         if now == state:
             return stars.select("node", F.col("near").alias("root"))

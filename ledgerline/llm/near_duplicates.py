@@ -16,12 +16,12 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.components import components
 from ledgerline.llm.hashing import mix64, shingle_set
-from ledgerline.llm.tables import columns_of, map_batches, saved
+from ledgerline.llm.tables import Intermediates, columns_of, map_batches
 
 #: At 75 % common shingles, fewer than 34 of 64 coordinates agree once in 10,000 pairs. More
 #: coordinates tell texts that merely share a frequent passage apart before they meet.
@@ -175,6 +175,13 @@ def merged(roots: DataFrame | None, links: DataFrame) -> DataFrame:
     return components(links if roots is None else links.union(roots.select("node", "root")))
 
 
+def across_groups(postings: DataFrame) -> DataFrame:
+    """The ``postings`` (key, root, ...) whose key occurs in several groups. They are moved once."""
+    of_key = Window.partitionBy("key")
+    return (postings.withColumns({"_low": F.min("root").over(of_key), "_high": F.max("root").over(of_key)})
+            .filter("_low < _high").drop("_low", "_high"))
+
+
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) for every row of ``docs`` (doc_id, text).
 
@@ -182,37 +189,39 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     names them and is kept. A null text, or one without words, stands alone. A row without a doc_id
     is kept too and has no component_id.
     """
-    signed = saved(signatures(docs), "signatures")
+    steps = Intermediates()
+    signed = steps.saved(signatures(docs), "signatures")
     sets = signed.filter("n_shingles > 0 and doc_id is not null").groupBy("set_hash").agg(F.min("doc_id").alias("first_id"))
-    firsts = saved(signed.join(sets, (signed.doc_id == sets.first_id) & (signed.set_hash == sets.set_hash))
+    firsts = steps.saved(signed.join(sets, (signed.doc_id == sets.first_id) & (signed.set_hash == sets.set_hash))
                    .select("doc_id", "n_shingles", "signature").dropDuplicates(["doc_id"]), "distinct-sets")
-    posted = saved(postings(firsts), "postings")
-    left = posted.withColumn("root", F.col("doc"))
+    left = steps.saved(postings(firsts), "postings").withColumn("root", F.col("doc"))
     roots, texts = None, docs.select("doc_id", "text")
     for turn in range(HEADS):
         head = F.min(F.struct(F.xxhash64(F.lit(turn), "key", "doc"), F.col("doc").alias("b"), F.col("root").alias("root_b")))
-        lists = (left.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"), head.alias("head"))
-                 .filter("low < high").select("key", "head.b", "head.root_b"))
-        left = saved(left.join(lists, "key"), "mixed-postings")
+        headed = across_groups(left).withColumn("head", head.over(Window.partitionBy("key")))
+        mixed = steps.saved(headed.select("key", "doc", "root", "head.b", "head.root_b"), "mixed-postings")
+        steps.keep_only(signed, firsts, mixed)
+        left = mixed
         pairs = left.filter("root <> root_b").select(F.col("doc").alias("a"), "b", F.col("root").alias("root_a"), "root_b").distinct()
         best = (likely(pairs, firsts).groupBy("root_a", "root_b").agg(F.max(F.struct("equal", "a", "b")).alias("pair"))
                 .select("pair.a", "pair.b", "root_a", "root_b"))
-        links = confirmed(saved(best, "likely-pairs"), texts)
+        links = confirmed(steps.saved(best, "likely-pairs"), texts)
         roots = merged(roots, links)
+        steps.keep_only(signed, firsts, mixed)
         left = rooted(left.select("key", "doc"), "doc", roots)
-    several = [F.min("root").alias("low"), F.max("root").alias("high")]
-    mixed = left.groupBy("key").agg(*several).filter("low < high").select("key")
-    undecided = saved(left.join(mixed, "key").select("doc", "root").distinct(), "undecided-documents")
+    undecided = steps.saved(across_groups(left).select("doc", "root").distinct(), "undecided-documents")
+    steps.keep_only(signed, firsts, undecided)
     chosen = firsts.join(undecided, F.col("doc_id") == F.col("doc"), "left_semi").select("doc_id", "n_shingles")
     unlike = texts.join(undecided.withColumnRenamed("doc", "doc_id"), "doc_id").dropDuplicates(["doc_id"]).select("doc_id", "root", "text")
-    unlike = saved(unlike, "undecided-texts")
-    rare = saved(rare_postings(unlike, chosen.agg(F.sum("n_shingles")).first()[0] or 0), "rare-postings")
-    rare = saved(rare.join(rare.groupBy("key").agg(*several).filter("low < high").select("key"), "key"), "mixed-rare-postings")
+    unlike = steps.saved(unlike, "undecided-texts")
+    rare = steps.saved(across_groups(rare_postings(unlike, chosen.agg(F.sum("n_shingles")).first()[0] or 0)), "mixed-rare-postings")
+    steps.keep_only(signed, firsts, rare)
     one, other = (rare.select("key", *[F.col(c).alias(f"{c}_{side}") for c in ("doc", "root", "size", "place")]) for side in "ab")
     enough = "7L * least(size_a - place_a, size_b - place_b) >= 3L * (size_a + size_b)"
     across = (one.join(other, "key").filter(f"root_a < root_b and {enough}")
               .select(F.col("doc_a").alias("a"), F.col("doc_b").alias("b"), "root_a", "root_b").distinct())
-    roots = merged(roots, confirmed(saved(likely(across, firsts), "likely-pairs"), texts))
+    roots = merged(roots, confirmed(steps.saved(likely(across, firsts), "likely-pairs"), texts))
+    steps.keep_only(signed)
     named = rooted(sets.withColumnRenamed("first_id", "doc_id"), "doc_id", roots).select(F.col("set_hash"), "root")
     grouped = signed.select("doc_id", "n_shingles", "set_hash").join(named, "set_hash", "left")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("root", "doc_id"))

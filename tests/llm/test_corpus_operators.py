@@ -336,3 +336,11 @@ def test_shuffle_files_go_once_a_table_is_saved(spark):
 
     assert tables.saved(Watched(), "watched").count() == 3
     assert during == ["true"] and removed() == before
+
+
+def test_near_duplicate_groups_leave_only_what_their_result_reads(spark):
+    text = words(51, 200)
+    docs = spark.createDataFrame([(1, " ".join(text)), (2, " ".join(text[:195])), (3, "three")], TEXT)
+    found, left = left_on_disk(spark, lambda: near_duplicates.near_duplicate_groups(docs))
+    assert {(r["doc_id"], r["component_id"]) for r in found} == {(1, 1), (2, 1), (3, 3)}
+    assert left == {"signatures", "components"}
