@@ -1,9 +1,9 @@
 """Near-duplicate documents by a join of inverted MinHash signatures.
 
-A signature has COORDINATES values. Every document is posted under its rarest
-coordinate-value pairs, as many as guarantee that two documents with at least MATCHES
-equal coordinates meet (the frequent rest is skipped and only compared). Pairs that meet
-are kept from MATCHES equal coordinates on and confirmed on their full shingle sets.
+A signature has COORDINATES values. Every document is posted under each run of TOGETHER
+values, so documents meet where a whole run is equal: near copies all but surely, texts that
+merely share a passage seldom. Pairs that meet are kept from MATCHES equal coordinates on and
+confirmed on their full shingle sets.
 
 Large groups do not give all their pairs: documents with equal shingle sets are one from
 the start, and each posting list is first linked to a few of its members in turn. Lists that
@@ -16,7 +16,8 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.components import components
@@ -26,9 +27,13 @@ from ledgerline.llm.tables import Intermediates, columns_of, map_batches
 #: At 75 % common shingles, fewer than 34 of 64 coordinates agree once in 10,000 pairs. More
 #: coordinates tell texts that merely share a frequent passage apart before they meet.
 COORDINATES, MATCHES = 64, 34
-POSTED = COORDINATES - MATCHES + 1
-#: Cells that count how frequent coordinate-value pairs are; the counts steer cost, never results.
+#: Values that a posting joins. At 75 % common shingles, none of the 21 runs of three is equal once in 100,000 pairs.
+TOGETHER = 3
+RUNS = COORDINATES // TOGETHER
+#: Cells that count how frequent shingles are; the counts steer cost, never results.
 CELLS = 1 << 20
+#: Bits that mark which documents meet others, as a power of two. Texts of the rest are not moved, but for those that share a bit.
+MARK_BITS = 24
 #: How often every posting list is linked to one of its members before the rest meets by rare shingles.
 HEADS = 3
 SEEDS = mix64(np.arange(1, COORDINATES + 1, dtype=np.uint64))
@@ -53,13 +58,10 @@ def signatures(docs: DataFrame) -> DataFrame:
     return map_batches(docs.select("doc_id", "text"), sign, "doc_id long, n_shingles long, set_hash binary, signature binary")
 
 
-def pair_keys(values: np.ndarray) -> np.ndarray:
-    """One 64-bit key for each coordinate-value pair of signatures (rows)."""
-    return mix64(values.astype(np.uint64) ^ SEEDS)
-
-
-def signature_keys(batch: dict) -> np.ndarray:
-    return pair_keys(np.frombuffer(b"".join(batch["signature"]), np.uint32).reshape(-1, COORDINATES)).ravel()
+def run_keys(values: np.ndarray) -> np.ndarray:
+    """One 64-bit key for each run of TOGETHER coordinates of signatures (rows)."""
+    keys = mix64(values[:, :RUNS * TOGETHER].astype(np.uint64) ^ SEEDS[:RUNS * TOGETHER])
+    return mix64(keys.reshape(-1, RUNS, TOGETHER).sum(axis=2, dtype=np.uint64))
 
 
 def shingle_keys(batch: dict) -> np.ndarray:
@@ -84,19 +86,39 @@ def frequent_cells(rows: DataFrame, keys_of: Callable[[dict], np.ndarray], n_key
 
 
 def postings(signed: DataFrame) -> DataFrame:
-    """(key, doc) for the POSTED rarest coordinate-value pairs of each document."""
-    frequent = signed.sparkSession.sparkContext.broadcast(frequent_cells(signed.select("signature"), signature_keys, signed.count() * COORDINATES))
-
+    """(key, doc) for each run of coordinates of each document."""
     def post(batches: Iterator[dict]) -> Iterator[dict]:
         for batch in batches:
-            keys = pair_keys(np.frombuffer(b"".join(batch["signature"]), np.uint32).reshape(-1, COORDINATES))
-            known = frequent.value[(keys >> np.uint64(44)).astype(np.int64)]
-            rarest = np.lexsort((keys, known), axis=1)[:, :POSTED]
-            yield {"key": np.take_along_axis(keys, rarest, 1).ravel().view(np.int64), "doc": np.repeat(batch["doc_id"], POSTED)}
+            keys = run_keys(np.frombuffer(b"".join(batch["signature"]), np.uint32).reshape(-1, COORDINATES))
+            yield {"key": keys.ravel().view(np.int64), "doc": np.repeat(np.array(batch["doc_id"], np.int64), RUNS)}
 
     return map_batches(signed.select("doc_id", "signature"), post, "key long, doc long")
 
 
+def marked(ids: DataFrame) -> Callable[[str], Column]:
+    """A test for long columns that holds for every id in ``ids`` (doc) and for few others. It needs no join."""
+    def bits(values: np.ndarray) -> np.ndarray:
+        return (mix64(np.asarray(values, np.int64).view(np.uint64)) >> np.uint64(64 - MARK_BITS)).astype(np.int64)
+
+    def mark(batches: Iterator[dict]) -> Iterator[dict]:
+        marks = np.zeros(1 << MARK_BITS, bool)
+        for batch in batches:
+            marks[bits(batch["doc"])] = True
+        yield {"marks": [np.packbits(marks).tobytes()]}
+
+    found = np.zeros(1 << MARK_BITS - 3, np.uint8)
+    for row in map_batches(ids.select("doc").coalesce(8), mark, "marks binary").toLocalIterator():
+        found |= np.frombuffer(row["marks"], np.uint8)
+    marks = ids.sparkSession.sparkContext.broadcast(found)
+
+    def test(values: pd.Series) -> pd.Series:
+        at = bits(values)
+        return pd.Series((marks.value[at >> 3] >> (7 - (at & 7)).astype(np.uint8)) & 1 == 1)
+
+    holds = F.pandas_udf(test, "boolean")
+    return lambda column: holds(F.coalesce(column, F.lit(0)))
+
+
 def rare_postings(docs: DataFrame, n_shingles: int) -> DataFrame:
     """(key, doc, root, size, place) for the rarest quarter of the shingles of ``docs`` (doc_id, root, text), in an order that all share.
 
@@ -121,6 +143,23 @@ def rare_postings(docs: DataFrame, n_shingles: int) -> DataFrame:
     return map_batches(docs, post, "key long, doc long, root long, size int, place int")
 
 
+def possible(rare: DataFrame) -> DataFrame:
+    """The pairs (a, b, root_a, root_b) across groups that may share 75 % of their union, judged by their ``rare_postings``.
+
+    A shingle that two documents share is posted for both, or follows the last posted one of either.
+    """
+    one, other = (rare.select("key", *[F.col(c).alias(f"{c}_{side}") for c in ("doc", "root", "size", "place")]) for side in "ab")
+    enough = "7L * least(size_a - place_a, size_b - place_b) >= 3L * (size_a + size_b)"
+    met = (one.join(other, "key").filter(f"root_a < root_b and {enough}")
+           .select(F.col("doc_a").alias("a"), F.col("doc_b").alias("b"), "root_a", "root_b", "size_a", "size_b").distinct())
+    posted = rare.groupBy("doc").agg(F.collect_list("key").alias("keys"))
+    a, b = (posted.select(F.col("doc").alias(side), F.col("keys").alias(f"keys_{side}")) for side in "ab")
+    after = "greatest(size_a - size_a div 4, size_b - size_b div 4) - 1"
+    return (met.join(a, "a").join(b, "b")
+            .filter(f"7L * (size(array_intersect(keys_a, keys_b)) + {after}) >= 3L * (size_a + size_b)")
+            .select("a", "b", "root_a", "root_b"))
+
+
 def likely(pairs: DataFrame, signed: DataFrame) -> DataFrame:
     """The pairs (a, b, root_a, root_b) with at least MATCHES equal coordinates, and their number,
     if the sizes allow the similarity."""
@@ -194,33 +233,34 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     sets = signed.filter("n_shingles > 0 and doc_id is not null").groupBy("set_hash").agg(F.min("doc_id").alias("first_id"))
     firsts = steps.saved(signed.join(sets, (signed.doc_id == sets.first_id) & (signed.set_hash == sets.set_hash))
                    .select("doc_id", "n_shingles", "signature").dropDuplicates(["doc_id"]), "distinct-sets")
-    left = steps.saved(postings(firsts), "postings").withColumn("root", F.col("doc"))
-    roots, texts = None, docs.select("doc_id", "text")
+    left = steps.saved(across_groups(postings(firsts).withColumn("root", F.col("doc"))), "postings")
+    meets = marked(left)
+    firsts = steps.saved(firsts.filter(meets("doc_id")), "met-sets")
+    texts = steps.saved(docs.select("doc_id", "text").filter(meets("doc_id")), "met-texts")
+    steps.keep_only(signed, firsts, texts, left)
+    roots = None
     for turn in range(HEADS):
-        head = F.min(F.struct(F.xxhash64(F.lit(turn), "key", "doc"), F.col("doc").alias("b"), F.col("root").alias("root_b")))
+        # The same order in all lists: those of one group mostly have the same head, so its members meet few others.
+        head = F.min(F.struct(F.xxhash64(F.lit(turn), "doc"), F.col("doc").alias("b"), F.col("root").alias("root_b")))
         headed = across_groups(left).withColumn("head", head.over(Window.partitionBy("key")))
         mixed = steps.saved(headed.select("key", "doc", "root", "head.b", "head.root_b"), "mixed-postings")
-        steps.keep_only(signed, firsts, mixed)
+        steps.keep_only(signed, firsts, texts, mixed)
         left = mixed
         pairs = left.filter("root <> root_b").select(F.col("doc").alias("a"), "b", F.col("root").alias("root_a"), "root_b").distinct()
         best = (likely(pairs, firsts).groupBy("root_a", "root_b").agg(F.max(F.struct("equal", "a", "b")).alias("pair"))
                 .select("pair.a", "pair.b", "root_a", "root_b"))
         links = confirmed(steps.saved(best, "likely-pairs"), texts)
         roots = merged(roots, links)
-        steps.keep_only(signed, firsts, mixed)
+        steps.keep_only(signed, firsts, texts, mixed)
         left = rooted(left.select("key", "doc"), "doc", roots)
     undecided = steps.saved(across_groups(left).select("doc", "root").distinct(), "undecided-documents")
-    steps.keep_only(signed, firsts, undecided)
+    steps.keep_only(signed, firsts, texts, undecided)
     chosen = firsts.join(undecided, F.col("doc_id") == F.col("doc"), "left_semi").select("doc_id", "n_shingles")
     unlike = texts.join(undecided.withColumnRenamed("doc", "doc_id"), "doc_id").dropDuplicates(["doc_id"]).select("doc_id", "root", "text")
     unlike = steps.saved(unlike, "undecided-texts")
     rare = steps.saved(across_groups(rare_postings(unlike, chosen.agg(F.sum("n_shingles")).first()[0] or 0)), "mixed-rare-postings")
-    steps.keep_only(signed, firsts, rare)
-    one, other = (rare.select("key", *[F.col(c).alias(f"{c}_{side}") for c in ("doc", "root", "size", "place")]) for side in "ab")
-    enough = "7L * least(size_a - place_a, size_b - place_b) >= 3L * (size_a + size_b)"
-    across = (one.join(other, "key").filter(f"root_a < root_b and {enough}")
-              .select(F.col("doc_a").alias("a"), F.col("doc_b").alias("b"), "root_a", "root_b").distinct())
-    roots = merged(roots, confirmed(steps.saved(likely(across, firsts), "likely-pairs"), texts))
+    steps.keep_only(signed, firsts, texts, rare)
+    roots = merged(roots, confirmed(steps.saved(possible(rare), "possible-pairs"), texts))
     steps.keep_only(signed)
     named = rooted(sets.withColumnRenamed("first_id", "doc_id"), "doc_id", roots).select(F.col("set_hash"), "root")
     grouped = signed.select("doc_id", "n_shingles", "set_hash").join(named, "set_hash", "left")

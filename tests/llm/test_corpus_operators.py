@@ -11,6 +11,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from ledgerline.llm import archives, fingerprints, licenses, mixing, near_duplicates, near_vectors, packing, passages, quality, sharding, tables
@@ -55,6 +56,30 @@ def test_near_duplicate_groups_equal_brute_force(spark):
     assert all(r["kept"] == (i == root[i]) and r["n_shingles"] == len(sets[i]) for i, r in found.items())
 
 
+def test_documents_that_share_a_short_passage_seldom_meet(spark):
+    passage = words(3, 20)
+    rows = [(i, " ".join(passage + words(500 + i, 200))) for i in range(60)]
+    rows += [(100 + i, " ".join(words(4, 200)[:200 - i])) for i in range(3)]  # near copies
+    met = near_duplicates.across_groups(
+        near_duplicates.postings(near_duplicates.signatures(spark.createDataFrame(rows, TEXT))).withColumn("root", F.col("doc")))
+    docs = {r["doc"] for r in met.select("doc").distinct().collect()}
+    assert docs >= {100, 101, 102} and len(docs) < 10
+    meets = near_duplicates.marked(met)
+    assert {r["id"] for r in spark.range(1000).filter(meets("id")).collect()} == docs
+
+
+def test_texts_of_one_template_are_told_apart_by_their_rare_shingles(spark):
+    def filled(seed, gaps):
+        return " ".join(w if i % (200 // gaps) else f"gap{seed}x{i}" for i, w in enumerate(words(5, 200)))
+
+    rows = [(i, filled(i, 8)) for i in range(20)] + [(100, filled(1, 8) + " more"), (101, filled(50, 2)), (102, filled(51, 2))]
+    sets = {i: set(shingle_set(t).tolist()) for i, t in rows}
+    linked = {(a, b) for a in sets for b in sets if a < b and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])}
+    docs = spark.createDataFrame([(i, i, t) for i, t in rows], "doc_id long, root long, text string")
+    found = {(r["a"], r["b"]) for r in near_duplicates.possible(near_duplicates.rare_postings(docs, sum(map(len, sets.values())))).collect()}
+    assert linked and found >= linked and len(found) < 2 * len(linked) + 10
+
+
 def test_rows_without_id_stay_and_equal_rows_become_one(spark):
     text = " ".join(words(9, 80))
     rows = [(1, text), (1, text), (1, text), (2, text), (None, text), (None, "other words"), (3, "other words")]
